@@ -7,7 +7,7 @@ per check with its failure count.  Only those counts ever reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +71,7 @@ class Check:
     to: str | None = None
     field: str | None = None
     values: tuple = ()
-    needs: tuple = field(default=())
+    needs: tuple = ()
 
     @property
     def name(self) -> str:
