@@ -93,23 +93,23 @@ def table_diff(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 #: Natural key of each raw table (raw_supplies: id and sku joined by '/').
 NATURAL_KEYS = {
-    "raw_stores": F.col("id"),
-    "raw_products": F.col("sku"),
-    "raw_customers": F.col("id"),
-    "raw_orders": F.col("id"),
-    "raw_items": F.col("id"),
-    "raw_supplies": F.concat(F.col("id"), F.lit("/"), F.col("sku")),
+    "raw_stores": "id",
+    "raw_products": "sku",
+    "raw_customers": "id",
+    "raw_orders": "id",
+    "raw_items": "id",
+    "raw_supplies": "concat(id, '/', sku)",
 }
 
 
-def duplicate_keys(df: DataFrame, table_name: str, key) -> DataFrame:
+def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Non-NULL natural keys of one table found on two or more rows.
 
     ``n_distinct_rows`` counts distinct full rows among them (NULL equal to NULL).
     """
     full = F.struct(*[F.col(c) for c in df.columns])
     return (
-        df.select(key.alias("key_value"), full.alias("__row"))
+        df.select(F.expr(key).alias("key_value"), full.alias("__row"))
         .where(F.col("key_value").isNotNull())
         .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("__row").alias("n_distinct_rows"))

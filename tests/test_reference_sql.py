@@ -1,0 +1,84 @@
+"""Every job whose result SQL can state is compared, as a bag, with its SQL."""
+
+import pytest
+
+from ordermart.plans import analytics as an
+from ordermart.plans import checks as ck
+from ordermart.plans import io
+from ordermart.plans import marts as mt
+from ordermart.plans import staging as st
+
+from tests.compare import assert_same_bag
+
+CASES = [
+    (st.stg_customers, st.STAGED_CUSTOMERS_SQL),
+    (st.stg_locations, st.STAGED_LOCATIONS_SQL),
+    (st.stg_order_items, st.STAGED_ORDER_ITEMS_SQL),
+    (st.stg_orders, st.STAGED_ORDERS_SQL),
+    (st.stg_products, st.STAGED_PRODUCTS_SQL),
+    (st.stg_supplies, st.STAGED_SUPPLIES_SQL),
+    (mt.mart_order_items, mt.ENRICHED_ORDER_ITEMS_SQL),
+    (mt.mart_orders, mt.ORDER_ECONOMICS_SQL),
+    (mt.mart_customers, mt.CUSTOMER_LIFETIME_VALUE_SQL),
+    (mt.mart_daily_sales, mt.DAILY_LEADERBOARD_SQL),
+    (mt.mart_locations, mt.LOCATION_DIMENSION_SQL),
+    (mt.mart_products, mt.PRODUCT_DIMENSION_SQL),
+    (mt.mart_supplies, mt.SUPPLY_DIMENSION_SQL),
+    (mt.supply_cost_by_product, mt.SUPPLY_COST_BY_PRODUCT_SQL),
+    (mt.order_item_summary, mt.ORDER_ITEM_SUMMARY_SQL),
+    (mt.customer_order_summary, mt.CUSTOMER_ORDER_SUMMARY_SQL),
+    (mt.daily_product_rollup, mt.DAILY_PRODUCT_ROLLUP_SQL),
+    (mt.daily_top_products, mt.DAILY_TOP_PRODUCTS_SQL),
+    (ck.check_not_null, ck.NULL_ORDER_ID_ITEMS_SQL),
+    (ck.check_unique, ck.REPEATED_ORDER_IDS_SQL),
+    (ck.check_relationships, ck.DANGLING_ORDER_ITEMS_SQL),
+    (ck.check_accepted_values, ck.UNEXPECTED_PRODUCT_TYPES_SQL),
+    (ck.check_expression, ck.UNRECONCILED_ORDERS_SQL),
+    (ck.check_suite, ck.CHECK_SUITE_SQL),
+    (ck.source_freshness, ck.SOURCE_FRESHNESS_SQL),
+    (ck.table_diff, ck.STAGED_ORDERS_DIFF_SQL),
+    (ck.duplicate_key_report, ck.DUPLICATE_KEYS_SQL),
+    (ck.tax_rate_audit, ck.TAX_RATE_AUDIT_SQL),
+    (ck.orders_without_items, ck.ORDERS_WITHOUT_ITEMS_SQL),
+    (ck.raw_orders_quarantine, ck.QUARANTINED_ORDERS_SQL),
+    (ck.raw_items_quarantine, ck.QUARANTINED_ITEMS_SQL),
+    (io.seed_csv_load, io.SEEDED_PRODUCTS_SQL),
+    (io.source_table_scan, io.RAW_ORDERS_SCAN_SQL),
+    (io.publish_view_job, st.STAGED_ORDERS_SQL),
+    (io.publish_table_job, mt.CUSTOMER_LIFETIME_VALUE_SQL),
+    (io.orders_latest_version, io.LATEST_ORDER_VERSIONS_SQL),
+    (io.items_dedupe, io.DISTINCT_ITEMS_SQL),
+    (an.location_daily_sales, an.STORE_DAILY_SALES_SQL),
+    (an.location_running_revenue, an.STORE_RUNNING_REVENUE_SQL),
+    (an.repeat_purchase_gaps, an.PURCHASE_GAPS_SQL),
+    (an.customer_cohort_retention, an.COHORT_RETENTION_SQL),
+    (an.new_vs_returning_daily, an.NEW_VS_RETURNING_SQL),
+    (an.hourly_order_profile, an.HOURLY_PROFILE_SQL),
+    (an.store_opening_first_30_days, an.STORE_FIRST_30_DAYS_SQL),
+    (an.store_tax_monthly, an.STORE_TAX_MONTHLY_SQL),
+    (an.store_repeat_customers, an.STORE_REPEAT_CUSTOMERS_SQL),
+    (an.customer_spend_as_of, an.CUSTOMER_SPEND_AS_OF_SQL),
+    (an.customer_rfm_segments, an.RFM_SCORES_SQL),
+    (an.late_order_monitor, an.LOAD_LATENESS_SQL),
+    (an.product_monthly_margin, an.PRODUCT_MONTHLY_MARGIN_SQL),
+    (an.revenue_rollup_type_month, an.TYPE_MONTH_ROLLUP_SQL),
+    (an.product_revenue_ranking, an.PRODUCT_REVENUE_RANK_SQL),
+    (an.product_rolling_7d_revenue, an.ROLLING_7D_REVENUE_SQL),
+    (an.weekly_product_trend, an.WEEKLY_TREND_SQL),
+    (an.food_drink_mix_daily, an.FOOD_DRINK_MIX_SQL),
+    (an.perishable_supply_exposure, an.PERISHABLE_EXPOSURE_SQL),
+    (an.supply_cost_changes, an.SUPPLY_COST_CHANGES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_rows_match_reference_sql(spark, sf_odd, job, sql):
+    assert_same_bag(job(spark, sf_odd), sf_odd, sql)
+
+
+MARTS = [c for c in CASES if c[0].__module__.endswith(".marts")]
+
+
+@pytest.mark.parametrize("job,sql", MARTS, ids=[c[0].__name__ for c in MARTS])
+def test_small_scale_marts_match_reference_sql(spark, sf_small, job, sql):
+    assert_same_bag(job(spark, sf_small), sf_small, sql)
