@@ -32,14 +32,23 @@ HOT_KEYS_BROADCAST = 100_000
 _POS_BITS = 33
 
 
-def _null_safe_on(a: DataFrame, b: DataFrame, cols: list[str]) -> Column:
+def _renamed_keys(df: DataFrame, keys: list[str], *extra: str) -> DataFrame:
+    """``df`` with its key columns renamed, so a self-join needs no qualifiers."""
+    return df.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)], *extra)
+
+
+def _null_safe_on(keys: list[str]) -> Column:
     cond = None
-    for c in cols:
-        e = a[c].eqNullSafe(b[c])
+    for i, k in enumerate(keys):
+        e = F.col(k).eqNullSafe(F.col(f"__key{i}"))
         cond = e if cond is None else cond & e
     return cond
 
 
+def _drop_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.drop(*[f"__key{i}" for i in range(len(keys))])
+
+
 def global_positions(df: DataFrame, sort_exprs: list[Column], partitions: int | None = None) -> DataFrame:
     """``df`` with ``__gpos``, the 0-based position of each row in the total order.
 
@@ -79,12 +88,9 @@ def _distributed_row_number(df: DataFrame, keys: list[str], order: list[Column],
     pos = global_positions(df, key_sort + order)
     if not keys:
         return pos.withColumn(out, F.col("__gpos") + 1).drop("__gpos")
-    starts = pos.groupBy(*keys).agg(F.min("__gpos").alias("__start"))
-    joined = pos.join(F.broadcast(starts), _null_safe_on(pos, starts, keys), "inner")
-    return joined.select(
-        *[pos[c] for c in df.columns],
-        (pos["__gpos"] - starts["__start"] + 1).alias(out),
-    )
+    starts = _renamed_keys(pos.groupBy(*keys).agg(F.min("__gpos").alias("__start")), keys, "__start")
+    joined = _drop_keys(pos.join(F.broadcast(starts), _null_safe_on(keys), "inner"), keys)
+    return joined.select(*df.columns, (F.col("__gpos") - F.col("__start") + 1).alias(out))
 
 
 def row_number_within(
@@ -104,15 +110,13 @@ def row_number_within(
     window = Window.partitionBy(*keys).orderBy(*order)
 
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > hot_rows).select(*keys, F.lit(True).alias("__hot"))
+    hot = _renamed_keys(counts.where(F.col("__n") > hot_rows), keys, F.lit(True).alias("__hot"))
     n_hot = hot.count()
     if n_hot == 0:
         return df.withColumn(out, F.row_number().over(window).cast("long"))
 
     hot_side = F.broadcast(hot) if n_hot <= HOT_KEYS_BROADCAST else hot
-    marked = df.join(hot_side, _null_safe_on(df, hot, keys), "left").select(
-        *[df[c] for c in df.columns], hot["__hot"]
-    )
+    marked = _drop_keys(df.join(hot_side, _null_safe_on(keys), "left"), keys)
     normal = marked.where(F.col("__hot").isNull()).drop("__hot")
     heavy = marked.where(F.col("__hot")).drop("__hot")
     numbered_normal = normal.withColumn(out, F.row_number().over(window).cast("long"))
