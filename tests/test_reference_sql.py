@@ -4,6 +4,7 @@ import pytest
 
 from ordermart.plans import analytics as an
 from ordermart.plans import checks as ck
+from ordermart.plans import incremental as inc
 from ordermart.plans import io
 from ordermart.plans import marts as mt
 from ordermart.plans import staging as st
@@ -68,6 +69,8 @@ CASES = [
     (an.food_drink_mix_daily, an.FOOD_DRINK_MIX_SQL),
     (an.perishable_supply_exposure, an.PERISHABLE_EXPOSURE_SQL),
     (an.supply_cost_changes, an.SUPPLY_COST_CHANGES_SQL),
+    (inc.orders_upsert_merge, io.LATEST_ORDER_VERSIONS_SQL),
+    (inc.incremental_order_marts, inc.CURRENT_ORDER_MART_SQL),
 ]
 
 
