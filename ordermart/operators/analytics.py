@@ -343,7 +343,7 @@ def supply_cost_changes(raw_supplies: DataFrame) -> DataFrame:
 
 def late_order_monitor(raw_orders: DataFrame) -> DataFrame:
     """Per load day: rows loaded, rows loaded over a day late, and the largest lag."""
-    lag_us = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("ordered_at").cast("timestamp"))
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("loaded_at"))
     return raw_orders.groupBy(to_day("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("rows_loaded"),
         F.count_if(lag_us > 86_400_000_000).alias("late_rows"),

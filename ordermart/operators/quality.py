@@ -213,10 +213,7 @@ def source_freshness(
     """
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
     newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    age = F.floor(
-        (F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp")))
-        / F.lit(1_000_000)
-    ).cast("long")
+    age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), as_of_col).cast("long")
     status = F.lit("pass")
     if warn_after_seconds is not None:
         status = F.when(F.col("age_seconds") > warn_after_seconds, F.lit("warn")).otherwise(status)

@@ -85,3 +85,20 @@ MARTS = [c for c in CASES if c[0].__module__.endswith(".marts")]
 @pytest.mark.parametrize("job,sql", MARTS, ids=[c[0].__name__ for c in MARTS])
 def test_small_scale_marts_match_reference_sql(spark, sf_small, job, sql):
     assert_same_bag(job(spark, sf_small), sf_small, sql)
+
+
+ZONE_SENSITIVE = [
+    (an.late_order_monitor, an.LOAD_LATENESS_SQL),
+    (ck.source_freshness, ck.SOURCE_FRESHNESS_SQL),
+    (an.hourly_order_profile, an.HOURLY_PROFILE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_SENSITIVE, ids=[c[0].__name__ for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_time_zone(spark, sf_odd, job, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_bag(job(spark, sf_odd), sf_odd, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
