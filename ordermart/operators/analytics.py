@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import cents_to_dollars, month_start, to_day, week_start
 from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
 from ordermart.operators.ranking import global_positions, ntile_from_position
+from ordermart.workspace import materialize
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -201,7 +202,7 @@ def customer_rfm_segments(current: DataFrame, as_of: str = "2026-01-01") -> Data
             "monetary",
         )
     )
-    per = per.checkpoint()
+    per = materialize(per, "rfm")
     total = F.lit(per.count())
     cid = F.col("customer_id").asc()
 

@@ -6,7 +6,7 @@ supply/product graph: each round, every supply takes the smallest label of
 its products and every product the smallest label of its supplies.  Each
 round is two grouped aggregations (partial, so a supply used by a third of
 all products is no hot spot), no pairs of products are ever formed, and the
-labels are checkpointed each round so lineage stays short.  Rounds stop when
+labels are written to the shared folder each round so lineage stays short.  Rounds stop when
 no label changes; their number is bounded by the component diameter.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.workspace import ensure_checkpoint_dir
+from ordermart.workspace import materialize
 
 
 def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
@@ -24,10 +24,10 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     ``edges`` holds (node, via) pairs: nodes sharing a ``via`` value are
     linked.  Returns columns ``node`` and ``component``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = edges.where(F.col(node).isNotNull() & F.col(via).isNotNull()).select(node, via).distinct().checkpoint()
+    links = edges.where(F.col(node).isNotNull() & F.col(via).isNotNull()).select(node, via).distinct()
+    links = materialize(links, "links")
     labels = edges.where(F.col(node).isNotNull()).select(node).distinct().withColumn("component", F.col(node))
-    labels = labels.checkpoint()
+    labels = materialize(labels, "labels")
     for _ in range(max_rounds):
         via_min = links.join(labels, node).groupBy(via).agg(F.min("component").alias("__via_min"))
         offered = links.join(via_min, via).groupBy(node).agg(F.min("__via_min").alias("__offer"))
@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
             labels.join(offered, node, "left")
             .select(node, F.least("component", F.coalesce("__offer", "component")).alias("component"),
                     (F.col("__offer") < F.col("component")).alias("__changed"))
-            .checkpoint()
         )
+        updated = materialize(updated, "labels")
         changed = updated.where("__changed").limit(1).count()
         labels = updated.drop("__changed")
         if not changed:

@@ -121,8 +121,8 @@ def customer_order_recency(orders_df: DataFrame, hot_rows: int | None = None) ->
     return row_number_within(orders_df, ["customer_id"], order, "customer_order_number", **kwargs)
 
 
-def orders(stg_orders: DataFrame, order_items_df: DataFrame, hot_rows: int | None = None) -> DataFrame:
-    """Each order row with its item measures, food/drink flags and recency number."""
+def order_measures(stg_orders: DataFrame, order_items_df: DataFrame) -> DataFrame:
+    """Each order row with its item measures and food/drink flags (no recency number)."""
     summary = order_item_summary(order_items_df)
     joined = left_join(stg_orders.select(*STG_ORDER_COLUMNS), summary, "order_id", broadcast_max_rows=None)
     flagged = joined.select(
@@ -135,6 +135,12 @@ def orders(stg_orders: DataFrame, order_items_df: DataFrame, hot_rows: int | Non
         (F.col("count_food_items") > 0).alias("is_food_order"),
         (F.col("count_drink_items") > 0).alias("is_drink_order"),
     )
+    return flagged
+
+
+def orders(stg_orders: DataFrame, order_items_df: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Each order row with its item measures, food/drink flags and recency number."""
+    flagged = order_measures(stg_orders, order_items_df)
     return customer_order_recency(flagged, hot_rows).select(*ORDER_COLUMNS)
 
 

@@ -156,41 +156,43 @@ def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _count_check(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
-    v = violations(check, tables)
-    return v.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(check.model).alias("model"), F.lit(check.name).alias("check"), "failures"
-    )
-
-
 def check_results(checks: Iterable[Check], tables: dict[str, DataFrame]) -> DataFrame:
     """One row per check: model, check, failures, status (pass when 0, else fail).
 
-    Checks on models or inputs missing from ``tables`` are left out.
+    Checks on models or inputs missing from ``tables`` are left out.  Row
+    checks (not_null, expression) of one table share a single scan; the other
+    checks each tag their violations with their name, and one grouped count
+    over the union of all tags gives every failure count at once.
     """
     checks = [c for c in checks if c.model in tables and all(n in tables for n in c.needs)]
     spark = next(iter(tables.values())).sparkSession
     if not checks:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    parts = []
     by_model: dict[str, list[Check]] = {}
+    tagged = []
     for ch in checks:
         if ch.kind in ("not_null", "expression"):
             by_model.setdefault(ch.model, []).append(ch)
         else:
-            parts.append(_count_check(ch, tables))
-    for model, row_checks in by_model.items():
-        parts.insert(0, _row_checks(model, tables[model], row_checks))
-    out = parts[0]
+            tagged.append(violations(ch, tables).select(F.lit(ch.model).alias("model"), F.lit(ch.name).alias("check")))
+    parts = [_row_checks(model, tables[model], row_checks) for model, row_checks in by_model.items()]
+    names = spark.createDataFrame(
+        [(c.model, c.name, i) for i, c in enumerate(checks)], "model string, check string, __order int"
+    )
+    if tagged:
+        union = tagged[0]
+        for t in tagged[1:]:
+            union = union.unionByName(t)
+        parts.append(union.groupBy("model", "check").agg(F.count(F.lit(1)).alias("failures")))
+    counted = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.select(
+        counted = counted.unionByName(p)
+    out = names.join(F.broadcast(counted), ["model", "check"], "left").select(
         "model",
         "check",
-        F.col("failures").cast("long").alias("failures"),
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
     )
-    return out
+    return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
 def run_checks(tables: dict[str, DataFrame], checks: Iterable[Check] = DEFAULT_CHECKS) -> DataFrame:

@@ -7,8 +7,8 @@ keys above ``hot_rows`` rows are numbered by a distributed method instead:
 
 1. the hot rows are range-partitioned and sorted on ``(k, s)``, so the global
    order is (partition, position in partition);
-2. a position id is attached and the result is checkpointed, so every later
-   use sees the same ids even after a lost executor;
+2. a position id is attached and the result is written once to the shared
+   folder, so every later use sees the same ids even after a lost executor;
 3. the per-partition row counts (one row per partition) give each partition's
    offset, hence every row's global position;
 4. a key's numbers are its global positions minus the first one, plus one.
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.workspace import ensure_checkpoint_dir
+from ordermart.workspace import materialize
 
 #: Keys with more rows than this are numbered by the distributed method.
 HOT_KEY_ROWS = 2_000_000
@@ -56,14 +56,13 @@ def global_positions(df: DataFrame, sort_exprs: list[Column], partitions: int |
     total (or equal rows interchangeable).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mid = "__mid"
-    ided = (
+    ided = materialize(
         df.repartitionByRange(n, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
-        .withColumn(mid, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn(mid, F.monotonically_increasing_id()),
+        "positions",
     )
     ided = ided.withColumn("__pid", F.shiftright(F.col(mid), _POS_BITS)).withColumn(
         "__pos", F.col(mid).bitwiseAND(F.lit((1 << _POS_BITS) - 1))

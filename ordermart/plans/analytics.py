@@ -11,7 +11,6 @@ from ordermart.operators.versions import current_orders, known_as_of
 from ordermart.plans.checks import CURRENT_ORDERS_CTE_SQL
 from ordermart.plans.marts import MART_CTES_SQL, enriched_items, mart_inputs
 from ordermart.sources import read_raw
-from ordermart.workspace import ensure_checkpoint_dir
 
 
 def _current(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -75,7 +74,6 @@ def customer_spend_as_of(spark: SparkSession, raw_dir: str, as_of: str = "2025-0
 
 def customer_rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores 1 to 5 per ordering customer."""
-    ensure_checkpoint_dir(spark)
     return an.customer_rfm_segments(_current(spark, raw_dir))
 
 
@@ -101,7 +99,6 @@ def revenue_rollup_type_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def product_revenue_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lifetime revenue per product with a dense revenue rank."""
-    ensure_checkpoint_dir(spark)
     return an.product_revenue_ranking(enriched_items(spark, raw_dir))
 
 

@@ -15,7 +15,7 @@ from ordermart.plans.marts import MART_CTES_SQL, mart_inputs
 from ordermart.plans.staging import STAGED_CTES_SQL, staged
 from ordermart.sinks import publish_table
 from ordermart.sources import read_raw
-from ordermart.workspace import ensure_checkpoint_dir
+from ordermart.workspace import materialize
 
 RAW_ORDER_COLUMNS = ["id", "customer", "ordered_at", "store_id", "subtotal", "tax_paid", "order_total", "loaded_at"]
 
@@ -48,17 +48,30 @@ def check_expression(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dq.expression_is_true(staged(spark, raw_dir)["stg_orders"], "order_total - tax_paid = subtotal")
 
 
+#: Columns of each mart that its checks, or the marts built on it, read.
+CHECKED_COLUMNS = {
+    "order_items": [
+        "order_item_id", "order_id", "supply_cost", "product_price", "is_food_item", "is_drink_item",
+    ],
+    "orders": ["order_id", "customer_id", "order_date", "subtotal", "tax_paid", "order_total", "order_items_subtotal"],
+    "customers": ["customer_id", "customer_type", "lifetime_spend_pretax", "lifetime_tax_paid", "lifetime_spend"],
+}
+
+
 def check_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """Staged views plus the three checked marts, materialised once in the shared folder.
+    """Staged views plus the three checked marts, each computed once.
 
-    The suite reads each mart several times; checkpointing computes each one
-    once and cuts the lineage.
+    The suite reads each mart several times, so each is written once to the
+    shared folder, holding only the columns the checks and the marts built on
+    it read.  No check reads the customer recency number, so its window is
+    not computed here.
     """
-    ensure_checkpoint_dir(spark)
     t = mart_inputs(spark, raw_dir)
-    t["order_items"] = t["order_items"].checkpoint()
-    t["orders"] = mt.orders(t["stg_orders"], t["order_items"]).checkpoint()
-    t["customers"] = mt.customers(t["stg_customers"], t["orders"]).checkpoint()
+    t["order_items"] = materialize(t["order_items"].select(*CHECKED_COLUMNS["order_items"]), "order_items")
+    orders = mt.order_measures(t["stg_orders"], t["order_items"])
+    t["orders"] = materialize(orders.select(*CHECKED_COLUMNS["orders"]), "orders")
+    customers = mt.customers(t["stg_customers"], t["orders"])
+    t["customers"] = materialize(customers.select(*CHECKED_COLUMNS["customers"]), "customers")
     return t
 
 
@@ -203,8 +216,7 @@ def judge_items(raw_items: DataFrame, raw_orders: DataFrame, raw_products: DataF
 
 
 def _split(judged: DataFrame, staged_fn, accepted_name: str, quarantine_name: str) -> DataFrame:
-    ensure_checkpoint_dir(judged.sparkSession)
-    judged = judged.checkpoint()
+    judged = materialize(judged, "judged")
     ok = judged.where(F.size("reasons") == 0).drop("reasons")
     publish_table(staged_fn(ok), accepted_name)
     return publish_table(judged.where(F.size("reasons") > 0), quarantine_name)

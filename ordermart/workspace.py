@@ -63,3 +63,19 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 def source_tag(raw_dir: str) -> str:
     """Short stable tag of an input folder, so state of different inputs never mixes."""
     return hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def materialize(df, label: str = "step"):
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once, and the result carries real file sizes for the optimizer.
+    The folder is scratch space of this run; it is never read again by
+    another run.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = workspace(spark, "scratch", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
