@@ -93,16 +93,23 @@ def customer_cohort_retention(current: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_daily(current: DataFrame) -> DataFrame:
-    """Per day: orders on a customer's first order day versus later days."""
-    orders = current.where(F.col("customer").isNotNull() & F.col("ordered_at").isNotNull()).select(
-        "customer", to_day("ordered_at").alias("order_date")
-    )
-    first = orders.groupBy(F.col("customer").alias("__c")).agg(F.min("order_date").alias("__first"))
-    joined = orders.join(first, orders["customer"] == first["__c"])
-    return joined.groupBy("order_date").agg(
-        F.count_if(F.col("order_date") == F.col("__first")).alias("new_orders"),
-        F.count_if(F.col("order_date") != F.col("__first")).alias("returning_orders"),
-        F.count_distinct("customer").alias("customers"),
+    """Per day: orders on a customer's first order day versus later days.
+
+    Orders are first counted per customer and day, so a customer contributes
+    at most one row per calendar day; the first day then comes from a window
+    over those few rows, with no join back to the orders.
+    """
+    per_day = (
+        current.where(F.col("customer").isNotNull() & F.col("ordered_at").isNotNull())
+        .groupBy("customer", to_day("ordered_at").alias("order_date"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    first = F.min("order_date").over(Window.partitionBy("customer"))
+    flagged = per_day.withColumn("__first", F.col("order_date") == first)
+    return flagged.groupBy("order_date").agg(
+        F.sum(F.when(F.col("__first"), F.col("__n")).otherwise(0)).cast("long").alias("new_orders"),
+        F.sum(F.when(~F.col("__first"), F.col("__n")).otherwise(0)).cast("long").alias("returning_orders"),
+        F.count(F.lit(1)).alias("customers"),
     )
 
 
