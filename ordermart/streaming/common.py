@@ -29,13 +29,17 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def raw_stream(spark: SparkSession, raw_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, raw_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A raw export as an append-only file stream with its declared schema.
 
     ``<raw_dir>/<table>.parquet`` may be a folder of part files or one file;
-    new files landing there are picked up by later micro-batches.
+    new files landing there are picked up by later micro-batches.  By default
+    a trigger takes every new file, so the per-batch merge cost is paid once
+    per trigger; ``files_per_batch`` caps it.
     """
-    reader = spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(raw_schema(table))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = raw_path(raw_dir, table)
     if _is_dir(spark, path):
         return reader.parquet(path)
