@@ -129,7 +129,7 @@ def supply_cost_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the raw tables.
+# The same results in plain SQL over the raw tables.
 
 _D = "CAST(CAST({c} AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2))"
 

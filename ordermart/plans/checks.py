@@ -181,7 +181,7 @@ def orders_without_items(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Quarantines: judge each raw row alone, keep the valid ones, set the rest
+# Quarantines: assess each raw row alone, keep the valid ones, set the rest
 # aside with their reasons.  Valid plus quarantined rows equal the input.
 
 
@@ -189,7 +189,7 @@ def _reasons(*pairs) -> "F.Column":
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]))
 
 
-def judge_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+def assess_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Raw orders with ``reasons``: missing_id, total_mismatch, unknown_customer, in that order."""
     known = raw_customers.select(F.col("id").alias("__customer")).distinct().withColumn("__known", F.lit(True))
     joined = left_join(raw_orders, known, "customer", "__customer", broadcast_max_rows=None)
@@ -201,7 +201,7 @@ def judge_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     return joined.select(*RAW_ORDER_COLUMNS, reasons.alias("reasons"))
 
 
-def judge_items(raw_items: DataFrame, raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
+def assess_items(raw_items: DataFrame, raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Raw items with ``reasons``: missing_order_id, unknown_order, unknown_product."""
     orders = raw_orders.select(F.col("id").alias("__order")).distinct().withColumn("__order_known", F.lit(True))
     products = raw_products.select(F.col("sku").alias("__sku")).distinct().withColumn("__sku_known", F.lit(True))
@@ -215,31 +215,31 @@ def judge_items(raw_items: DataFrame, raw_orders: DataFrame, raw_products: DataF
     return joined.select("id", "order_id", "sku", "loaded_at", reasons.alias("reasons"))
 
 
-def _split(judged: DataFrame, staged_fn, accepted_name: str, quarantine_name: str) -> DataFrame:
-    judged = materialize(judged, "judged")
-    ok = judged.where(F.size("reasons") == 0).drop("reasons")
+def _split(assessed: DataFrame, staged_fn, accepted_name: str, quarantine_name: str) -> DataFrame:
+    assessed = materialize(assessed, "assessed")
+    ok = assessed.where(F.size("reasons") == 0).drop("reasons")
     publish_table(staged_fn(ok), accepted_name)
-    return publish_table(judged.where(F.size("reasons") > 0), quarantine_name)
+    return publish_table(assessed.where(F.size("reasons") > 0), quarantine_name)
 
 
 def raw_orders_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage valid raw orders; store failing rows with their reasons; return those."""
-    judged = judge_orders(read_raw(spark, raw_dir, "raw_orders"), read_raw(spark, raw_dir, "raw_customers"))
-    return _split(judged, st.stage_orders, "stg_orders_accepted", "raw_orders_quarantine")
+    assessed = assess_orders(read_raw(spark, raw_dir, "raw_orders"), read_raw(spark, raw_dir, "raw_customers"))
+    return _split(assessed, st.stage_orders, "stg_orders_accepted", "raw_orders_quarantine")
 
 
 def raw_items_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage valid raw items; store failing rows with their reasons; return those."""
-    judged = judge_items(
+    assessed = assess_items(
         read_raw(spark, raw_dir, "raw_items"),
         read_raw(spark, raw_dir, "raw_orders"),
         read_raw(spark, raw_dir, "raw_products"),
     )
-    return _split(judged, st.stage_order_items, "stg_order_items_accepted", "raw_items_quarantine")
+    return _split(assessed, st.stage_order_items, "stg_order_items_accepted", "raw_items_quarantine")
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the raw tables.
+# The same results in plain SQL over the raw tables.
 
 NULL_ORDER_ID_ITEMS_SQL = f"WITH {STAGED_CTES_SQL} SELECT * FROM stg_order_items WHERE order_id IS NULL"
 REPEATED_ORDER_IDS_SQL = (

@@ -186,7 +186,7 @@ def _state_dirs(spark: SparkSession, version: str | None):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the raw tables: the end state of both jobs.
+# The end state of both jobs in plain SQL over the raw tables.
 
 CURRENT_ORDER_MART_SQL = (
     "WITH current_raw_orders AS (SELECT id, customer, ordered_at, store_id, subtotal, tax_paid, order_total, "

@@ -66,7 +66,7 @@ def customers_dedupe(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the raw tables.
+# The same results in plain SQL over the raw tables.
 
 SEEDED_PRODUCTS_SQL = "SELECT sku, name, NULLIF(type, '') AS type, price, NULLIF(description, '') AS description FROM raw_products"
 RAW_ORDERS_SCAN_SQL = "SELECT * FROM raw_orders"

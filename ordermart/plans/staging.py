@@ -57,7 +57,7 @@ def stg_supplies(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # The staging models in plain SQL over the raw tables, as common table
-# expressions that the other reference queries build on.
+# expressions that the other SQL statements build on.
 
 STAGED_CTES_SQL = """
 stg_customers AS (

@@ -136,7 +136,7 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the raw tables: the end state of the stream.
+# The end state of the stream in plain SQL over the raw tables.
 
 STREAMED_ITEMS_SQL = """
 WITH current_orders AS (

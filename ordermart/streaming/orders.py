@@ -17,7 +17,7 @@ from ordermart.operators import staging as st
 from ordermart.operators.analytics import customer_spend
 from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
 from ordermart.operators.versions import latest_by_key
-from ordermart.plans.checks import judge_orders
+from ordermart.plans.checks import assess_orders
 from ordermart.sources import raw_schema, read_raw
 from ordermart.streaming.common import StreamStore, raw_stream, run_available
 
@@ -138,7 +138,7 @@ QUARANTINE_SCHEMA = (
 
 
 def stream_orders_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Judge the order stream row by row; pass good rows on, divert failing rows with reasons.
+    """Assess the order stream row by row; pass good rows on, divert failing rows with reasons.
 
     Each micro-batch writes its passing and failing rows into folders named
     by its batch id, replacing them on a replay, so both outputs receive
@@ -148,11 +148,11 @@ def stream_orders_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     customers = read_raw(spark, raw_dir, "raw_customers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_orders(batch, customers).persist()
-        good = st.stage_orders(judged.where(F.size("reasons") == 0).drop("reasons"))
+        assessed = assess_orders(batch, customers).persist()
+        good = st.stage_orders(assessed.where(F.size("reasons") == 0).drop("reasons"))
         good.write.mode("overwrite").parquet(f"{store.root}/accepted/batch={batch_id}")
-        judged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{store.root}/quarantine/batch={batch_id}")
-        judged.unpersist()
+        assessed.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{store.root}/quarantine/batch={batch_id}")
+        assessed.unpersist()
 
     run_available(raw_stream(spark, raw_dir, "raw_orders"), store, handle, store.job)
     try:
@@ -163,7 +163,7 @@ def stream_orders_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the raw tables: the end state of each stream.
+# The end state of each stream in plain SQL over the raw tables.
 
 _CURRENT = (
     "current_orders AS (SELECT id, customer, ordered_at, store_id, subtotal, tax_paid, order_total, loaded_at "

@@ -1,4 +1,4 @@
-"""Bag comparison of Spark results with DuckDB reference SQL."""
+"""Bag comparison of Spark results with the same results stated in SQL, run on DuckDB."""
 
 from __future__ import annotations
 
@@ -53,6 +53,6 @@ def assert_same_bag(df, raw_dir: str, sql: str):
         only_s = list((a - b).elements())[:5]
         only_d = list((b - a).elements())[:5]
         raise AssertionError(
-            f"{len(s_rows)} spark rows vs {len(d_rows)} reference rows; "
-            f"only in spark: {only_s}; only in reference: {only_d}"
+            f"{len(s_rows)} spark rows vs {len(d_rows)} SQL rows; "
+            f"only in spark: {only_s}; only in SQL: {only_d}"
         )

@@ -94,7 +94,7 @@ def test_supply_groups_match_union_find(spark, sf_odd):
     assert got == want
 
 
-def test_basket_pairs_match_reference_sql(spark, sf_odd):
+def test_basket_pairs_match_sql(spark, sf_odd):
     assert_same_bag(dv.basket_product_pairs(spark, sf_odd), sf_odd, dv.BASKET_PAIRS_SQL)
 
 

@@ -9,7 +9,7 @@ from ordermart.plans import marts as mt
 from tests.compare import assert_same_bag, bag, spark_rows
 
 
-def test_hot_customer_numbering_matches_reference_sql(spark, sf_odd):
+def test_hot_customer_numbering_matches_sql(spark, sf_odd):
     s = mt.mart_inputs(spark, sf_odd)
     out = ops.orders(s["stg_orders"], s["order_items"], hot_rows=20)
     assert_same_bag(out, sf_odd, mt.ORDER_ECONOMICS_SQL)

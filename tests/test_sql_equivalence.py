@@ -75,7 +75,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_rows_match_reference_sql(spark, sf_odd, job, sql):
+def test_odd_rows_match_sql(spark, sf_odd, job, sql):
     assert_same_bag(job(spark, sf_odd), sf_odd, sql)
 
 
@@ -83,7 +83,7 @@ MARTS = [c for c in CASES if c[0].__module__.endswith(".marts")]
 
 
 @pytest.mark.parametrize("job,sql", MARTS, ids=[c[0].__name__ for c in MARTS])
-def test_small_scale_marts_match_reference_sql(spark, sf_small, job, sql):
+def test_small_scale_marts_match_sql(spark, sf_small, job, sql):
     assert_same_bag(job(spark, sf_small), sf_small, sql)
 
 
