@@ -368,3 +368,65 @@ def audit_sample_per_store(current: DataFrame, n: int = 100, seed: int = 17) ->
     """
     w = Window.partitionBy("store_id").orderBy(F.xxhash64(F.col("id"), F.lit(seed)), F.col("id"))
     return current.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= n).drop("__r")
+
+
+def current_order_items(current: DataFrame, distinct_items: DataFrame, stg_products: DataFrame,
+                        stg_supplies: DataFrame) -> DataFrame:
+    """Enriched items over current orders and distinct item rows (one row per item and product match)."""
+    from ordermart.operators import marts as mt
+    from ordermart.operators import staging as st
+
+    return mt.order_items(
+        st.stage_order_items(distinct_items), st.stage_orders(current), stg_products, stg_supplies
+    )
+
+
+def store_daily_margin(current: DataFrame, items: DataFrame) -> DataFrame:
+    """Per store and order day: list-price item revenue, supply cost and their difference.
+
+    ``items`` are the enriched items of current orders; they are reduced per
+    order before the join, so the join is one row per order on each side.
+    """
+    per_order = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum("product_price").alias("__rev"), F.sum("supply_cost").alias("__cost"),
+        F.count("order_item_id").alias("__n"),
+    )
+    orders = current.select(F.col("id").alias("order_id"), "store_id", to_day("ordered_at").alias("order_date"))
+    joined = orders.join(per_order, "order_id", "left")
+    return (
+        joined.groupBy("store_id", "order_date")
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("items_sold"),
+            F.sum("__rev").cast("decimal(26,2)").alias("item_revenue"),
+            F.sum("__cost").cast("decimal(36,2)").alias("supply_cost"),
+        )
+        .withColumn("gross_margin", (F.col("item_revenue") - F.col("supply_cost")).cast("decimal(37,2)"))
+    )
+
+
+def order_discount_report(current: DataFrame, items: DataFrame) -> DataFrame:
+    """Current orders whose charged subtotal differs from the list-price sum of their items.
+
+    ``discount_cents`` is the list-price sum minus the subtotal (positive for
+    a discount).  Orders without items, or whose items have no known price,
+    are not reported.
+    """
+    per_order = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum("product_price").alias("__list"), F.count("order_item_id").alias("items")
+    )
+    orders = current.select(
+        F.col("id").alias("order_id"), F.col("customer").alias("customer_id"), "store_id",
+        to_day("ordered_at").alias("order_date"), F.col("subtotal").alias("subtotal_cents"),
+    )
+    joined = orders.join(per_order, "order_id")
+    list_cents = (F.col("__list") * 100).cast("long")
+    return (
+        joined.where(F.col("__list").isNotNull() & F.col("subtotal_cents").isNotNull())
+        .select(
+            "order_id", "customer_id", "store_id", "order_date", "items", "subtotal_cents",
+            list_cents.alias("list_price_cents"),
+            (list_cents - F.col("subtotal_cents")).alias("discount_cents"),
+        )
+        .where(F.col("discount_cents") != 0)
+    )

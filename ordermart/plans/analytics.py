@@ -128,6 +128,30 @@ def supply_cost_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return an.supply_cost_changes(read_raw(spark, raw_dir, "raw_supplies"))
 
 
+def _current_items(spark: SparkSession, raw_dir: str, current: DataFrame) -> DataFrame:
+    from ordermart.operators import staging as st
+    from ordermart.operators.versions import dedupe_items
+
+    return an.current_order_items(
+        current,
+        dedupe_items(read_raw(spark, raw_dir, "raw_items")),
+        st.stage_products(read_raw(spark, raw_dir, "raw_products")),
+        st.stage_supplies(read_raw(spark, raw_dir, "raw_supplies")),
+    )
+
+
+def store_daily_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per store and day: item revenue at list price, supply cost and gross margin."""
+    current = _current(spark, raw_dir)
+    return an.store_daily_margin(current, _current_items(spark, raw_dir, current))
+
+
+def order_discount_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current orders charged a subtotal other than their items' list-price sum."""
+    current = _current(spark, raw_dir)
+    return an.order_discount_report(current, _current_items(spark, raw_dir, current))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables.
 
@@ -368,3 +392,43 @@ SELECT id AS supply_id, sku AS product_id, count(*) AS n_rows,
 FROM raw_supplies WHERE id IS NOT NULL AND sku IS NOT NULL
 GROUP BY id, sku HAVING count(*) >= 2
 """
+
+
+_CURRENT_ITEMS_CTES_SQL = (
+    "current_raw_orders AS (SELECT id, customer, ordered_at, store_id, subtotal, tax_paid, order_total, "
+    "loaded_at FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn FROM raw_orders) "
+    "WHERE rn = 1), "
+    "distinct_raw_items AS (SELECT id, order_id, sku, loaded_at FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY id ORDER BY loaded_at DESC) AS rn FROM raw_items) WHERE rn = 1), "
+    + MART_CTES_SQL.replace("FROM raw_orders", "FROM current_raw_orders").replace("FROM raw_items", "FROM distinct_raw_items")
+)
+
+STORE_DAILY_MARGIN_SQL = f"""
+WITH {_CURRENT_ITEMS_CTES_SQL},
+per_order AS (
+    SELECT order_id, sum(product_price) AS rev, sum(supply_cost) AS cost, count(order_item_id) AS n
+    FROM mart_order_items WHERE order_id IS NOT NULL GROUP BY order_id
+),
+m AS (
+    SELECT o.store_id, CAST(o.ordered_at AS DATE) AS order_date, count(*) AS order_count,
+           CAST(COALESCE(sum(p.n), 0) AS BIGINT) AS items_sold,
+           CAST(sum(p.rev) AS DECIMAL(26,2)) AS item_revenue, CAST(sum(p.cost) AS DECIMAL(36,2)) AS supply_cost
+    FROM current_raw_orders o LEFT JOIN per_order p ON o.id = p.order_id GROUP BY ALL
+)
+SELECT *, CAST(item_revenue - supply_cost AS DECIMAL(37,2)) AS gross_margin FROM m
+"""
+
+ORDER_DISCOUNTS_SQL = f"""
+WITH {_CURRENT_ITEMS_CTES_SQL},
+per_order AS (
+    SELECT order_id, sum(product_price) AS list_price, count(order_item_id) AS items
+    FROM mart_order_items WHERE order_id IS NOT NULL GROUP BY order_id
+),
+d AS (
+    SELECT o.id AS order_id, o.customer AS customer_id, o.store_id, CAST(o.ordered_at AS DATE) AS order_date,
+           p.items, o.subtotal AS subtotal_cents, CAST(p.list_price * 100 AS BIGINT) AS list_price_cents
+    FROM current_raw_orders o JOIN per_order p ON o.id = p.order_id
+    WHERE p.list_price IS NOT NULL AND o.subtotal IS NOT NULL
+)
+SELECT *, list_price_cents - subtotal_cents AS discount_cents FROM d WHERE list_price_cents <> subtotal_cents
+"""

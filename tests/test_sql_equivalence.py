@@ -69,6 +69,8 @@ CASES = [
     (an.food_drink_mix_daily, an.FOOD_DRINK_MIX_SQL),
     (an.perishable_supply_exposure, an.PERISHABLE_EXPOSURE_SQL),
     (an.supply_cost_changes, an.SUPPLY_COST_CHANGES_SQL),
+    (an.store_daily_margin, an.STORE_DAILY_MARGIN_SQL),
+    (an.order_discount_report, an.ORDER_DISCOUNTS_SQL),
     (inc.orders_upsert_merge, io.LATEST_ORDER_VERSIONS_SQL),
     (inc.incremental_order_marts, inc.CURRENT_ORDER_MART_SQL),
 ]
