@@ -176,9 +176,7 @@ def check_results(checks: Iterable[Check], tables: dict[str, DataFrame]) -> Data
         else:
             tagged.append(violations(ch, tables).select(F.lit(ch.model).alias("model"), F.lit(ch.name).alias("check")))
     parts = [_row_checks(model, tables[model], row_checks) for model, row_checks in by_model.items()]
-    names = spark.createDataFrame(
-        [(c.model, c.name, i) for i, c in enumerate(checks)], "model string, check string, __order int"
-    )
+    names = spark.createDataFrame([(c.model, c.name) for c in checks], "model string, check string")
     if tagged:
         union = tagged[0]
         for t in tagged[1:]:
@@ -187,6 +185,7 @@ def check_results(checks: Iterable[Check], tables: dict[str, DataFrame]) -> Data
     counted = parts[0]
     for p in parts[1:]:
         counted = counted.unionByName(p)
+    # ``counted`` holds at most one row per declared check.
     out = names.join(F.broadcast(counted), ["model", "check"], "left").select(
         "model",
         "check",
