@@ -40,17 +40,21 @@ def left_join(
     key: str,
     right_key: str | None = None,
     broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+    size_bound: DataFrame | None = None,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left.key = right.right_key``; NULL keys never match.
 
     The right key column is dropped from the result; other right columns must
     not clash with left ones.  ``broadcast_max_rows`` broadcasts the right side
     when it is proven to have at most that many rows; ``None`` never does.
+    ``size_bound`` is a cheaper DataFrame with at least as many rows as
+    ``right`` (such as the input of an aggregate), counted instead of it.
     """
     right_key = right_key or key
     rk = "__right_key"
     r = right.withColumnRenamed(right_key, rk)
-    if broadcast_max_rows is not None and fits_rows(right, broadcast_max_rows):
+    proof = right if size_bound is None else size_bound
+    if broadcast_max_rows is not None and fits_rows(proof, broadcast_max_rows):
         joined = left.join(F.broadcast(r), F.col(key) == F.col(rk), "left")
     else:
         lk = "__left_key"

@@ -90,7 +90,8 @@ def order_items(
     costs = supply_cost_by_product(stg_supplies)
     orders = stg_orders.select("order_id", "order_date")
     enriched = left_join(stg_order_items, products, "product_id")
-    enriched = left_join(enriched, costs, "product_id")
+    # The per-product costs have at most as many rows as the supplies.
+    enriched = left_join(enriched, costs, "product_id", size_bound=stg_supplies)
     enriched = left_join(enriched, orders, "order_id", broadcast_max_rows=None)
     return enriched.select(*ORDER_ITEM_COLUMNS)
 
