@@ -103,6 +103,14 @@ def daily_top_products(spark: SparkSession, raw_dir: str, k: int = 3) -> DataFra
     )
 
 
+def customer_order_recency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each order row's recency number within its customer (1 is the newest), with its sort keys."""
+    s = mart_inputs(spark, raw_dir)
+    return mt.orders(s["stg_orders"], s["order_items"]).select(
+        "order_id", "customer_id", "order_date", "customer_order_number"
+    )
+
+
 # ---------------------------------------------------------------------------
 # The marts in plain SQL over the raw tables.
 
@@ -204,3 +212,6 @@ DAILY_TOP_PRODUCTS_SQL = (
     f"WITH {MART_CTES_SQL} SELECT order_date, daily_rank, product_id, product_name, daily_revenue, "
     "items_sold FROM mart_daily_sales WHERE daily_rank <= 3"
 )
+CUSTOMER_ORDER_RECENCY_SQL = (
+    f"WITH {MART_CTES_SQL} SELECT order_id, customer_id, order_date, customer_order_number FROM mart_orders"
+)

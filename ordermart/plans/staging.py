@@ -55,6 +55,26 @@ def stg_supplies(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _publish(spark, raw_dir, "stg_supplies")
 
 
+def order_amounts_in_dollars(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each raw order's three amounts in cents beside their exact dollar values."""
+    from ordermart.functions import cents_to_dollars
+
+    raw = read_raw(spark, raw_dir, "raw_orders")
+    return raw.select(
+        "id",
+        *[c for name in ("subtotal", "tax_paid", "order_total")
+          for c in (raw[name].alias(f"{name}_cents"), cents_to_dollars(name).alias(name))],
+    )
+
+
+def supply_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The hashed key of every raw supply row over its supply id and sku."""
+    from ordermart.functions import surrogate_key
+
+    raw = read_raw(spark, raw_dir, "raw_supplies")
+    return raw.select("id", "sku", surrogate_key("id", "sku").alias("supply_uuid"))
+
+
 # ---------------------------------------------------------------------------
 # The staging models in plain SQL over the raw tables, as common table
 # expressions that the other SQL statements build on.
@@ -103,3 +123,17 @@ STAGED_ORDER_ITEMS_SQL = f"WITH {STAGED_CTES_SQL} SELECT * FROM stg_order_items"
 STAGED_ORDERS_SQL = f"WITH {STAGED_CTES_SQL} SELECT * FROM stg_orders"
 STAGED_PRODUCTS_SQL = f"WITH {STAGED_CTES_SQL} SELECT * FROM stg_products"
 STAGED_SUPPLIES_SQL = f"WITH {STAGED_CTES_SQL} SELECT * FROM stg_supplies"
+
+ORDER_AMOUNTS_IN_DOLLARS_SQL = """
+SELECT id,
+       subtotal AS subtotal_cents, CAST(CAST(subtotal AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS subtotal,
+       tax_paid AS tax_paid_cents, CAST(CAST(tax_paid AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS tax_paid,
+       order_total AS order_total_cents, CAST(CAST(order_total AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS order_total
+FROM raw_orders
+"""
+
+SUPPLY_KEYS_SQL = """
+SELECT id, sku, md5(concat_ws('-', COALESCE(CAST(id AS VARCHAR), '_surrogate_key_null_'),
+                               COALESCE(CAST(sku AS VARCHAR), '_surrogate_key_null_'))) AS supply_uuid
+FROM raw_supplies
+"""

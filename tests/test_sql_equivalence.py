@@ -18,6 +18,9 @@ CASES = [
     (st.stg_orders, st.STAGED_ORDERS_SQL),
     (st.stg_products, st.STAGED_PRODUCTS_SQL),
     (st.stg_supplies, st.STAGED_SUPPLIES_SQL),
+    (st.order_amounts_in_dollars, st.ORDER_AMOUNTS_IN_DOLLARS_SQL),
+    (st.supply_keys, st.SUPPLY_KEYS_SQL),
+    (mt.customer_order_recency, mt.CUSTOMER_ORDER_RECENCY_SQL),
     (mt.mart_order_items, mt.ENRICHED_ORDER_ITEMS_SQL),
     (mt.mart_orders, mt.ORDER_ECONOMICS_SQL),
     (mt.mart_customers, mt.CUSTOMER_LIFETIME_VALUE_SQL),
