@@ -3,7 +3,9 @@
 Items and orders arrive as two file streams, read as one tagged stream so a
 single micro-batch sees both.  Per micro-batch:
 
-* orders update the current version of each order (latest ``loaded_at``);
+* orders update the current version of each order (latest ``loaded_at``),
+  kept bucketed by order id so only the buckets of new orders are rewritten
+  and only the buckets of waiting items' orders are read;
 * new items are de-duplicated by id against the ids seen in the last 40 days
   (copies share their ``loaded_at``, so older ids can be forgotten);
 * an item whose order's current version was loaded within 40 days of it is
@@ -29,6 +31,7 @@ from ordermart.operators.joins import left_join
 from ordermart.operators.versions import latest_by_key
 from ordermart.sources import read_raw
 from ordermart.streaming.common import StreamStore, raw_stream, run_available
+from ordermart.streaming.state import BucketedTable
 
 WAIT_DAYS = 40
 
@@ -71,19 +74,22 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     costs = mt.supply_cost_by_product(st.stage_supplies(read_raw(spark, raw_dir, "raw_supplies")))
     window = F.expr(f"INTERVAL {WAIT_DAYS} DAYS")
+    orders_t = BucketedTable(store, "orders", _ORDERS, "id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done, versions = store.last()
         if batch_id <= done:
             return
         batch = batch.persist()
-        orders = latest_by_key(
-            store.read(versions, "orders", _ORDERS).unionByName(
-                batch.where(F.col("kind") == "order").select("id", "ordered_at", "loaded_at")
-            ),
-            "id",
-            "loaded_at",
+        new_orders = latest_by_key(
+            batch.where(F.col("kind") == "order").select("id", "ordered_at", "loaded_at"), "id", "loaded_at"
         )
+        changed = orders_t.touched(new_orders, "id")
+        updates = {}
+        if changed:
+            merged = latest_by_key(orders_t.read(versions, changed).unionByName(new_orders), "id", "loaded_at")
+            updates = orders_t.write(merged, changed)
+        owners = {**versions, **updates}
         clock = store.read(versions, "clock", _CLOCK).unionByName(
             batch.agg(F.max("loaded_at").alias("max_loaded_at"))
         ).agg(F.max("max_loaded_at").alias("max_loaded_at"))
@@ -91,9 +97,9 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
         seen = store.read(versions, "seen", "id string, loaded_at timestamp_ntz")
         arrived = batch.where(F.col("kind") == "item").select("id", "order_id", "sku", "loaded_at")
         arrived = arrived.dropDuplicates(["id"]).join(seen.select("id"), "id", "left_anti")
-        candidates = store.read(versions, "pending", _ITEMS).unionByName(arrived)
-
-        o = orders.select(F.col("id").alias("__oid"), "ordered_at", F.col("loaded_at").alias("__oloaded"))
+        candidates = store.read(versions, "pending", _ITEMS).unionByName(arrived).persist()
+        lookup = orders_t.read(owners, orders_t.touched(candidates.where(F.col("order_id").isNotNull()), "order_id"))
+        o = lookup.select(F.col("id").alias("__oid"), "ordered_at", F.col("loaded_at").alias("__oloaded"))
         joined = candidates.join(
             o,
             (candidates["order_id"] == o["__oid"])
@@ -115,12 +121,13 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
         store.commit(
             batch_id,
             {
-                "orders": store.write(orders, "orders"),
+                **owners,
                 "clock": store.write(clock, "clock"),
                 "seen": store.write(seen_now, "seen"),
                 "pending": store.write(pending, "pending"),
             },
         )
+        candidates.unpersist()
         batch.unpersist()
 
     run_available(_tagged(spark, raw_dir), store, handle, store.job)

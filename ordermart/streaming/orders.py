@@ -1,10 +1,20 @@
 """Streaming jobs over the raw order feed.
 
-Each keeps the current version of every order (the row with the latest
-``loaded_at``) as stored state, merged per micro-batch, and derives its
-result from it.  Corrections and late rows update exactly the days or
-customers they touch: those groups are recomputed from the state and
-replace their previous rows; nothing else is rewritten.
+Every job keeps the current version of each order (the row with the latest
+``loaded_at``) in stored state bucketed by order id.  A micro-batch reads and
+rewrites only the buckets of the orders it carries, and turns each change of
+version into two delta rows: the old version with sign -1 and the new one
+with sign +1 (an unchanged order cancels out).  Results are maintained from
+those deltas:
+
+* daily figures add the signed counts and sums per day, keeping counts of
+  non-NULL amounts so that an all-NULL sum stays NULL;
+* customer figures keep one row per customer and day (so even a shared
+  account holds at most one row per calendar day), from which order count,
+  first and last day and spend are recomputed for the touched customers.
+
+Corrections and late rows thus update exactly the day or customer they
+belong to, at a cost that follows the batch, not the state.
 """
 
 from __future__ import annotations
@@ -14,38 +24,42 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import cents_to_dollars, to_day
 from ordermart.operators import staging as st
-from ordermart.operators.analytics import customer_spend
-from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
 from ordermart.operators.versions import latest_by_key
 from ordermart.plans.checks import assess_orders
 from ordermart.sources import raw_schema, read_raw
 from ordermart.streaming.common import StreamStore, raw_stream, run_available
+from ordermart.streaming.state import BucketedTable
 
 ORDERS = raw_schema("raw_orders")
+ORDERS_DDL = (
+    "id string, customer string, ordered_at timestamp_ntz, store_id string, subtotal bigint, "
+    "tax_paid bigint, order_total bigint, loaded_at timestamp_ntz"
+)
 
 
-def _merge_orders(store: StreamStore, versions: dict, batch: DataFrame):
-    """(previous state, merged state) of current orders after ``batch``."""
-    before = store.read(versions, "current_orders", ORDERS)
-    after = latest_by_key(before.unionByName(batch.select(*ORDERS.fieldNames())), "id", "loaded_at")
-    return before, after
-
-
-def _touched(before: DataFrame, after: DataFrame, batch: DataFrame, group) -> DataFrame:
-    """Group values (before and after the batch) of the orders the batch touched."""
-    ids = batch.select(F.col("id").alias("__id")).distinct()
-    old = before.join(ids, before["id"] == ids["__id"]).select(group.alias("__g"))
-    new = after.join(ids, after["id"] == ids["__id"]).select(group.alias("__g"))
-    groups = old.unionByName(new).distinct()
-    return F.broadcast(groups) if fits_rows(groups, BROADCAST_MAX_ROWS) else groups
-
+def current_orders_table(store: StreamStore) -> BucketedTable:
+    return BucketedTable(store, "current_orders", ORDERS_DDL, "id")
 
-def _replace_groups(previous: DataFrame, fresh: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    kept = previous.join(groups, previous[key].eqNullSafe(groups["__g"]), "left_anti")
-    return kept.unionByName(fresh)
 
+def apply_versions(store: StreamStore, versions: dict, batch: DataFrame):
+    """Merge a batch into the current versions.
 
-STAGED_WITH_LOAD = "staged_orders"
+    Returns the commit updates for the rewritten buckets and the signed
+    deltas (``__sign`` -1 for a replaced version, +1 for its replacement).
+    """
+    table = current_orders_table(store)
+    latest = latest_by_key(batch.select(*ORDERS.fieldNames()), "id", "loaded_at")
+    touched = table.touched(latest, "id")
+    if not touched:
+        return {}, None
+    old = table.read(versions, touched)
+    updates = table.write(latest_by_key(old.unionByName(latest), "id", "loaded_at"), touched)
+    ids = latest.select(F.col("id").alias("__id"))
+    before = old.join(ids, old["id"] == ids["__id"], "left_semi")
+    new = table.read(updates, touched)
+    after = new.join(ids, new["id"] == ids["__id"], "left_semi")
+    deltas = before.withColumn("__sign", F.lit(-1)).unionByName(after.withColumn("__sign", F.lit(1)))
+    return updates, deltas
 
 
 def stream_orders_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -56,52 +70,63 @@ def stream_orders_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
         done, versions = store.last()
         if batch_id <= done:
             return
-        _, after = _merge_orders(store, versions, batch)
-        store.commit(batch_id, {"current_orders": store.write(after, "current_orders")})
+        updates, _ = apply_versions(store, versions, batch)
+        store.commit(batch_id, {**versions, **updates})
 
     run_available(raw_stream(spark, raw_dir, "raw_orders"), store, handle, store.job)
     _, versions = store.last()
-    current = store.read(versions, "current_orders", ORDERS)
-    return st.stage_orders(current).join(
-        current.select(F.col("id").alias("order_id"), "loaded_at"), "order_id"
-    )
+    current = current_orders_table(store).read(versions)
+    return st.stage_orders(current).join(current.select(F.col("id").alias("order_id"), "loaded_at"), "order_id")
 
 
-DAILY_SCHEMA = (
-    "order_date date, order_count bigint, subtotal decimal(26,2), tax_paid decimal(26,2), order_total decimal(26,2)"
+_AMOUNTS = ("subtotal", "tax_paid", "order_total")
+
+DAILY_STATE = "order_date date, order_count bigint, " + ", ".join(
+    f"{a} decimal(38,2), {a}_n bigint" for a in _AMOUNTS
 )
 
 
-def daily_figures(orders: DataFrame) -> DataFrame:
-    return orders.groupBy(to_day("ordered_at").alias("order_date")).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum(cents_to_dollars("subtotal")).alias("subtotal"),
-        F.sum(cents_to_dollars("tax_paid")).alias("tax_paid"),
-        F.sum(cents_to_dollars("order_total")).alias("order_total"),
-    )
+def _signed(amount: str):
+    sign = F.col("__sign")
+    return [
+        F.sum(cents_to_dollars(amount) * sign).cast("decimal(38,2)").alias(amount),
+        F.sum(F.col(amount).isNotNull().cast("long") * sign).alias(f"{amount}_n"),
+    ]
+
+
+def _present(amount: str):
+    return F.when(F.col(f"{amount}_n") > 0, F.col(amount)).cast("decimal(26,2)").alias(amount)
 
 
 def stream_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Maintain daily order counts and revenue; late rows and corrections update their day."""
     store = StreamStore(spark, raw_dir, "daily_revenue")
+    sums = [F.sum(c).alias(c) for c in ["order_count"] + [x for a in _AMOUNTS for x in (a, f"{a}_n")]]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done, versions = store.last()
         if batch_id <= done:
             return
-        before, after = _merge_orders(store, versions, batch)
-        state = store.write(after, "current_orders")
-        after = spark.read.schema(ORDERS).parquet(state)
-        days = _touched(before, after, batch, to_day("ordered_at"))
-        fresh = daily_figures(after.join(days, to_day(after["ordered_at"]).eqNullSafe(days["__g"]), "left_semi"))
-        daily = _replace_groups(store.read(versions, "daily", DAILY_SCHEMA), fresh, days, "order_date")
-        store.commit(batch_id, {"current_orders": state, "daily": store.write(daily, "daily")})
+        updates, deltas = apply_versions(store, versions, batch)
+        if deltas is not None:
+            change = deltas.groupBy(to_day("ordered_at").alias("order_date")).agg(
+                F.sum("__sign").alias("order_count"), *[c for a in _AMOUNTS for c in _signed(a)]
+            )
+            daily = (
+                store.read(versions, "daily", DAILY_STATE).unionByName(change)
+                .groupBy("order_date").agg(*sums)
+                .where(F.col("order_count") != 0)
+            )
+            updates["daily"] = store.write(daily, "daily")
+        store.commit(batch_id, {**versions, **updates})
 
     run_available(raw_stream(spark, raw_dir, "raw_orders"), store, handle, store.job)
     _, versions = store.last()
-    return store.read(versions, "daily", DAILY_SCHEMA)
+    daily = store.read(versions, "daily", DAILY_STATE)
+    return daily.select("order_date", "order_count", *[_present(a) for a in _AMOUNTS])
 
 
+CUSTOMER_DAYS = "customer string, day date, n bigint, order_total decimal(38,2), order_total_n bigint"
 SPEND_SCHEMA = (
     "customer_id string, order_count bigint, first_order_date date, last_order_date date, "
     "lifetime_spend decimal(26,2)"
@@ -111,24 +136,46 @@ SPEND_SCHEMA = (
 def stream_customer_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Keep each customer's order count and spend current from the order stream."""
     store = StreamStore(spark, raw_dir, "customer_spend")
+    days_t = BucketedTable(store, "customer_days", CUSTOMER_DAYS, "customer")
+    spend_t = BucketedTable(store, "spend", SPEND_SCHEMA, "customer_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done, versions = store.last()
         if batch_id <= done:
             return
-        before, after = _merge_orders(store, versions, batch)
-        state = store.write(after, "current_orders")
-        after = spark.read.schema(ORDERS).parquet(state)
-        customers = _touched(before, after, batch, F.col("customer"))
-        hit = after.where(F.col("customer").isNotNull()).join(
-            customers, after["customer"] == customers["__g"], "left_semi"
-        )
-        spend = _replace_groups(store.read(versions, "spend", SPEND_SCHEMA), customer_spend(hit), customers, "customer_id")
-        store.commit(batch_id, {"current_orders": state, "spend": store.write(spend, "spend")})
+        updates, deltas = apply_versions(store, versions, batch)
+        if deltas is not None:
+            change = (
+                deltas.where(F.col("customer").isNotNull())
+                .groupBy("customer", to_day("ordered_at").alias("day"))
+                .agg(F.sum("__sign").alias("n"), *_signed("order_total"))
+            )
+            touched = days_t.touched(change, "customer")
+            if touched:
+                days = (
+                    days_t.read(versions, touched).unionByName(change)
+                    .groupBy("customer", "day")
+                    .agg(F.sum("n").alias("n"), F.sum("order_total").alias("order_total"),
+                         F.sum("order_total_n").alias("order_total_n"))
+                    .where(F.col("n") != 0)
+                )
+                day_updates = days_t.write(days, touched)
+                fresh = days_t.read(day_updates, touched)
+                spend = fresh.groupBy(F.col("customer").alias("customer_id")).agg(
+                    F.sum("n").alias("order_count"),
+                    F.min("day").alias("first_order_date"),
+                    F.max("day").alias("last_order_date"),
+                    F.when(F.sum("order_total_n") > 0, F.sum("order_total")).cast("decimal(26,2)").alias(
+                        "lifetime_spend"
+                    ),
+                )
+                updates.update(day_updates)
+                updates.update(spend_t.write(spend, touched))
+        store.commit(batch_id, {**versions, **updates})
 
     run_available(raw_stream(spark, raw_dir, "raw_orders"), store, handle, store.job)
     _, versions = store.last()
-    return store.read(versions, "spend", SPEND_SCHEMA)
+    return spend_t.read(versions)
 
 
 QUARANTINE_SCHEMA = (
@@ -160,8 +207,6 @@ def stream_orders_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     except Exception:
         out = spark.createDataFrame([], QUARANTINE_SCHEMA)
     return out.select(*[f.split()[0] for f in QUARANTINE_SCHEMA.split(", ")])
-
-
 # ---------------------------------------------------------------------------
 # The end state of each stream in plain SQL over the raw tables.
 

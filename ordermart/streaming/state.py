@@ -1,0 +1,79 @@
+"""Stored stream state split into hash buckets of a key.
+
+A write puts the new contents of the touched buckets into one fresh folder,
+partitioned by bucket, and the commit log then records, for every bucket,
+the folder that owns it.  A micro-batch therefore rewrites only the buckets
+that its rows touch, in one write job, and switches them in the same commit
+record as the rest of its state.  With frequent triggers most buckets are
+left alone; a trigger touching every bucket costs one rewrite of the table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ordermart.streaming.common import StreamStore
+
+#: Number of buckets of a table; raise it with the size of the state.
+DEFAULT_BUCKETS = 64
+
+_BUCKET = "__bucket"
+
+
+class BucketedTable:
+    """One table of a stream's state, bucketed by a hash of ``key``."""
+
+    def __init__(self, store: StreamStore, name: str, schema: str, key: str, buckets: int = DEFAULT_BUCKETS):
+        self.store = store
+        self.spark = store.spark
+        self.name = name
+        self.schema = self.spark.createDataFrame([], schema).schema
+        self.stored_schema = self.spark.createDataFrame([], f"{schema}, {_BUCKET} int").schema
+        self.key = key
+        self.buckets = buckets
+
+    def bucket(self, col: "Column | str") -> Column:
+        c = F.col(col) if isinstance(col, str) else col
+        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
+
+    def touched(self, df: DataFrame, col: str) -> list[int]:
+        """Buckets holding the values of ``col`` in ``df`` (at most ``buckets`` numbers)."""
+        return sorted(r[0] for r in df.select(self.bucket(col).alias("b")).distinct().collect())
+
+    def read(self, versions: dict, buckets=None) -> DataFrame:
+        """All rows, or the rows of the given buckets only (partition-pruned)."""
+        wanted = None if buckets is None else set(buckets)
+        owners: dict[str, list[int]] = defaultdict(list)
+        prefix = f"{self.name}/"
+        for k, folder in versions.items():
+            if k.startswith(prefix):
+                b = int(k[len(prefix):])
+                if wanted is None or b in wanted:
+                    owners[folder].append(b)
+        parts = [
+            self.spark.read.schema(self.stored_schema).parquet(folder).where(F.col(_BUCKET).isin(bs))
+            .select(*self.schema.fieldNames())
+            for folder, bs in owners.items()
+        ]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def write(self, df: DataFrame, buckets: list[int]) -> dict:
+        """Write the full new contents of ``buckets``; return the bucket owners to commit."""
+        folder = f"{self.store.root}/{self.name}/v-{uuid.uuid4().hex}"
+        (
+            df.select(*self.schema.fieldNames())
+            .withColumn(_BUCKET, self.bucket(self.key))
+            .repartition(_BUCKET)
+            .write.partitionBy(_BUCKET)
+            .parquet(folder)
+        )
+        return {f"{self.name}/{b}": folder for b in buckets}
