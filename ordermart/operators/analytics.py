@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import cents_to_dollars, month_start, to_day, week_start
+from ordermart.operators import marts as mt
+from ordermart.operators import staging as st
 from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
 from ordermart.operators.ranking import global_positions, ntile_from_position
 from ordermart.workspace import materialize
@@ -373,9 +375,6 @@ def audit_sample_per_store(current: DataFrame, n: int = 100, seed: int = 17) ->
 def current_order_items(current: DataFrame, distinct_items: DataFrame, stg_products: DataFrame,
                         stg_supplies: DataFrame) -> DataFrame:
     """Enriched items over current orders and distinct item rows (one row per item and product match)."""
-    from ordermart.operators import marts as mt
-    from ordermart.operators import staging as st
-
     return mt.order_items(
         st.stage_order_items(distinct_items), st.stage_orders(current), stg_products, stg_supplies
     )
@@ -430,3 +429,23 @@ def order_discount_report(current: DataFrame, items: DataFrame) -> DataFrame:
         )
         .where(F.col("discount_cents") != 0)
     )
+
+
+def customer_churn_flags(current: DataFrame, as_of: str = "2026-01-01", factor: float = 3.0) -> DataFrame:
+    """Customers whose time since their last order day exceeds ``factor`` times their usual gap.
+
+    The usual gap is the median number of days between consecutive order days.
+    It comes from one row per customer and order day, so even a shared
+    account holds at most one row per calendar day.  Customers with a single
+    order day have no usual gap, and ``at_risk`` is NULL for them.
+    """
+    gaps = repeat_purchase_gaps(current)
+    per = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.max("order_date").alias("last_order_date"),
+        F.median("gap_days").cast("double").alias("typical_gap_days"),
+    )
+    since = F.datediff(F.lit(as_of).cast("date"), F.col("last_order_date")).cast("int")
+    return per.withColumn("days_since_last", since).withColumn(
+        "at_risk", F.col("days_since_last") > F.col("typical_gap_days") * factor
+    )

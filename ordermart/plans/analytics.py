@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import analytics as an
 from ordermart.operators import marts as mt
-from ordermart.operators.versions import current_orders, known_as_of
+from ordermart.operators import staging as st
+from ordermart.operators.versions import current_orders, dedupe_items, known_as_of
 from ordermart.plans.checks import CURRENT_ORDERS_CTE_SQL
 from ordermart.plans.marts import MART_CTES_SQL, enriched_items, mart_inputs
 from ordermart.sources import read_raw
@@ -129,9 +130,6 @@ def supply_cost_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _current_items(spark: SparkSession, raw_dir: str, current: DataFrame) -> DataFrame:
-    from ordermart.operators import staging as st
-    from ordermart.operators.versions import dedupe_items
-
     return an.current_order_items(
         current,
         dedupe_items(read_raw(spark, raw_dir, "raw_items")),
@@ -152,6 +150,11 @@ def order_discount_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return an.order_discount_report(current, _current_items(spark, raw_dir, current))
 
 
+def customer_churn_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers overdue by three times their usual gap between order days."""
+    return an.customer_churn_flags(_current(spark, raw_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables.
 
@@ -432,3 +435,24 @@ d AS (
 )
 SELECT *, list_price_cents - subtotal_cents AS discount_cents FROM d WHERE list_price_cents <> subtotal_cents
 """
+
+CHURN_FLAGS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE_SQL},
+days AS (
+    SELECT DISTINCT customer AS customer_id, CAST(ordered_at AS DATE) AS order_date
+    FROM current_orders WHERE customer IS NOT NULL AND ordered_at IS NOT NULL
+),
+gaps AS (
+    SELECT customer_id, order_date,
+           CAST(order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS INTEGER) AS gap_days
+    FROM days
+),
+per AS (
+    SELECT customer_id, count(*) AS order_days, max(order_date) AS last_order_date,
+           CAST(median(gap_days) AS DOUBLE) AS typical_gap_days
+    FROM gaps GROUP BY customer_id
+)
+SELECT *, CAST(DATE '2026-01-01' - last_order_date AS INTEGER) AS days_since_last,
+       CAST(DATE '2026-01-01' - last_order_date AS INTEGER) > typical_gap_days * 3.0 AS at_risk
+FROM per
+"""

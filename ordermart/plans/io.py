@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import marts as mt
 from ordermart.operators.versions import current_orders, dedupe_customers, dedupe_items
 from ordermart.plans.staging import staged
 from ordermart.sinks import publish_table, publish_view
-from ordermart.sources import load_seed, raw_schema, read_raw, read_source, register_sources
-from ordermart.workspace import workspace
+from ordermart.sources import load_seed, raw_schema, read_raw, read_source, register_sources, write_seed_csv
 from ordermart.sources.raw import RAW_SCHEMA_NAME
-
-import uuid
+from ordermart.workspace import workspace
 
 
 def seed_csv_load(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -21,8 +21,6 @@ def seed_csv_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     The round trip keeps spaces, quotes, line breaks and Unicode byte for
     byte; NULL is kept (an empty string may come back as NULL).
     """
-    from ordermart.sources import write_seed_csv
-
     path = workspace(spark, "seeds", f"raw_products-{uuid.uuid4().hex[:12]}")
     write_seed_csv(read_raw(spark, raw_dir, "raw_products"), path)
     return load_seed(spark, path, raw_schema("raw_products"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -73,8 +74,6 @@ def materialize(df, label: str = "step"):
     The folder is scratch space of this run; it is never read again by
     another run.
     """
-    import uuid
-
     spark = df.sparkSession
     path = workspace(spark, "scratch", f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path)

@@ -74,6 +74,7 @@ CASES = [
     (an.supply_cost_changes, an.SUPPLY_COST_CHANGES_SQL),
     (an.store_daily_margin, an.STORE_DAILY_MARGIN_SQL),
     (an.order_discount_report, an.ORDER_DISCOUNTS_SQL),
+    (an.customer_churn_flags, an.CHURN_FLAGS_SQL),
     (inc.orders_upsert_merge, io.LATEST_ORDER_VERSIONS_SQL),
     (inc.incremental_order_marts, inc.CURRENT_ORDER_MART_SQL),
 ]
