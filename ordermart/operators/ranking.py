@@ -82,13 +82,17 @@ def global_positions(df: DataFrame, sort_exprs: list[Column], partitions: int |
     )
 
 
-def _distributed_row_number(df: DataFrame, keys: list[str], order: list[Column], out: str) -> DataFrame:
+def _distributed_row_number(
+    df: DataFrame, keys: list[str], order: list[Column], out: str, broadcast_starts: bool = True
+) -> DataFrame:
     key_sort = [F.col(k).asc_nulls_first() for k in keys]
     pos = global_positions(df, key_sort + order)
     if not keys:
         return pos.withColumn(out, F.col("__gpos") + 1).drop("__gpos")
     starts = _renamed_keys(pos.groupBy(*keys).agg(F.min("__gpos").alias("__start")), keys, "__start")
-    joined = _drop_keys(pos.join(F.broadcast(starts), _null_safe_on(keys), "inner"), keys)
+    # One row per hot key: broadcast only when the caller proved few keys.
+    starts = F.broadcast(starts) if broadcast_starts else starts
+    joined = _drop_keys(pos.join(starts, _null_safe_on(keys), "inner"), keys)
     return joined.select(*df.columns, (F.col("__gpos") - F.col("__start") + 1).alias(out))
 
 
@@ -114,12 +118,15 @@ def row_number_within(
     if n_hot == 0:
         return df.withColumn(out, F.row_number().over(window).cast("long"))
 
-    hot_side = F.broadcast(hot) if n_hot <= HOT_KEYS_BROADCAST else hot
-    marked = _drop_keys(df.join(hot_side, _null_safe_on(keys), "left"), keys)
+    few = n_hot <= HOT_KEYS_BROADCAST
+    hot_side = F.broadcast(hot) if few else hot
+    # Both branches read the split rows; writing them once keeps the input
+    # plan from being computed twice.
+    marked = materialize(_drop_keys(df.join(hot_side, _null_safe_on(keys), "left"), keys), "hot_split")
     normal = marked.where(F.col("__hot").isNull()).drop("__hot")
     heavy = marked.where(F.col("__hot")).drop("__hot")
     numbered_normal = normal.withColumn(out, F.row_number().over(window).cast("long"))
-    numbered_heavy = _distributed_row_number(heavy, keys, order, out)
+    numbered_heavy = _distributed_row_number(heavy, keys, order, out, broadcast_starts=few)
     return numbered_normal.unionByName(numbered_heavy)
 
 

@@ -71,17 +71,3 @@ def publish_table(
         spark.sql(f"DROP TABLE {qualified}")
     spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
     return spark.table(qualified)
-
-
-class Warehouse:
-    """Where a build publishes: a mart schema for tables, the session for views."""
-
-    def __init__(self, spark: SparkSession, database: str = MART_SCHEMA):
-        self.spark = spark
-        self.database = database
-
-    def view(self, df: DataFrame, name: str) -> DataFrame:
-        return publish_view(df, name)
-
-    def table(self, df: DataFrame, name: str) -> DataFrame:
-        return publish_table(df, name, self.database)

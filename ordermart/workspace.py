@@ -49,13 +49,6 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, writing under the shared root."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark) + "/rdd")
-
-
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared root for this library's tables and state."""
     return "/".join([shared_root(spark), "ordermart", *[p.strip("/") for p in parts if p]])
