@@ -7,14 +7,20 @@ single micro-batch sees both.  Per micro-batch:
   kept bucketed by order id so only the buckets of new orders are rewritten
   and only the buckets of waiting items' orders are read;
 * new items are de-duplicated by id against the ids seen in the last 40 days
-  (copies share their ``loaded_at``, so older ids can be forgotten);
+  (copies share their ``loaded_at``, so older ids can be forgotten), reading
+  only the id buckets of the new items;
 * an item whose order's current version was loaded within 40 days of it is
   enriched with the order date and appended to the output;
-* an item still without an order waits in the pending state, at most until
-  the event-time watermark (newest load seen minus 40 days) passes it, and is
-  then appended with a NULL order date.
-
-State for unmatched items is therefore bounded to 40 days of loads.  Outputs
+* an item still without an order waits in the pending state, bucketed by
+  order id.  Only the buckets of new orders and of newly waiting items are
+  re-examined; an item whose load is more than 40 days behind the
+  watermark (the newest load of the slower of the two feeds) is appended with a NULL order date the next time its bucket is
+  examined (a later examination cannot change its outcome, as a match needs
+  the two loads within 40 days), and the final result lists the items still
+  waiting with a NULL order date.
+
+State for unmatched items is therefore kept to 40 days of loads wherever
+orders keep arriving.  Outputs
 are written per batch id and the state through the commit log, so a replayed
 micro-batch changes nothing.
 """
@@ -40,7 +46,7 @@ _TAGGED = (
 )
 _ORDERS = "id string, ordered_at timestamp_ntz, loaded_at timestamp_ntz"
 _ITEMS = "id string, order_id string, sku string, loaded_at timestamp_ntz"
-_CLOCK = "max_loaded_at timestamp_ntz"
+_CLOCK = "kind string, max_loaded_at timestamp_ntz"
 
 
 def _tagged(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -75,6 +81,8 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
     costs = mt.supply_cost_by_product(st.stage_supplies(read_raw(spark, raw_dir, "raw_supplies")))
     window = F.expr(f"INTERVAL {WAIT_DAYS} DAYS")
     orders_t = BucketedTable(store, "orders", _ORDERS, "id")
+    seen_t = BucketedTable(store, "seen", "id string, loaded_at timestamp_ntz", "id")
+    pending_t = BucketedTable(store, "pending", _ITEMS, "order_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done, versions = store.last()
@@ -90,14 +98,30 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
             merged = latest_by_key(orders_t.read(versions, changed).unionByName(new_orders), "id", "loaded_at")
             updates = orders_t.write(merged, changed)
         owners = {**versions, **updates}
-        clock = store.read(versions, "clock", _CLOCK).unionByName(
-            batch.agg(F.max("loaded_at").alias("max_loaded_at"))
-        ).agg(F.max("max_loaded_at").alias("max_loaded_at"))
-        newest = clock.collect()[0][0]
-        seen = store.read(versions, "seen", "id string, loaded_at timestamp_ntz")
+        clock = (
+            store.read(versions, "clock", _CLOCK)
+            .unionByName(batch.groupBy("kind").agg(F.max("loaded_at").alias("max_loaded_at")))
+            .groupBy("kind").agg(F.max("max_loaded_at").alias("max_loaded_at"))
+            .persist()
+        )
+        # The slower feed holds the watermark back, as in a stream-stream join.
+        newest = dict(clock.collect())
+        slowest = min(newest.values()) if len(newest) == 2 else None
+        cutoff = F.lit(slowest).cast("timestamp_ntz") - window if slowest else F.lit(None).cast("timestamp_ntz")
+        fresh = F.coalesce(F.col("loaded_at") >= cutoff, F.lit(True))
+
         arrived = batch.where(F.col("kind") == "item").select("id", "order_id", "sku", "loaded_at")
-        arrived = arrived.dropDuplicates(["id"]).join(seen.select("id"), "id", "left_anti")
-        candidates = store.read(versions, "pending", _ITEMS).unionByName(arrived).persist()
+        arrived = arrived.dropDuplicates(["id"]).persist()
+        seen_buckets = seen_t.touched(arrived, "id")
+        seen = seen_t.read(versions, seen_buckets).where(fresh)
+        arrived_new = arrived.join(seen.select("id"), "id", "left_anti")
+        updates.update(seen_t.write(seen.unionByName(arrived_new.select("id", "loaded_at")), seen_buckets))
+
+        # Waiting items that a new order could match, or that new items join.
+        pend_buckets = sorted(
+            set(pending_t.touched(new_orders, "id")) | set(pending_t.touched(arrived_new, "order_id"))
+        )
+        candidates = pending_t.read(versions, pend_buckets).unionByName(arrived_new).persist()
         lookup = orders_t.read(owners, orders_t.touched(candidates.where(F.col("order_id").isNotNull()), "order_id"))
         o = lookup.select(F.col("id").alias("__oid"), "ordered_at", F.col("loaded_at").alias("__oloaded"))
         joined = candidates.join(
@@ -107,26 +131,17 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
             & (o["__oloaded"] <= candidates["loaded_at"] + window),
             "left",
         )
-        cutoff = F.lit(newest).cast("timestamp_ntz") - window if newest else F.lit(None).cast("timestamp_ntz")
         matched = F.col("__oid").isNotNull()
         expired = F.coalesce(F.col("loaded_at") < cutoff, F.lit(False))
         ready = joined.where(matched | expired).select(
             "id", "order_id", "sku", "loaded_at", F.when(matched, to_day("ordered_at")).alias("order_date")
         )
-        pending = joined.where(~matched & ~expired).select("id", "order_id", "sku", "loaded_at")
-        seen_now = seen.unionByName(arrived.select("id", "loaded_at")).where(
-            F.coalesce(F.col("loaded_at") >= cutoff, F.lit(True))
-        )
+        waiting = joined.where(~matched & ~expired).select("id", "order_id", "sku", "loaded_at")
+        updates.update(pending_t.write(waiting, pend_buckets))
         _enrich(ready, products, costs).write.mode("overwrite").parquet(f"{store.root}/enriched/batch={batch_id}")
-        store.commit(
-            batch_id,
-            {
-                **owners,
-                "clock": store.write(clock, "clock"),
-                "seen": store.write(seen_now, "seen"),
-                "pending": store.write(pending, "pending"),
-            },
-        )
+        store.commit(batch_id, {**versions, **updates, "clock": store.write(clock, "clock")})
+        arrived.unpersist()
+        clock.unpersist()
         candidates.unpersist()
         batch.unpersist()
 
@@ -137,7 +152,7 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
     except Exception:
         emitted = None
     waiting = _enrich(
-        store.read(versions, "pending", _ITEMS).withColumn("order_date", F.lit(None).cast("date")), products, costs
+        pending_t.read(versions).withColumn("order_date", F.lit(None).cast("date")), products, costs
     )
     return waiting if emitted is None else emitted.unionByName(waiting)
 

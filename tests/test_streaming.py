@@ -66,3 +66,22 @@ def test_stream_survives_restart_and_matches_batch(spark, feed, sf_odd, job, sql
     assert_same_bag(final, sf_odd, sql)
     again = job(spark, root)
     assert_same_bag(again, sf_odd, sql)
+
+
+def test_item_stream_with_lagging_orders_matches_batch(spark, sf_odd, tmp_path):
+    root = str(tmp_path / "raw4")
+    for t in STATIC:
+        spark.read.parquet(os.path.join(sf_odd, f"{t}.parquet")).write.parquet(os.path.join(root, f"{t}.parquet"))
+    parts = {
+        t: list(_chunks(spark.read.parquet(os.path.join(sf_odd, f"{t}.parquet"))))
+        for t in ("raw_orders", "raw_items")
+    }
+    # Each feed arrives in load order, the orders one delivery behind the items,
+    # so many items must wait for their orders.
+    schedule = [[("raw_items", 0)], [("raw_orders", 0), ("raw_items", 1)], [("raw_orders", 1), ("raw_items", 2)],
+                [("raw_orders", 2), ("raw_items", 3)], [("raw_orders", 3)]]
+    for run in schedule:
+        for t, i in run:
+            parts[t][i].coalesce(1).write.mode("append").parquet(os.path.join(root, f"{t}.parquet"))
+        si.stream_items_enrich(spark, root).count()
+    assert_same_bag(si.stream_items_enrich(spark, root), sf_odd, si.STREAMED_ITEMS_SQL)
