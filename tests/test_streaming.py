@@ -85,3 +85,21 @@ def test_item_stream_with_lagging_orders_matches_batch(spark, sf_odd, tmp_path):
             parts[t][i].coalesce(1).write.mode("append").parquet(os.path.join(root, f"{t}.parquet"))
         si.stream_items_enrich(spark, root).count()
     assert_same_bag(si.stream_items_enrich(spark, root), sf_odd, si.STREAMED_ITEMS_SQL)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (so.stream_daily_revenue, so.STREAMED_DAILY_REVENUE_SQL),
+        (so.stream_customer_spend, so.STREAMED_CUSTOMER_SPEND_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_order_stream_in_four_runs_matches_batch(spark, sf_odd, tmp_path, job, sql):
+    root = str(tmp_path / "raw")
+    for t in STATIC:
+        spark.read.parquet(os.path.join(sf_odd, f"{t}.parquet")).write.parquet(os.path.join(root, f"{t}.parquet"))
+    for chunk in _chunks(spark.read.parquet(os.path.join(sf_odd, "raw_orders.parquet"))):
+        chunk.coalesce(1).write.mode("append").parquet(os.path.join(root, "raw_orders.parquet"))
+        job(spark, root).count()
+    assert_same_bag(job(spark, root), sf_odd, sql)
