@@ -31,3 +31,20 @@ def test_customer_lifetime_value_reads_only_needed_order_columns(spark, sf_small
     for line in order_scans:
         schema = line.split("ReadSchema: ")[1]
         assert "loaded_at" not in schema and "store_id" not in schema
+
+
+def test_mart_windows_are_partitioned(spark, sf_small):
+    from ordermart.operators import marts as ops
+
+    s = mt.mart_inputs(spark, sf_small)
+    for df in (ops.orders(s["stg_orders"], s["order_items"]), ops.daily_sales(s["order_items"])):
+        plan = _plan(df)
+        assert "Window" in plan
+        assert "SinglePartition" not in plan
+
+
+def test_dimension_sides_are_broadcast_and_scans_pushed(spark, sf_small):
+    plan = _plan(mt.enriched_items(spark, sf_small))
+    assert plan.count("BroadcastHashJoin") >= 2
+    items_scan = [line for line in plan.splitlines() if "raw_items.parquet" in line][0]
+    assert "loaded_at" not in items_scan.split("ReadSchema: ")[1]
