@@ -221,12 +221,17 @@ def rank_daily_products(rollup: DataFrame) -> DataFrame:
 
 
 def daily_sales(order_items_df: DataFrame) -> DataFrame:
-    """Daily product leaderboard with every rank, sorted by day then rank."""
-    return (
-        rank_daily_products(daily_product_rollup(order_items_df))
-        .select(*DAILY_SALES_COLUMNS)
-        .orderBy(F.col("order_date").asc_nulls_last(), F.col("daily_rank").asc())
-    )
+    """Daily product leaderboard with every rank (unordered; see ``sorted_leaderboard``)."""
+    return rank_daily_products(daily_product_rollup(order_items_df)).select(*DAILY_SALES_COLUMNS)
+
+
+def sorted_leaderboard(leaderboard: DataFrame) -> DataFrame:
+    """The leaderboard sorted by day (NULL last), then rank.
+
+    A stored table keeps no row order, so the sort is applied when the
+    leaderboard is read, not before it is stored.
+    """
+    return leaderboard.orderBy(F.col("order_date").asc_nulls_last(), F.col("daily_rank").asc())
 
 
 def locations(stg_locations: DataFrame) -> DataFrame:

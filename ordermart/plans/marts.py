@@ -51,7 +51,7 @@ def mart_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
 def mart_daily_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the daily product leaderboard as ``daily_sales``; read back sorted."""
     stored = publish_table(mt.daily_sales(enriched_items(spark, raw_dir)), "daily_sales")
-    return stored.orderBy(F.col("order_date").asc_nulls_last(), F.col("daily_rank").asc())
+    return mt.sorted_leaderboard(stored)
 
 
 def mart_locations(spark: SparkSession, raw_dir: str) -> DataFrame:

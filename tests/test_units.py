@@ -106,7 +106,7 @@ def test_daily_ranks_break_revenue_ties_and_put_null_last(spark):
         ],
         "order_item_id string, order_date date, product_id string, product_name string, product_price decimal(16,2)",
     )
-    out = mt.daily_sales(items)
+    out = mt.sorted_leaderboard(mt.daily_sales(items))
     assert [(r.product_id, r.daily_rank) for r in out.collect()] == [("p1", 1), ("p2", 2), ("p3", 3)]
 
 
