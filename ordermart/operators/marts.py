@@ -52,6 +52,15 @@ ORDER_COLUMNS = STG_ORDER_COLUMNS + [
     "customer_order_number",
 ]
 
+#: Schema of the orders mart, in column order.
+ORDER_SCHEMA = (
+    "order_id string, location_id string, customer_id string, subtotal_cents bigint, tax_paid_cents bigint, "
+    "order_total_cents bigint, subtotal decimal(16,2), tax_paid decimal(16,2), order_total decimal(16,2), "
+    "order_date date, order_cost decimal(36,2), order_items_subtotal decimal(26,2), count_food_items bigint, "
+    "count_drink_items bigint, count_order_items bigint, is_food_order boolean, is_drink_order boolean, "
+    "customer_order_number bigint"
+)
+
 CUSTOMER_COLUMNS = [
     "customer_id",
     "customer_name",

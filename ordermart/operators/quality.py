@@ -13,6 +13,8 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.frames import empty, literal_rows
+
 
 def _c(col: "Column | str") -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -167,7 +169,7 @@ def check_results(checks: Iterable[Check], tables: dict[str, DataFrame]) -> Data
     checks = [c for c in checks if c.model in tables and all(n in tables for n in c.needs)]
     spark = next(iter(tables.values())).sparkSession
     if not checks:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+        return empty(spark, RESULT_SCHEMA)
     by_model: dict[str, list[Check]] = {}
     tagged = []
     for ch in checks:
@@ -176,7 +178,7 @@ def check_results(checks: Iterable[Check], tables: dict[str, DataFrame]) -> Data
         else:
             tagged.append(violations(ch, tables).select(F.lit(ch.model).alias("model"), F.lit(ch.name).alias("check")))
     parts = [_row_checks(model, tables[model], row_checks) for model, row_checks in by_model.items()]
-    names = spark.createDataFrame([(c.model, c.name) for c in checks], "model string, check string")
+    names = literal_rows(spark, "model string, check string", [(c.model, c.name) for c in checks])
     if tagged:
         union = tagged[0]
         for t in tagged[1:]:

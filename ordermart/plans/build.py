@@ -15,6 +15,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.frames import literal_rows
 from ordermart.operators import marts as mt
 from ordermart.operators import quality as dq
 from ordermart.operators import staging as st
@@ -136,7 +137,7 @@ def build(
                 if f:
                     owner[2] = "fail"
 
-    return spark.createDataFrame([tuple(result[m.name]) for m in selected], RESULT_SCHEMA)
+    return literal_rows(spark, RESULT_SCHEMA, [tuple(result[m.name]) for m in selected])
 
 
 def build_all(spark: SparkSession, raw_dir: str) -> DataFrame:

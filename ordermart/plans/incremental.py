@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.frames import empty, literal_rows
 from ordermart.functions import to_day
 from ordermart.operators import marts as mt
 from ordermart.operators import staging as st
@@ -55,7 +56,7 @@ class MergeLog:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
 
     def record(self, batch_day, version: str) -> None:
-        self.spark.createDataFrame([(batch_day, version)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        literal_rows(self.spark, _LOG_SCHEMA, [(batch_day, version)]).coalesce(1).write.mode("append").parquet(
             self.path
         )
 
@@ -92,7 +93,7 @@ def orders_upsert_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
         log.record(through, version)
         base = version
     if base is None:
-        return spark.createDataFrame([], raw.schema)
+        return empty(spark, raw.schema)
     return spark.read.schema(raw.schema).parquet(base)
 
 
@@ -128,51 +129,52 @@ def incremental_order_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
         orders_now = spark.read.schema(raw_schema("raw_orders")).parquet(state_o)
         items_now = spark.read.schema(raw_schema("raw_items")).parquet(state_i)
 
-        touched = (
-            new_orders.select(F.col("id").alias("__oid"))
-            .unionByName(new_items.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("__oid")))
-            .distinct()
-        )
+        products = st.stage_products(read_raw(spark, raw_dir, "raw_products"))
+        supplies = st.stage_supplies(read_raw(spark, raw_dir, "raw_supplies"))
+
+        def mart_of(orders_rows: DataFrame, items_rows: DataFrame) -> DataFrame:
+            staged_orders = st.stage_orders(orders_rows)
+            enriched = mt.order_items(st.stage_order_items(items_rows), staged_orders, products, supplies)
+            return mt.orders(staged_orders, enriched)
+
         old_mart = spark.read.parquet(mart_path) if mart_path else None
-        now_c = orders_now.join(touched, orders_now["id"] == touched["__oid"]).select(F.col("customer").alias("__cust"))
-        affected = now_c
-        if old_mart is not None:
+        if old_mart is None:
+            # Nothing stored yet: every customer is touched.
+            fresh = mart_of(orders_now, items_now)
+        else:
+            touched = (
+                new_orders.select(F.col("id").alias("__oid"))
+                .unionByName(new_items.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("__oid")))
+                .distinct()
+            )
+            now_c = orders_now.join(touched, orders_now["id"] == touched["__oid"]).select(
+                F.col("customer").alias("__cust")
+            )
             was_c = old_mart.join(touched, old_mart["order_id"] == touched["__oid"]).select(
                 F.col("customer_id").alias("__cust")
             )
-            affected = affected.unionByName(was_c)
-        affected = _keyed(affected.distinct(), ["__cust"])
-
-        redo_orders = orders_now.join(affected, orders_now["customer"].eqNullSafe(affected["__cust"])).drop("__cust")
-        redo_ids = redo_orders.select(F.col("id").alias("__rid"))
-        redo_items = items_now.join(redo_ids, items_now["order_id"] == redo_ids["__rid"], "left_semi")
-        products = st.stage_products(read_raw(spark, raw_dir, "raw_products"))
-        supplies = st.stage_supplies(read_raw(spark, raw_dir, "raw_supplies"))
-        staged_orders = st.stage_orders(redo_orders)
-        enriched = mt.order_items(st.stage_order_items(redo_items), staged_orders, products, supplies)
-        fresh = mt.orders(staged_orders, enriched)
-
-        if old_mart is not None:
+            affected = _keyed(now_c.unionByName(was_c).distinct(), ["__cust"])
+            redo_orders = orders_now.join(affected, orders_now["customer"].eqNullSafe(affected["__cust"])).drop(
+                "__cust"
+            )
+            redo_ids = redo_orders.select(F.col("id").alias("__rid"))
+            redo_items = items_now.join(redo_ids, items_now["order_id"] == redo_ids["__rid"], "left_semi")
             keep = old_mart.join(affected, old_mart["customer_id"].eqNullSafe(affected["__cust"]), "left_anti")
             keep = keep.join(touched, keep["order_id"] == touched["__oid"], "left_anti")
-            fresh = keep.unionByName(fresh)
+            fresh = keep.unionByName(mart_of(redo_orders, redo_items))
         version = log.new_version("mart")
         fresh.write.parquet(version + "/mart")
         _link_state(spark, version, state_o, state_i)
         log.record(through, version)
         mart_path = version + "/mart"
     if mart_path is None:
-        return spark.createDataFrame([], mt.orders(
-            st.stage_orders(spark.createDataFrame([], raw_schema("raw_orders"))),
-            spark.createDataFrame([], "order_item_id string, order_id string, supply_cost decimal(26,2), "
-                                      "product_price decimal(16,2), is_food_item boolean, is_drink_item boolean"),
-        ).schema)
+        return empty(spark, mt.ORDER_SCHEMA)
     return spark.read.parquet(mart_path).select(*mt.ORDER_COLUMNS)
 
 
 def _link_state(spark: SparkSession, version: str, orders_dir: str, items_dir: str) -> None:
     """Record beside a mart version which state folders it was computed from."""
-    spark.createDataFrame([(orders_dir, items_dir)], "orders string, items string").coalesce(1).write.parquet(
+    literal_rows(spark, "orders string, items string", [(orders_dir, items_dir)]).coalesce(1).write.parquet(
         version + "/state"
     )
 

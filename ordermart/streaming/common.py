@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.frames import empty, literal_rows
 from ordermart.sources import raw_schema
 from ordermart.sources.raw import raw_path
 from ordermart.workspace import source_tag, workspace
@@ -69,7 +70,7 @@ class StreamStore:
     def read(self, versions: dict, name: str, schema) -> DataFrame:
         path = versions.get(name)
         if path is None:
-            return self.spark.createDataFrame([], schema)
+            return empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)
 
     def write(self, df: DataFrame, name: str) -> str:
@@ -78,7 +79,7 @@ class StreamStore:
         return path
 
     def commit(self, batch_id: int, versions: dict) -> None:
-        self.spark.createDataFrame([(batch_id, versions)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        literal_rows(self.spark, _COMMIT_SCHEMA, [(batch_id, versions)]).coalesce(1).write.mode("append").parquet(
             self.log
         )
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.frames import empty
 from ordermart.functions import cents_to_dollars, to_day
 from ordermart.operators import staging as st
 from ordermart.operators.versions import latest_by_key
@@ -205,7 +206,7 @@ def stream_orders_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     try:
         out = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{store.root}/quarantine")
     except Exception:
-        out = spark.createDataFrame([], QUARANTINE_SCHEMA)
+        out = empty(spark, QUARANTINE_SCHEMA)
     return out.select(*[f.split()[0] for f in QUARANTINE_SCHEMA.split(", ")])
 # ---------------------------------------------------------------------------
 # The end state of each stream in plain SQL over the raw tables.

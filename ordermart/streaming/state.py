@@ -16,6 +16,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.frames import empty, schema_of
 from ordermart.streaming.common import StreamStore
 
 #: Number of buckets of a table; raise it with the size of the state.
@@ -31,8 +32,8 @@ class BucketedTable:
         self.store = store
         self.spark = store.spark
         self.name = name
-        self.schema = self.spark.createDataFrame([], schema).schema
-        self.stored_schema = self.spark.createDataFrame([], f"{schema}, {_BUCKET} int").schema
+        self.schema = schema_of(schema)
+        self.stored_schema = schema_of(f"{schema}, {_BUCKET} int")
         self.key = key
         self.buckets = buckets
 
@@ -60,7 +61,7 @@ class BucketedTable:
             for folder, bs in owners.items()
         ]
         if not parts:
-            return self.spark.createDataFrame([], self.schema)
+            return empty(self.spark, self.schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
