@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
 from ordermart.operators.versions import dedupe_items
 
 
@@ -29,3 +30,36 @@ def basket_product_pairs(raw_items: DataFrame) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")).withColumn(
         "support", F.col("orders_together") / F.lit(max(n_baskets, 1))
     )
+
+
+def basket_pair_lift(raw_items: DataFrame) -> DataFrame:
+    """Basket pairs with each product's basket share, confidence both ways and lift.
+
+    ``lift`` is the pair's support over the product of the two products'
+    supports: above 1 the products are bought together more often than
+    chance would give.  Product counts have one row per product and are
+    broadcast once their size is proven.
+    """
+    baskets = (
+        dedupe_items(raw_items)
+        .where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
+        .select("order_id", "sku")
+        .distinct()
+    )
+    n_baskets = max(baskets.select("order_id").distinct().count(), 1)
+    per_product = baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("__n"))
+    side = F.broadcast(per_product) if fits_rows(per_product, BROADCAST_MAX_ROWS) else per_product
+    pairs = basket_product_pairs(raw_items)
+    a = side.select(F.col("sku").alias("__a"), F.col("__n").alias("baskets_a"))
+    b = side.select(F.col("sku").alias("__b"), F.col("__n").alias("baskets_b"))
+    out = pairs.join(a, pairs["product_a"] == a["__a"]).join(b, pairs["product_b"] == b["__b"])
+    return out.select(
+        "product_a",
+        "product_b",
+        "orders_together",
+        "baskets_a",
+        "baskets_b",
+        (F.col("orders_together") / F.col("baskets_a")).alias("confidence_a_to_b"),
+        (F.col("orders_together") / F.col("baskets_b")).alias("confidence_b_to_a"),
+        (F.col("orders_together") * F.lit(n_baskets) / (F.col("baskets_a") * F.col("baskets_b"))).alias("lift"),
+    )

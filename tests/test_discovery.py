@@ -117,3 +117,7 @@ def test_name_normalisation_ignores_case_spacing_and_form(spark):
     # made-up names for the test
     assert normalize_name("  ANNA   Lí ") == normalize_name("anna lí")
     assert normalize_name("Straße") == normalize_name("STRASSE")
+
+
+def test_basket_lift_matches_sql(spark, sf_odd):
+    assert_same_bag(dv.basket_pair_lift(spark, sf_odd), sf_odd, dv.BASKET_PAIR_LIFT_SQL)
