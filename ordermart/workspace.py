@@ -17,6 +17,10 @@ from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
+#: Version of the layout of stored state.  Stored tables, merge logs and
+#: stream state of another layout live in another folder and are never read.
+STATE_LAYOUT = "2"
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.sparkContext.getConf().get(key, None)
@@ -51,7 +55,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared root for this library's tables and state."""
-    return "/".join([shared_root(spark), "ordermart", *[p.strip("/") for p in parts if p]])
+    return "/".join(
+        [shared_root(spark), "ordermart", f"layout-{STATE_LAYOUT}", *[p.strip("/") for p in parts if p]]
+    )
 
 
 def source_tag(raw_dir: str) -> str:
