@@ -13,16 +13,16 @@ single micro-batch sees both.  Per micro-batch:
   enriched with the order date and appended to the output;
 * an item still without an order waits in the pending state, bucketed by
   order id.  Only the buckets of new orders and of newly waiting items are
-  re-examined; an item whose load is more than 40 days behind the
-  watermark (the newest load of the slower of the two feeds) is appended with a NULL order date the next time its bucket is
-  examined (a later examination cannot change its outcome, as a match needs
-  the two loads within 40 days), and the final result lists the items still
-  waiting with a NULL order date.
+  re-examined.  An item whose load is more than 40 days behind the
+  watermark (the newest load of the slower of the two feeds) is appended
+  with a NULL order date the next time its bucket is examined; a later
+  examination cannot change its outcome, as a match needs the two loads
+  within 40 days.  The final result lists the items still waiting with a
+  NULL order date.
 
 State for unmatched items is therefore kept to 40 days of loads wherever
-orders keep arriving.  Outputs
-are written per batch id and the state through the commit log, so a replayed
-micro-batch changes nothing.
+orders keep arriving.  Outputs are written per batch id and the state
+through the commit log, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -41,9 +41,6 @@ from ordermart.streaming.state import BucketedTable
 
 WAIT_DAYS = 40
 
-_TAGGED = (
-    "kind string, id string, order_id string, sku string, ordered_at timestamp_ntz, loaded_at timestamp_ntz"
-)
 _ORDERS = "id string, ordered_at timestamp_ntz, loaded_at timestamp_ntz"
 _ITEMS = "id string, order_id string, sku string, loaded_at timestamp_ntz"
 _CLOCK = "kind string, max_loaded_at timestamp_ntz"
