@@ -15,12 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.frames import empty, literal_rows
+from ordermart.frames import empty, literal_rows, schema_of
+from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
 from ordermart.sources import raw_schema
 from ordermart.sources.raw import raw_path
 from ordermart.workspace import source_tag, workspace
 
-_COMMIT_SCHEMA = "batch_id long, versions map<string,string>"
+_COMMIT_SCHEMA = "batch_id long, versions map<string,string>, outputs map<string,string>"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -78,10 +79,38 @@ class StreamStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, batch_id: int, versions: dict) -> None:
-        literal_rows(self.spark, _COMMIT_SCHEMA, [(batch_id, versions)]).coalesce(1).write.mode("append").parquet(
-            self.log
-        )
+    def commit(self, batch_id: int, versions: dict, outputs: dict | None = None) -> None:
+        """Record a finished batch: its state versions and the output attempts it wrote."""
+        literal_rows(self.spark, _COMMIT_SCHEMA, [(batch_id, versions, outputs or {})]).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.log)
+
+    def write_output(self, df: DataFrame, name: str, batch_id: int) -> str:
+        """Write one attempt of a batch's output rows into a fresh folder; return the attempt.
+
+        Nothing is overwritten: a replayed batch writes a new attempt, and
+        only the attempt named in the batch's commit record is ever read.
+        """
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch_id}/attempt={attempt}")
+        return attempt
+
+    def read_output(self, name: str, schema: str) -> DataFrame:
+        """The committed attempt of every batch of output ``name``."""
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log)
+        except Exception:
+            return empty(self.spark, schema)
+        chosen = log.select(
+            F.col("batch_id").alias("__batch"), F.col("outputs")[name].alias("__attempt")
+        ).where(F.col("__attempt").isNotNull())
+        try:
+            files = self.spark.read.schema(f"{schema}, batch long, attempt string").parquet(f"{self.root}/{name}")
+        except Exception:
+            return empty(self.spark, schema)
+        side = F.broadcast(chosen) if fits_rows(chosen, BROADCAST_MAX_ROWS) else chosen
+        kept = files.join(side, (files["batch"] == side["__batch"]) & (files["attempt"] == side["__attempt"]))
+        return kept.select(*schema_of(schema).fieldNames())
 
 
 def run_available(stream: DataFrame, store: StreamStore, handler, name: str) -> None:

@@ -22,7 +22,8 @@ single micro-batch sees both.  Per micro-batch:
 
 State for unmatched items is therefore kept to 40 days of loads wherever
 orders keep arriving.  Outputs are written per batch id and the state
-through the commit log, so a replayed micro-batch changes nothing.
+through the commit log, so a replayed micro-batch changes nothing (its output lands in a fresh folder that no
+commit record names).
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ from ordermart.streaming.state import BucketedTable
 
 WAIT_DAYS = 40
 
+ENRICHED_SCHEMA = (
+    "order_item_id string, order_id string, product_id string, order_date date, product_name string, "
+    "product_price decimal(16,2), is_food_item boolean, is_drink_item boolean, product_type string, "
+    "supply_cost decimal(26,2)"
+)
+
 _ORDERS = "id string, ordered_at timestamp_ntz, loaded_at timestamp_ntz"
 _ITEMS = "id string, order_id string, sku string, loaded_at timestamp_ntz"
 _CLOCK = "kind string, max_loaded_at timestamp_ntz"
@@ -135,8 +142,8 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
         )
         waiting = joined.where(~matched & ~expired).select("id", "order_id", "sku", "loaded_at")
         updates.update(pending_t.write(waiting, pend_buckets))
-        _enrich(ready, products, costs).write.mode("overwrite").parquet(f"{store.root}/enriched/batch={batch_id}")
-        store.commit(batch_id, {**versions, **updates, "clock": store.write(clock, "clock")})
+        attempt = store.write_output(_enrich(ready, products, costs), "enriched", batch_id)
+        store.commit(batch_id, {**versions, **updates, "clock": store.write(clock, "clock")}, {"enriched": attempt})
         arrived.unpersist()
         clock.unpersist()
         candidates.unpersist()
@@ -144,14 +151,11 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     run_available(_tagged(spark, raw_dir), store, handle, store.job)
     _, versions = store.last()
-    try:
-        emitted = spark.read.parquet(f"{store.root}/enriched").select(*mt.ORDER_ITEM_COLUMNS)
-    except Exception:
-        emitted = None
+    emitted = store.read_output("enriched", ENRICHED_SCHEMA)
     waiting = _enrich(
         pending_t.read(versions).withColumn("order_date", F.lit(None).cast("date")), products, costs
     )
-    return waiting if emitted is None else emitted.unionByName(waiting)
+    return emitted.unionByName(waiting)
 
 
 # ---------------------------------------------------------------------------

@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.frames import empty
 from ordermart.functions import cents_to_dollars, to_day
 from ordermart.operators import staging as st
 from ordermart.operators.versions import latest_by_key
@@ -188,26 +187,28 @@ QUARANTINE_SCHEMA = (
 def stream_orders_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Assess the order stream row by row; pass good rows on, divert failing rows with reasons.
 
-    Each micro-batch writes its passing and failing rows into folders named
-    by its batch id, replacing them on a replay, so both outputs receive
-    every row exactly once.
+    Each micro-batch writes its passing and failing rows into fresh folders
+    and names them in its commit record; a replay writes new folders that
+    are never read, so both outputs receive every row exactly once.
     """
     store = StreamStore(spark, raw_dir, "orders_quarantine")
     customers = read_raw(spark, raw_dir, "raw_customers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        done, _ = store.last()
+        if batch_id <= done:
+            return
         assessed = assess_orders(batch, customers).persist()
         good = st.stage_orders(assessed.where(F.size("reasons") == 0).drop("reasons"))
-        good.write.mode("overwrite").parquet(f"{store.root}/accepted/batch={batch_id}")
-        assessed.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{store.root}/quarantine/batch={batch_id}")
+        outputs = {
+            "accepted": store.write_output(good, "accepted", batch_id),
+            "quarantine": store.write_output(assessed.where(F.size("reasons") > 0), "quarantine", batch_id),
+        }
+        store.commit(batch_id, {}, outputs)
         assessed.unpersist()
 
     run_available(raw_stream(spark, raw_dir, "raw_orders"), store, handle, store.job)
-    try:
-        out = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{store.root}/quarantine")
-    except Exception:
-        out = empty(spark, QUARANTINE_SCHEMA)
-    return out.select(*[f.split()[0] for f in QUARANTINE_SCHEMA.split(", ")])
+    return store.read_output("quarantine", QUARANTINE_SCHEMA)
 # ---------------------------------------------------------------------------
 # The end state of each stream in plain SQL over the raw tables.
 
