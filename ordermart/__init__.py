@@ -16,6 +16,8 @@ Layout:
 * ``operators``  staging, marts, versions, joins, ranking, checks, analytics
 * ``plans``      runnable jobs ``(spark, raw_dir) -> DataFrame`` and builds
 * ``streaming``  Structured Streaming ingestion and maintenance jobs
+* ``workspace``  shared storage for tables, intermediates and stream state
+* ``frames``     small literal DataFrames for control rows
 """
 
 __version__ = "0.1.0"
