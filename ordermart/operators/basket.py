@@ -16,40 +16,44 @@ from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
 from ordermart.operators.versions import dedupe_items
 
 
-def basket_product_pairs(raw_items: DataFrame) -> DataFrame:
-    baskets = (
+def baskets(raw_items: DataFrame) -> DataFrame:
+    """One row per (order, product): repeated units and re-delivered rows count once."""
+    return (
         dedupe_items(raw_items)
         .where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
         .select("order_id", "sku")
         .distinct()
     )
-    n_baskets = baskets.select("order_id").distinct().count()
-    a = baskets.select("order_id", F.col("sku").alias("product_a"))
-    b = baskets.select("order_id", F.col("sku").alias("product_b"))
+
+
+def _pairs(basket_rows: DataFrame, n_baskets: int) -> DataFrame:
+    a = basket_rows.select("order_id", F.col("sku").alias("product_a"))
+    b = basket_rows.select("order_id", F.col("sku").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")).withColumn(
         "support", F.col("orders_together") / F.lit(max(n_baskets, 1))
     )
 
 
+def basket_product_pairs(raw_items: DataFrame) -> DataFrame:
+    """Pairs of products bought in the same order, with order counts and support."""
+    rows = baskets(raw_items)
+    return _pairs(rows, rows.select("order_id").distinct().count())
+
+
 def basket_pair_lift(raw_items: DataFrame) -> DataFrame:
-    """Basket pairs with each product's basket share, confidence both ways and lift.
+    """Basket pairs with each product's basket count, confidence both ways and lift.
 
     ``lift`` is the pair's support over the product of the two products'
     supports: above 1 the products are bought together more often than
     chance would give.  Product counts have one row per product and are
     broadcast once their size is proven.
     """
-    baskets = (
-        dedupe_items(raw_items)
-        .where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
-        .select("order_id", "sku")
-        .distinct()
-    )
-    n_baskets = max(baskets.select("order_id").distinct().count(), 1)
-    per_product = baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("__n"))
+    rows = baskets(raw_items)
+    n_baskets = max(rows.select("order_id").distinct().count(), 1)
+    per_product = rows.groupBy("sku").agg(F.count(F.lit(1)).alias("__n"))
     side = F.broadcast(per_product) if fits_rows(per_product, BROADCAST_MAX_ROWS) else per_product
-    pairs = basket_product_pairs(raw_items)
+    pairs = _pairs(rows, n_baskets)
     a = side.select(F.col("sku").alias("__a"), F.col("__n").alias("baskets_a"))
     b = side.select(F.col("sku").alias("__b"), F.col("__n").alias("baskets_b"))
     out = pairs.join(a, pairs["product_a"] == a["__a"]).join(b, pairs["product_b"] == b["__b"])
