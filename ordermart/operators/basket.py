@@ -5,6 +5,9 @@ and re-delivered rows count once and a basket holds at most one row per
 catalogue product.  The pair count is a self-join on the order id, which
 reuses the partitioning of that reduction (no further shuffle), and its
 output is combined map-side by product pair before the only other shuffle.
+The pairs of one basket are bounded by the catalogue, not by the number of
+item rows, and an order with very many products is split over several
+tasks by adaptive execution's skew-join handling.
 """
 
 from __future__ import annotations
