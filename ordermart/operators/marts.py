@@ -116,7 +116,7 @@ def order_item_summary(order_items_df: DataFrame) -> DataFrame:
     )
 
 
-def customer_order_recency(orders_df: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def number_customer_orders(orders_df: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Number each customer's order rows 1, 2, ... newest first.
 
     Order: order date descending, then order id, then every other column
@@ -151,7 +151,7 @@ def order_measures(stg_orders: DataFrame, order_items_df: DataFrame) -> DataFram
 def orders(stg_orders: DataFrame, order_items_df: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Each order row with its item measures, food/drink flags and recency number."""
     flagged = order_measures(stg_orders, order_items_df)
-    return customer_order_recency(flagged, hot_rows).select(*ORDER_COLUMNS)
+    return number_customer_orders(flagged, hot_rows).select(*ORDER_COLUMNS)
 
 
 def customer_order_summary(orders_df: DataFrame) -> DataFrame:
