@@ -48,3 +48,11 @@ def test_dimension_sides_are_broadcast_and_scans_pushed(spark, sf_small):
     assert plan.count("BroadcastHashJoin") >= 2
     items_scan = [line for line in plan.splitlines() if "raw_items.parquet" in line][0]
     assert "loaded_at" not in items_scan.split("ReadSchema: ")[1]
+
+
+def test_customer_lifetime_value_never_reads_items(spark, sf_small):
+    from ordermart.operators import marts as ops
+    from ordermart.plans.staging import staged
+
+    s = staged(spark, sf_small)
+    assert "raw_items.parquet" not in _plan(ops.customers(s["stg_customers"], s["stg_orders"]))
