@@ -7,7 +7,7 @@ its products and every product the smallest label of its supplies.  Each
 round is two grouped aggregations (partial, so a supply used by a third of
 all products is no hot spot), no pairs of products are ever formed, and the
 labels are written to the shared folder each round so lineage stays short.  Rounds stop when
-no label changes; their number is bounded by the component diameter.
+no label changes, however long a chain is.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ordermart.workspace import materialize
 
 
-def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Label each ``node`` with the smallest node of its component.
 
     ``edges`` holds (node, via) pairs: nodes sharing a ``via`` value are
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     links = materialize(links, "links")
     labels = edges.where(F.col(node).isNotNull()).select(node).distinct().withColumn("component", F.col(node))
     labels = materialize(labels, "labels")
-    for _ in range(max_rounds):
+    while True:
         via_min = links.join(labels, node).groupBy(via).agg(F.min("component").alias("__via_min"))
         offered = links.join(via_min, via).groupBy(node).agg(F.min("__via_min").alias("__offer"))
         updated = (
@@ -41,7 +41,12 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
         labels = updated.drop("__changed")
         if not changed:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        # A label's own label is as good and often smaller: long chains settle in few rounds.
+        further = labels.select(F.col(node).alias("__label"), F.col("component").alias("__further"))
+        labels = materialize(
+            labels.join(further, labels["component"] == further["__label"]).select(node, F.col("__further").alias("component")),
+            "labels",
+        )
 
 
 def supply_sharing_groups(raw_supplies: DataFrame) -> DataFrame:

@@ -23,14 +23,14 @@ def fits_rows(df: DataFrame, max_rows: int) -> bool:
 
 
 def spread_key(df: DataFrame, key: str, buckets: int = 256) -> "F.Column":
-    """The join key, with NULLs replaced by one of ``buckets`` salt values.
+    """The join key as a string, with NULLs replaced by one of ``buckets`` salt values.
 
     The salt is a hash of the whole row, so a recomputed task sends every row
     to the same partition again.
     """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
     return F.when(F.col(key).isNull(), F.concat(F.lit("\u0000null:"), salt.cast("string"))).otherwise(
-        F.col(key)
+        F.col(key).cast("string")
     )
 
 
@@ -59,5 +59,5 @@ def left_join(
     else:
         lk = "__left_key"
         l = left.withColumn(lk, spread_key(left, key))
-        joined = l.join(r, (F.col(lk) == F.col(rk)) & F.col(key).isNotNull(), "left").drop(lk)
+        joined = l.join(r, (F.col(lk) == F.col(rk).cast("string")) & F.col(key).isNotNull(), "left").drop(lk)
     return joined.drop(rk)

@@ -192,6 +192,8 @@ def _reasons(*pairs) -> "F.Column":
 def assess_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Raw orders with ``reasons``: missing_id, total_mismatch, unknown_customer, in that order."""
     known = raw_customers.select(F.col("id").alias("__customer")).distinct().withColumn("__known", F.lit(True))
+    # Stored, so that the join reads plain rows on both sides and a shared account's partition can be split.
+    known = materialize(known, "known_customers")
     joined = left_join(raw_orders, known, "customer", "__customer", broadcast_max_rows=None)
     reasons = _reasons(
         ("missing_id", F.col("id").isNull()),

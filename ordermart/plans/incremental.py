@@ -1,11 +1,12 @@
 """Incremental maintenance: merge new raw loads instead of rebuilding.
 
 Raw rows are applied in batches by the calendar day of ``loaded_at``, oldest
-first.  A run takes every batch after the last merged one, folds them into
+first.  A run takes every batch from the last merged day on (rows of that day may
+have arrived since; merging a row twice changes nothing), folds them into
 the stored table (per key, the row with the latest ``loaded_at`` wins, so
 applying several batches at once equals applying them one by one), writes
-the result as a new version folder, and then records the last merged batch
-day and that version in a progress log.  The raw table itself is the
+the result as a new version folder, and then records the last merged day of
+each feed and that version in a progress log.  The raw table itself is the
 append-only journal: the table as it stood after any batch day is the merge
 of the raw rows loaded up to that day.
 
@@ -30,35 +31,46 @@ from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
 from ordermart.operators.versions import latest_by_key
 from ordermart.plans.marts import MART_CTES_SQL
 from ordermart.sources import raw_schema, read_raw
-from ordermart.workspace import source_tag, workspace
+from ordermart.workspace import path_exists, source_tag, workspace
 
-_LOG_SCHEMA = "batch_day date, version string"
+_LOG_SCHEMA = "run long, version string, days map<string,date>, counts map<string,long>"
 
 
 class MergeLog:
-    """Progress of an incremental job: the last merged batch day and its version."""
+    """Progress of an incremental job: its current version, and for each feed the last merged day.
+
+    Feeds advance on their own, so a slow one loses nothing to a fast one.  The
+    number of rows merged of the last day tells whether more have arrived.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.path = f"{root}/_progress"
-
-    def last(self):
-        """(batch_day, version) of the last recorded batch, or (None, None)."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
-            row = log.orderBy(F.col("batch_day").desc()).limit(1).collect()
-        except Exception:
-            return None, None
-        return (row[0].batch_day, row[0].version) if row else (None, None)
+        self.run, self.version, self.days, self.counts = 0, None, {}, {}
+        if path_exists(spark, self.path):
+            log = spark.read.schema(_LOG_SCHEMA).parquet(self.path)
+            row = log.orderBy(F.col("run").desc()).first()
+            if row:
+                self.run, self.version, self.days, self.counts = row.run, row.version, dict(row.days), dict(row.counts)
+
+    def pending(self, feed: str, raw: DataFrame) -> DataFrame | None:
+        """Rows of the feed's last merged day and later; None if no row is new."""
+        day = self.days.get(feed)
+        rows = raw if day is None else raw.where(to_day("loaded_at") >= F.lit(day))
+        newest = rows.groupBy(to_day("loaded_at").alias("day")).count().orderBy(F.col("day").desc()).limit(2).collect()
+        if not newest or (len(newest) == 1 and newest[0]["day"] == day and newest[0]["count"] == self.counts[feed]):
+            return None
+        self.days[feed], self.counts[feed] = newest[0]["day"], newest[0]["count"]
+        return rows
 
     def new_version(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
 
-    def record(self, batch_day, version: str) -> None:
-        literal_rows(self.spark, _LOG_SCHEMA, [(batch_day, version)]).coalesce(1).write.mode("append").parquet(
-            self.path
-        )
+    def record(self, version: str) -> None:
+        """Make ``version`` the current one, with the days that ``pending`` returned merged."""
+        row = (self.run + 1, version, self.days, self.counts)
+        literal_rows(self.spark, _LOG_SCHEMA, [row]).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def merge_latest(target: DataFrame | None, batch: DataFrame, key: str = "id") -> DataFrame:
@@ -71,26 +83,17 @@ def _read(spark: SparkSession, path: str | None, table: str) -> DataFrame | None
     return spark.read.schema(raw_schema(table)).parquet(path) if path else None
 
 
-def _pending(raw: DataFrame, after) -> DataFrame:
-    return raw if after is None else raw.where(to_day("loaded_at") > F.lit(after))
-
-
-def _last_day(df: DataFrame):
-    return df.agg(F.max(to_day("loaded_at"))).collect()[0][0]
-
-
 def orders_upsert_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge raw order loads by load day into a stored orders table, newest load winning."""
     raw = read_raw(spark, raw_dir, "raw_orders")
     root = workspace(spark, "incremental", source_tag(raw_dir), "orders_upsert")
     log = MergeLog(spark, root)
-    done, base = log.last()
-    pending = _pending(raw, done)
-    through = _last_day(pending)
-    if through is not None:
+    base = log.version
+    pending = log.pending("orders", raw)
+    if pending is not None:
         version = log.new_version("base")
         merge_latest(_read(spark, base, "raw_orders"), pending).write.mode("errorifexists").parquet(version)
-        log.record(through, version)
+        log.record(version)
         base = version
     if base is None:
         return empty(spark, raw.schema)
@@ -114,13 +117,13 @@ def incremental_order_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw_items = read_raw(spark, raw_dir, "raw_items")
     root = workspace(spark, "incremental", source_tag(raw_dir), "order_marts")
     log = MergeLog(spark, root)
-    done, current = log.last()
+    current = log.version
     mart_path = f"{current}/mart" if current else None
 
-    new_orders, new_items = _pending(raw_orders, done), _pending(raw_items, done)
-    days = [d for d in (_last_day(new_orders), _last_day(new_items)) if d is not None]
-    if days:
-        through = max(days)
+    new_orders, new_items = log.pending("orders", raw_orders), log.pending("items", raw_items)
+    if new_orders is not None or new_items is not None:
+        new_orders = empty(spark, raw_orders.schema) if new_orders is None else new_orders
+        new_items = empty(spark, raw_items.schema) if new_items is None else new_items
         state_o = log.new_version("orders_base")
         state_i = log.new_version("items_base")
         prev_o, prev_i = _state_dirs(spark, current)
@@ -165,7 +168,7 @@ def incremental_order_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
         version = log.new_version("mart")
         fresh.write.parquet(version + "/mart")
         _link_state(spark, version, state_o, state_i)
-        log.record(through, version)
+        log.record(version)
         mart_path = version + "/mart"
     if mart_path is None:
         return empty(spark, mt.ORDER_SCHEMA)

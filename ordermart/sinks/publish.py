@@ -51,7 +51,9 @@ def publish_table(
 ) -> DataFrame:
     """Store ``df`` as ``database.name``, fully replacing its previous contents.
 
-    Returns the stored table read back by name.
+    Returns the stored table read back by name.  A table keeps its columns: to
+    change them, publish under a new name, as the catalog cannot switch the
+    columns and the contents of a name in one step.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
@@ -68,6 +70,6 @@ def publish_table(
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
             spark.catalog.refreshTable(f"{database}.{name}")
             return spark.table(qualified)
-        spark.sql(f"DROP TABLE {qualified}")
+        raise ValueError(f"{database}.{name} has other columns; publish the new layout under a new name")
     spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
     return spark.table(qualified)

@@ -19,7 +19,7 @@ from ordermart.frames import empty, literal_rows, schema_of
 from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
 from ordermart.sources import raw_schema
 from ordermart.sources.raw import raw_path
-from ordermart.workspace import source_tag, workspace
+from ordermart.workspace import path_exists, source_tag, workspace
 
 _COMMIT_SCHEMA = "batch_id long, versions map<string,string>, outputs map<string,string>"
 
@@ -59,13 +59,13 @@ class StreamStore:
         self.log = f"{self.root}/_commits"
 
     def last(self) -> tuple[int, dict]:
-        try:
-            row = (
-                self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log)
-                .orderBy(F.col("batch_id").desc()).limit(1).collect()
-            )
-        except Exception:
+        """The last committed batch and its versions; (-1, {}) only if nothing was ever committed."""
+        if not path_exists(self.spark, self.log):
             return -1, {}
+        row = (
+            self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log)
+            .orderBy(F.col("batch_id").desc()).limit(1).collect()
+        )
         return (row[0].batch_id, dict(row[0].versions)) if row else (-1, {})
 
     def read(self, versions: dict, name: str, schema) -> DataFrame:
@@ -97,17 +97,13 @@ class StreamStore:
 
     def read_output(self, name: str, schema: str) -> DataFrame:
         """The committed attempt of every batch of output ``name``."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log)
-        except Exception:
+        if not path_exists(self.spark, self.log) or not path_exists(self.spark, f"{self.root}/{name}"):
             return empty(self.spark, schema)
+        log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log)
         chosen = log.select(
             F.col("batch_id").alias("__batch"), F.col("outputs")[name].alias("__attempt")
         ).where(F.col("__attempt").isNotNull())
-        try:
-            files = self.spark.read.schema(f"{schema}, batch long, attempt string").parquet(f"{self.root}/{name}")
-        except Exception:
-            return empty(self.spark, schema)
+        files = self.spark.read.schema(f"{schema}, batch long, attempt string").parquet(f"{self.root}/{name}")
         side = F.broadcast(chosen) if fits_rows(chosen, BROADCAST_MAX_ROWS) else chosen
         kept = files.join(side, (files["batch"] == side["__batch"]) & (files["attempt"] == side["__attempt"]))
         return kept.select(*schema_of(schema).fieldNames())

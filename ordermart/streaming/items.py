@@ -6,9 +6,9 @@ single micro-batch sees both.  Per micro-batch:
 * orders update the current version of each order (latest ``loaded_at``),
   kept bucketed by order id so only the buckets of new orders are rewritten
   and only the buckets of waiting items' orders are read;
-* new items are de-duplicated by id against the ids seen in the last 40 days
-  (copies share their ``loaded_at``, so older ids can be forgotten), reading
-  only the id buckets of the new items;
+* new items are de-duplicated by id against every id seen before.  Copies of an
+  item share their ``loaded_at``, so ids are kept by load day and only the
+  days of the new items are read, however late a copy is delivered;
 * an item whose order's current version was loaded within 40 days of it is
   enriched with the order date and appended to the output;
 * an item still without an order waits in the pending state, bucketed by
@@ -85,7 +85,7 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
     costs = mt.supply_cost_by_product(st.stage_supplies(read_raw(spark, raw_dir, "raw_supplies")))
     window = F.expr(f"INTERVAL {WAIT_DAYS} DAYS")
     orders_t = BucketedTable(store, "orders", _ORDERS, "id")
-    seen_t = BucketedTable(store, "seen", "id string, loaded_at timestamp_ntz", "id")
+    seen_t = BucketedTable(store, "seen", "id string, loaded_day date", "loaded_day")
     pending_t = BucketedTable(store, "pending", _ITEMS, "order_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -112,14 +112,15 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
         newest = dict(clock.collect())
         slowest = min(newest.values()) if len(newest) == 2 else None
         cutoff = F.lit(slowest).cast("timestamp_ntz") - window if slowest else F.lit(None).cast("timestamp_ntz")
-        fresh = F.coalesce(F.col("loaded_at") >= cutoff, F.lit(True))
 
         arrived = batch.where(F.col("kind") == "item").select("id", "order_id", "sku", "loaded_at")
         arrived = arrived.dropDuplicates(["id"]).persist()
-        seen_buckets = seen_t.touched(arrived, "id")
-        seen = seen_t.read(versions, seen_buckets).where(fresh)
+        arrived = arrived.withColumn("loaded_day", to_day("loaded_at"))
+        seen_buckets = seen_t.touched(arrived, "loaded_day")
+        seen = seen_t.read(versions, seen_buckets)
         arrived_new = arrived.join(seen.select("id"), "id", "left_anti")
-        updates.update(seen_t.write(seen.unionByName(arrived_new.select("id", "loaded_at")), seen_buckets))
+        updates.update(seen_t.write(seen.unionByName(arrived_new.select("id", "loaded_day")), seen_buckets))
+        arrived_new = arrived_new.drop("loaded_day")
 
         # Waiting items that a new order could match, or that new items join.
         pend_buckets = sorted(

@@ -19,7 +19,7 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 #: Version of the layout of stored state.  Stored tables, merge logs and
 #: stream state of another layout live in another folder and are never read.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -60,6 +60,12 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; any other trouble with the path raises."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def source_tag(raw_dir: str) -> str:
     """Short stable tag of an input folder, so state of different inputs never mixes."""
     return hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]

@@ -38,3 +38,35 @@ def test_rerun_changes_nothing(spark, sf_small):
     a = bag(spark_rows(inc.orders_upsert_merge(spark, sf_small))[1])
     b = bag(spark_rows(inc.orders_upsert_merge(spark, sf_small))[1])
     assert a == b
+
+
+def _write_feeds(spark, src, dst, orders, items):
+    """Static tables from ``src``, and made-up order and item rows."""
+    for t in STATIC:
+        spark.read.parquet(os.path.join(src, f"{t}.parquet")).write.mode("overwrite").parquet(f"{dst}/{t}.parquet")
+    order = "id string, customer string, ordered_at string, store_id string, subtotal long, tax_paid long, order_total long, loaded_at string"
+    item = "id string, order_id string, sku string, loaded_at string"
+    for name, rows, schema in (("raw_orders", orders, order), ("raw_items", items, item)):
+        df = spark.createDataFrame(rows, schema)
+        times = {c: F.col(c).cast("timestamp_ntz") for c in ("ordered_at", "loaded_at") if c in df.columns}
+        df.withColumns(times).write.mode("overwrite").parquet(f"{dst}/{name}.parquet")
+
+
+def test_rest_of_a_day_and_a_slower_feed_are_merged(spark, sf_small, tmp_path):
+    # Made-up rows: a second order of the same day, then an item that lags its order by days.
+    staged = str(tmp_path / "raw")
+    one = ("o1", "c1", "2025-03-01 09:00", "s1", 100, 6, 106, "2025-03-01 10:00")
+    two = ("o2", "c1", "2025-03-01 15:00", "s1", 200, 12, 212, "2025-03-01 16:00")
+    later = ("o3", "c2", "2025-03-09 09:00", "s1", 300, 18, 318, "2025-03-09 10:00")
+    item = ("i1", "o1", "DRK-0003", "2025-03-01 10:00")
+    _write_feeds(spark, sf_small, staged, [one], [item])
+    assert inc.orders_upsert_merge(spark, staged).count() == 1
+    assert inc.incremental_order_marts(spark, staged).count() == 1
+
+    _write_feeds(spark, sf_small, staged, [one, two, later], [item])
+    assert {r.id for r in inc.orders_upsert_merge(spark, staged).collect()} == {"o1", "o2", "o3"}
+    assert inc.incremental_order_marts(spark, staged).count() == 3
+
+    _write_feeds(spark, sf_small, staged, [one, two, later], [item, ("i2", "o1", "DRK-0003", "2025-03-04 10:00")])
+    counts = {r.order_id: r.count_order_items for r in inc.incremental_order_marts(spark, staged).collect()}
+    assert counts["o1"] == 2

@@ -28,4 +28,6 @@ def test_table_is_replaced_whole_and_kept_on_failure(spark):
     )
     with pytest.raises(Exception):
         publish_table(failing, "replace_probe", "probe_db")
+    with pytest.raises(ValueError, match="other columns"):
+        publish_table(spark.range(2).select(F.lit("x").alias("other")), "replace_probe", "probe_db")
     assert sorted(r.n for r in spark.table("probe_db.replace_probe").collect()) == [0, 1, 2, 3]

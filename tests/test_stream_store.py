@@ -1,5 +1,8 @@
 """A replayed micro-batch leaves only its committed attempt visible."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.streaming.common import StreamStore
@@ -29,3 +32,16 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
     versions = {**versions, **table.write(merged, touched)}
     got = {r.k: r.v for r in table.read(versions).collect()}
     assert len(got) == 40 and got["3"] == 2 and all(v == 1 for k, v in got.items() if k != "3")
+
+
+def test_an_unreadable_log_is_not_a_fresh_start(spark, tmp_path):
+    store = StreamStore(spark, str(tmp_path / "feed"), "broken_probe")
+    assert store.last() == (-1, {})
+    store.commit(0, {}, {})
+    store.log = f"{tmp_path}/log"
+    # Made up: a log folder whose only file is no Parquet file.
+    os.makedirs(store.log)
+    with open(f"{store.log}/part-0.parquet", "w", encoding="utf-8") as file:
+        file.write("damaged")
+    with pytest.raises(Exception):
+        store.last()
