@@ -4,7 +4,7 @@ Each document's ids are one zstandard frame of its own.  All frames share a
 dictionary that is trained on the id arrays of a bounded sample of short
 documents, so even a text of a few words packs well.  Frames lie back to back in
 blocks; a block carries the hash of its dictionary and an index of document
-ids, frame offsets and token counts.
+ids, frame offsets and token positions.
 
 Store layout (Parquet tables below one folder, so any file system that Spark
 writes to will do):
@@ -38,11 +38,11 @@ from ordermart.workspace import workspace
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_CHARACTERS = 4000
 DICTIONARY_BYTES = 64 * 1024
-#: A block is closed when its frames reach this size.
-BLOCK_BYTES = 1 << 20
+#: A block is closed when its frames reach this size.  Spark copies a block for every frame cut out of it.
+BLOCK_BYTES = 1 << 16
 END_ID = 1
 #: Words whose ids a Python worker remembers before it starts to forget (about 200 bytes each).
-RECENT_WORDS = 400_000
+RECENT_WORDS = 250_000
 
 _STEP = 1 << 21
 
@@ -52,6 +52,9 @@ class _Words:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -61,7 +64,9 @@ class _Words:
         parts = [self._parts(words[i]) for i in missing]
         new = list({part for pair in parts for part in pair if part not in self.recent})
         unknown = [part for part in new if part not in self.older]
-        for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+        self.older.update(self._encode([part for part in unknown if part.isalpha()]))
+        rest = [part for part in unknown if part not in self.older]
+        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.older[part] = np.array(found.ids, np.uint32).tobytes()
         for part in new:
             self.recent[part] = self.older[part]
@@ -71,6 +76,18 @@ class _Words:
             self.recent, self.older = {}, self.recent
         return ids
 
+    def _encode(self, plain: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters, encoded as one text and cut where a token ends a word.
+
+        Empty if the tokens do not fall into as many words.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(cuts) != len(plain):
+            return {}
+        packed = ids.tobytes()
+        return {word: packed[start:end] for word, start, end in zip(plain, [0, *cuts[:-1].tolist()], cuts.tolist())}
+
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
         """A plain word and the full stop or comma after it, which are always encoded apart."""
@@ -130,8 +147,10 @@ class Encoder:
 def _train_dictionary(docs: DataFrame, text: str, encoder: Encoder, dtype: str) -> bytes:
     """A dictionary for the id arrays of short documents; empty if there are too few to train one."""
     size = F.length(text)
-    short = docs.where((size > 0) & (size <= SAMPLE_CHARACTERS)).select(text).orderBy(F.xxhash64(text), text)
-    texts = [row[0] for row in short.limit(SAMPLE_DOCUMENTS).collect()]
+    short = docs.where((size > 0) & (size <= SAMPLE_CHARACTERS)).select(text)
+    # Choose by hash before any sorting, so that tasks send the driver a few rows each; copies count once.
+    chosen = F.pmod(F.xxhash64(text), F.lit(docs.count() // SAMPLE_DOCUMENTS + 1)) == 0
+    texts = [row[0] for row in short.where(chosen).distinct().orderBy(F.xxhash64(text), text).limit(SAMPLE_DOCUMENTS).collect()]
     samples = [ids.astype(dtype).tobytes() for ids in encoder.encode(pa.array(texts, pa.string()))]
     wanted = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)
     try:
@@ -158,43 +177,40 @@ def write_tokens(
         f"{path}/dictionary"
     )
     shared = spark.sparkContext.broadcast((tokenizer_json, dictionary))
-    fields = ["part", "start", "dictionary", "keys", "offsets", "counts", "frames"]
-    types = [pa.int32(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
+    fields = ["part", "dictionary", "keys", "offsets", "starts", "frames"]
+    types = [pa.int32(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         coder = Encoder(shared.value[0], end_id, by_word)
         trained = shared.value[1]
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
-        part, start = TaskContext.get().partitionId(), 0
-        keys, offsets, counts, frames = [], [0], [], []
+        part = TaskContext.get().partitionId()
+        keys, offsets, starts, frames = [], [0], [0], []
 
         def block() -> pa.RecordBatch:
-            row = [part, start, name, keys, offsets, counts, b"".join(frames)]
+            row = [part, name, keys, offsets, starts, b"".join(frames)]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=fields)
 
         for batch in batches:
             for doc, ids in zip(batch.column(0).to_pylist(), coder.encode(batch.column(1))):
                 frames.append(packer.compress(ids.astype(dtype).tobytes()))
                 keys.append(doc)
-                counts.append(len(ids))
+                starts.append(starts[-1] + len(ids))
                 offsets.append(offsets[-1] + len(frames[-1]))
                 if offsets[-1] >= BLOCK_BYTES:
                     yield block()
-                    start += sum(counts)
-                    keys, offsets, counts, frames = [], [0], [], []
+                    keys, offsets, starts, frames = [], [0], starts[-1:], []
         if keys:
             yield block()
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("key"), F.xxhash64("text")]
     ordered = docs.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    schema = "part int, start long, dictionary string, keys array<long>, offsets array<int>, counts array<long>, frames binary"
+    schema = "part int, dictionary string, keys array<long>, offsets array<int>, starts array<long>, frames binary"
     ordered.mapInArrow(pack, schema).write.parquet(f"{path}/blocks")
 
-    sizes = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(
-        F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)).alias("n")
-    )
+    sizes = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.max(F.element_at("starts", -1)).alias("n"))
     # One row for each part, so this window is as small as the number of partitions.
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     sizes.select("part", F.coalesce(before, F.lit(0)).alias("before")).write.parquet(f"{path}/starts")
@@ -209,24 +225,18 @@ def read_frames(spark: SparkSession, path: str, key: int | None = None) -> DataF
     if key is not None:
         blocks = blocks.where(F.array_contains("keys", F.lit(key).cast("long")))
     starts = spark.read.parquet(f"{path}/starts")
-    counts = F.col("counts")
-    # Starts within the block, one longer than the counts.
-    begins = F.aggregate(
-        counts, F.array(F.col("start") + F.col("before")), lambda found, n: F.concat(found, F.array(F.element_at(found, -1) + n))
-    )
     rows = F.transform(
         "keys",
         lambda doc, i: F.struct(
             doc.alias("key"),
-            F.get("begins", i).alias("start"),
-            F.get(counts, i).alias("n_tokens"),
+            (F.get("starts", i) + F.col("before")).alias("start"),
+            (F.get("starts", i + 1) - F.get("starts", i)).alias("n_tokens"),
             F.substring("frames", F.get("offsets", i) + 1, F.get("offsets", i + 1) - F.get("offsets", i)).alias("frame"),
         ),
     )
     if key is not None:
         rows = F.filter(rows, lambda row: row["key"] == key)
-    found = blocks.join(F.broadcast(starts), "part").withColumn("begins", begins)
-    return found.select(F.explode(rows).alias("row")).select("row.*")
+    return blocks.join(F.broadcast(starts), "part").select(F.explode(rows).alias("row")).select("row.*")
 
 
 def _unpacker(spark: SparkSession, path: str):
