@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,85 +42,36 @@ DICTIONARY_BYTES = 64 * 1024
 #: A block is closed when its frames reach this size.  Spark copies a block for every frame cut out of it.
 BLOCK_BYTES = 1 << 16
 END_ID = 1
-#: Words whose ids a Python worker remembers before it starts to forget (about 200 bytes each).
-RECENT_WORDS = 250_000
-
-_STEP = 1 << 21
-
-
-class _Words:
-    """A tokenizer with the ids of words that it met lately, as packed 32-bit integers."""
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self.recent.get, words))
-        missing = [i for i, found in enumerate(ids) if found is None]
-        parts = [self._parts(words[i]) for i in missing]
-        new = list({part for pair in parts for part in pair if part not in self.recent})
-        unknown = [part for part in new if part not in self.older]
-        self.older.update(self._encode([part for part in unknown if part.isalpha()]))
-        rest = [part for part in unknown if part not in self.older]
-        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.older[part] = np.array(found.ids, np.uint32).tobytes()
-        for part in new:
-            self.recent[part] = self.older[part]
-        for i, (stem, stop) in zip(missing, parts):
-            self.recent[words[i]] = ids[i] = self.recent[stem] + self.recent[stop]
-        if len(self.recent) > RECENT_WORDS:
-            self.recent, self.older = {}, self.recent
-        return ids
-
-    def _encode(self, plain: list[str]) -> dict[str, bytes]:
-        """Ids of words of letters, encoded as one text and cut where a token ends a word.
-
-        Empty if the tokens do not fall into as many words.
-        """
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-        if len(cuts) != len(plain):
-            return {}
-        packed = ids.tobytes()
-        return {word: packed[start:end] for word, start, end in zip(plain, [0, *cuts[:-1].tolist()], cuts.tolist())}
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A plain word and the full stop or comma after it, which are always encoded apart."""
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            return word[:-1], word[-1]
-        return word, ""
+#: Bytes of text encoded at once: distinct words are encoded once for each step.
+_STEP = 1 << 23
 
 
 @lru_cache(maxsize=1)
-def _words(tokenizer_json: str) -> _Words:
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
     """One for each Python worker, which keeps it from task to task."""
-    return _Words(tokenizer_json)
+    return Tokenizer.from_str(tokenizer_json)
 
 
 class Encoder:
     """Token ids of whole texts, each followed by the end id.
 
-    ``by_word`` is for vocabularies that drop white space: every distinct word
-    is then encoded once as long as it is remembered, which gives the same ids.
+    ``by_word`` is for vocabularies that drop white space and end every word of
+    letters with ``</w>``: each distinct word of a few megabytes of text is then
+    encoded only once, which gives the same ids.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, by_word: bool):
-        self.words = _words(tokenizer_json)
-        self.tokenizer = self.words.tokenizer
+        self.tokenizer = _tokenizer(tokenizer_json)
         self.end_id, self.by_word = end_id, by_word
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(texts):
-            # Slices of about two megabytes bound the memory of one step.
             reach = (ends[start - 1] if start else 0) + _STEP
             stop = max(int(np.searchsorted(ends, reach)), start + 1)
             yield from self._encode(texts.slice(start, stop - start))
@@ -130,12 +82,11 @@ class Encoder:
             for found in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False):
                 yield np.array([*found.ids, self.end_id], np.uint32)
             return
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        # A full stop or comma is always encoded apart from the word before it.
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"(\pL)([.,]) ", r"\1 \2 ")
+        words = pc.split_pattern(spaced, " ")
         coded = words.flatten().dictionary_encode()
-        ids = self.words.encode(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table = np.frombuffer(b"".join(ids), np.uint32)
-        begins = np.cumsum(sizes) - sizes
+        table, begins, sizes = self._encode_words(coded.dictionary)
         at = coded.indices.to_numpy()
         counts = sizes[at]
         flat = table[np.repeat(begins[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
@@ -143,6 +94,25 @@ class Encoder:
         for start, end in zip(edges, edges[1:]):
             yield np.append(flat[start:end], np.uint32(self.end_id))
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of some words back to back, with the place of each word's first id and their number."""
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        # Words of letters are encoded as one text and cut where a token ends a word.
+        joined = " ".join(words.filter(pa.array(plain)).to_pylist())
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != plain.sum():
+            plain, ids, ends = np.zeros(len(words), bool), ids[:0], ends[:0]
+        rest = self.tokenizer.encode_batch_fast(words.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)
+        others = [found.ids for found in rest]
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain] = np.diff(ends, prepend=0)
+        sizes[~plain] = [len(found) for found in others]
+        begins = np.zeros(len(words), np.int64)
+        begins[plain] = ends - sizes[plain]
+        begins[~plain] = len(ids) + np.cumsum(sizes[~plain]) - sizes[~plain]
+        return np.r_[ids, np.fromiter(chain.from_iterable(others), np.uint32)], begins, sizes
+
 
 def _train_dictionary(docs: DataFrame, text: str, encoder: Encoder, dtype: str) -> bytes:
     """A dictionary for the id arrays of short documents; empty if there are too few to train one."""
