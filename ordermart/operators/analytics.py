@@ -131,6 +131,30 @@ def hourly_order_profile(current: DataFrame) -> DataFrame:
     )
 
 
+def store_weekday_staffing(current: DataFrame, raw_stores: DataFrame, first_monday: str, weeks: int) -> DataFrame:
+    """Mean orders a week for every store, ISO weekday and hour, 0 where there were none.
+
+    Orders are counted over the ``weeks`` whole weeks from ``first_monday``.
+    """
+    start = F.lit(first_monday).cast("date")
+    day = to_day("ordered_at")
+    placed = (
+        current.where((day >= start) & (day < F.date_add(start, 7 * weeks)))
+        .groupBy(
+            "store_id",
+            (F.weekday("ordered_at") + 1).cast("int").alias("weekday"),
+            F.hour("ordered_at").cast("int").alias("hour"),
+        )
+        .agg((F.count(F.lit(1)) / F.lit(weeks)).alias("__expected"))
+    )
+    slots = raw_stores.select(
+        F.col("id").alias("store_id"), F.col("name").alias("location_name"), F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday")
+    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return slots.join(placed, ["store_id", "weekday", "hour"], "left").select(
+        "store_id", "location_name", "weekday", "hour", F.coalesce("__expected", F.lit(0.0)).alias("expected_orders")
+    )
+
+
 def store_opening_first_30_days(raw_stores: DataFrame, current: DataFrame) -> DataFrame:
     """Orders and revenue of each store in its first thirty days after opening."""
     stores = raw_stores.select(F.col("id").alias("store_id"), to_day("opened_at").alias("opened_date"))
@@ -259,9 +283,11 @@ def product_revenue_ranking(items: DataFrame) -> DataFrame:
     The dense rank of a revenue is the position of that value among the
     distinct revenues, taken from distributed positions.
     """
-    per = items.groupBy("product_id").agg(
+    totals = items.groupBy("product_id").agg(
         F.count("order_item_id").alias("items_sold"), F.sum("product_price").alias("revenue")
     )
+    # Stored once: ranks and result both read the totals.
+    per = materialize(totals, "product_revenue")
     values = per.select(F.col("revenue").alias("__rev")).distinct()
     ranks = global_positions(values, [F.col("__rev").desc_nulls_last()]).select(
         "__rev", (F.col("__gpos") + 1).alias("revenue_rank")

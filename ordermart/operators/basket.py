@@ -1,13 +1,10 @@
 """Market basket: how often two products are bought in the same order.
 
-Items are reduced to one row per (order, product) first, so repeated units
-and re-delivered rows count once and a basket holds at most one row per
-catalogue product.  The pair count is a self-join on the order id, which
-reuses the partitioning of that reduction (no further shuffle), and its
-output is combined map-side by product pair before the only other shuffle.
-The pairs of one basket are bounded by the catalogue, not by the number of
-item rows, and an order with very many products is split over several
-tasks by adaptive execution's skew-join handling.
+Items are grouped once by order into the set of its products, so repeated
+units and re-delivered rows count once before the shuffle.  The sets are
+bounded by the catalogue, not by the number of item rows.  They are written
+once; basket counts, product counts and pairs all read that copy, and pairs
+are combined map-side before the only other shuffle.
 """
 
 from __future__ import annotations
@@ -16,23 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
-from ordermart.operators.versions import dedupe_items
+from ordermart.workspace import materialize
 
 
 def baskets(raw_items: DataFrame) -> DataFrame:
-    """One row per (order, product): repeated units and re-delivered rows count once."""
-    return (
-        dedupe_items(raw_items)
-        .where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
-        .select("order_id", "sku")
-        .distinct()
-    )
+    """One row per order with the set of its products, stored once."""
+    known = raw_items.where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
+    return materialize(known.groupBy("order_id").agg(F.collect_set("sku").alias("skus")).select("skus"), "baskets")
 
 
 def _pairs(basket_rows: DataFrame, n_baskets: int) -> DataFrame:
-    a = basket_rows.select("order_id", F.col("sku").alias("product_a"))
-    b = basket_rows.select("order_id", F.col("sku").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    first = basket_rows.select("skus", F.explode("skus").alias("product_a"))
+    pairs = first.select("product_a", F.explode(F.filter("skus", lambda sku: sku > F.col("product_a"))).alias("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")).withColumn(
         "support", F.col("orders_together") / F.lit(max(n_baskets, 1))
     )
@@ -41,7 +33,7 @@ def _pairs(basket_rows: DataFrame, n_baskets: int) -> DataFrame:
 def basket_product_pairs(raw_items: DataFrame) -> DataFrame:
     """Pairs of products bought in the same order, with order counts and support."""
     rows = baskets(raw_items)
-    return _pairs(rows, rows.select("order_id").distinct().count())
+    return _pairs(rows, rows.count())
 
 
 def basket_pair_lift(raw_items: DataFrame) -> DataFrame:
@@ -53,8 +45,8 @@ def basket_pair_lift(raw_items: DataFrame) -> DataFrame:
     broadcast once their size is proven.
     """
     rows = baskets(raw_items)
-    n_baskets = max(rows.select("order_id").distinct().count(), 1)
-    per_product = rows.groupBy("sku").agg(F.count(F.lit(1)).alias("__n"))
+    n_baskets = max(rows.count(), 1)
+    per_product = rows.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count(F.lit(1)).alias("__n"))
     side = F.broadcast(per_product) if fits_rows(per_product, BROADCAST_MAX_ROWS) else per_product
     pairs = _pairs(rows, n_baskets)
     a = side.select(F.col("sku").alias("__a"), F.col("__n").alias("baskets_a"))

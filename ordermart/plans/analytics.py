@@ -48,6 +48,11 @@ def hourly_order_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return an.hourly_order_profile(_current(spark, raw_dir))
 
 
+def store_weekday_staffing(spark: SparkSession, raw_dir: str, first_monday: str = "2025-11-03", weeks: int = 8) -> DataFrame:
+    """Expected orders per store, weekday and hour, from ``weeks`` whole weeks."""
+    return an.store_weekday_staffing(_current(spark, raw_dir), read_raw(spark, raw_dir, "raw_stores"), first_monday, weeks)
+
+
 def store_opening_first_30_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and revenue in each store's first thirty days."""
     return an.store_opening_first_30_days(read_raw(spark, raw_dir, "raw_stores"), _current(spark, raw_dir))
@@ -116,7 +121,7 @@ def weekly_product_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
 def food_drink_mix_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per day: orders with food only, drink only, both or neither."""
     s = mart_inputs(spark, raw_dir)
-    return an.food_drink_mix_daily(mt.orders(s["stg_orders"], s["order_items"]))
+    return an.food_drink_mix_daily(mt.order_measures(s["stg_orders"], s["order_items"]))
 
 
 def perishable_supply_exposure(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -236,6 +241,20 @@ SELECT o.order_date,
 FROM o JOIN f USING (customer) GROUP BY o.order_date
 """
 
+WEEKDAY_STAFFING_SQL = f"""
+WITH {CURRENT_ORDERS_CTE_SQL},
+placed AS (
+    SELECT store_id, isodow(ordered_at) AS weekday, hour(ordered_at) AS hour, count(*) AS n
+    FROM current_orders
+    WHERE ordered_at >= TIMESTAMP '2025-11-03' AND ordered_at < TIMESTAMP '2025-12-29'
+    GROUP BY ALL
+)
+SELECT s.id AS store_id, s.name AS location_name, CAST(w.weekday AS INTEGER) AS weekday,
+       CAST(h.hour AS INTEGER) AS hour, COALESCE(p.n, 0) / 8 AS expected_orders
+FROM raw_stores s CROSS JOIN range(1, 8) w(weekday) CROSS JOIN range(24) h(hour)
+LEFT JOIN placed p ON p.store_id = s.id AND p.weekday = w.weekday AND p.hour = h.hour
+"""
+
 HOURLY_PROFILE_SQL = f"""
 WITH {CURRENT_ORDERS_CTE_SQL}
 SELECT store_id, CAST(isodow(ordered_at) AS INTEGER) AS weekday, CAST(hour(ordered_at) AS INTEGER) AS hour,

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import marts as mt
 from ordermart.operators.versions import current_orders, dedupe_customers, dedupe_items
-from ordermart.plans.staging import staged
-from ordermart.sinks import publish_table, publish_view
+from ordermart.plans.staging import STAGED_ORDERS_SELECT_SQL, staged
+from ordermart.sinks import publish_file_view, publish_table
 from ordermart.sources import load_seed, raw_schema, read_raw, read_source, register_sources, write_seed_csv
-from ordermart.sources.raw import RAW_SCHEMA_NAME
+from ordermart.sources.raw import RAW_SCHEMA_NAME, raw_path
 from ordermart.workspace import workspace
 
 
@@ -37,8 +37,11 @@ def source_table_scan(spark: SparkSession, raw_dir: str, table: str = "raw_order
 
 
 def publish_view_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Publish the staged orders as the view ``stg_orders`` and query it by name."""
-    publish_view(staged(spark, raw_dir)["stg_orders"], "stg_orders")
+    """Publish the staged orders as the view ``stg_orders`` and query it by name.
+
+    Files that later loads add to the raw orders show in the view at once.
+    """
+    publish_file_view(spark, STAGED_ORDERS_SELECT_SQL, raw_path(raw_dir, "raw_orders"), "stg_orders")
     return spark.table("stg_orders")
 
 

@@ -79,7 +79,15 @@ def supply_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 # The staging models in plain SQL over the raw tables, as common table
 # expressions that the other SQL statements build on.
 
-STAGED_CTES_SQL = """
+#: The staged columns of raw orders, without the table they come from.
+STAGED_ORDERS_SELECT_SQL = """SELECT id AS order_id, store_id AS location_id, customer AS customer_id,
+       subtotal AS subtotal_cents, tax_paid AS tax_paid_cents, order_total AS order_total_cents,
+       CAST(CAST(subtotal AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS subtotal,
+       CAST(CAST(tax_paid AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS tax_paid,
+       CAST(CAST(order_total AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS order_total,
+       CAST(ordered_at AS DATE) AS order_date"""
+
+STAGED_CTES_SQL = f"""
 stg_customers AS (
     SELECT id AS customer_id, name AS customer_name FROM raw_customers
 ),
@@ -92,13 +100,7 @@ stg_order_items AS (
     SELECT id AS order_item_id, order_id, sku AS product_id FROM raw_items
 ),
 stg_orders AS (
-    SELECT id AS order_id, store_id AS location_id, customer AS customer_id,
-           subtotal AS subtotal_cents, tax_paid AS tax_paid_cents, order_total AS order_total_cents,
-           CAST(CAST(subtotal AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS subtotal,
-           CAST(CAST(tax_paid AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS tax_paid,
-           CAST(CAST(order_total AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS order_total,
-           CAST(ordered_at AS DATE) AS order_date
-    FROM raw_orders
+    {STAGED_ORDERS_SELECT_SQL} FROM raw_orders
 ),
 stg_products AS (
     SELECT sku AS product_id, name AS product_name, type AS product_type,

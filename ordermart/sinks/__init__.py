@@ -1,5 +1,5 @@
 """Publishing: named views that store no rows, and atomically replaced tables."""
 
-from ordermart.sinks.publish import ensure_database, publish_table, publish_view
+from ordermart.sinks.publish import ensure_database, publish_file_view, publish_table, publish_view
 
-__all__ = ["publish_view", "publish_table", "ensure_database"]
+__all__ = ["publish_view", "publish_file_view", "publish_table", "ensure_database"]

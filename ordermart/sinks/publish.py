@@ -30,6 +30,17 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_file_view(spark: SparkSession, select: str, path: str, name: str) -> DataFrame:
+    """Register ``select`` over the Parquet files of ``path`` as a session view, and return the view.
+
+    The view keeps the text of the query, so every use by name lists the files
+    again: files added or replaced later show through without publishing again.
+    """
+    files = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {select} FROM parquet.`{files}`")
+    return spark.table(name)
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     """Create a catalog schema whose folder lies under the shared root."""
     if not spark.catalog.databaseExists(database):

@@ -33,6 +33,11 @@ def sf_small():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf_mid():
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def sf_odd():
     path = os.path.join(data_root(), "odd")

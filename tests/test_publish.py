@@ -3,18 +3,24 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.sinks import publish_table, publish_view
+from ordermart.sinks import publish_file_view, publish_table, publish_view
 
 
-def test_view_shows_later_changes(spark, tmp_path):
+def test_file_view_shows_later_changes_without_publishing_again(spark, tmp_path):
     path = str(tmp_path / "src")
     spark.range(3).write.parquet(path)
-    publish_view(spark.read.parquet(path), "numbers_view")
+    publish_file_view(spark, "SELECT id + 1 AS n", path, "numbers_view")
     assert spark.table("numbers_view").count() == 3
-    spark.range(5).write.mode("overwrite").parquet(path)
-    spark.catalog.refreshByPath(path)
-    publish_view(spark.read.parquet(path), "numbers_view")
-    assert spark.table("numbers_view").count() == 5
+    spark.range(3, 5).write.mode("append").parquet(path)
+    assert sorted(r.n for r in spark.table("numbers_view").collect()) == [1, 2, 3, 4, 5]
+    spark.range(7, 8).write.mode("overwrite").parquet(path)
+    assert [r.n for r in spark.table("numbers_view").collect()] == [8]
+
+
+def test_view_is_replaced_by_publishing_again(spark):
+    publish_view(spark.range(3), "replaced_view")
+    publish_view(spark.range(5), "replaced_view")
+    assert spark.table("replaced_view").count() == 5
 
 
 def test_table_is_replaced_whole_and_kept_on_failure(spark):

@@ -58,6 +58,7 @@ CASES = [
     (an.customer_cohort_retention, an.COHORT_RETENTION_SQL),
     (an.new_vs_returning_daily, an.NEW_VS_RETURNING_SQL),
     (an.hourly_order_profile, an.HOURLY_PROFILE_SQL),
+    (an.store_weekday_staffing, an.WEEKDAY_STAFFING_SQL),
     (an.store_opening_first_30_days, an.STORE_FIRST_30_DAYS_SQL),
     (an.store_tax_monthly, an.STORE_TAX_MONTHLY_SQL),
     (an.store_repeat_customers, an.STORE_REPEAT_CUSTOMERS_SQL),
@@ -97,6 +98,7 @@ ZONE_SENSITIVE = [
     (an.late_order_monitor, an.LOAD_LATENESS_SQL),
     (ck.source_freshness, ck.SOURCE_FRESHNESS_SQL),
     (an.hourly_order_profile, an.HOURLY_PROFILE_SQL),
+    (an.store_weekday_staffing, an.WEEKDAY_STAFFING_SQL),
 ]
 
 

@@ -1,8 +1,9 @@
-"""Small hand-built cases: the project's unit cases and the easy-to-get-wrong semantics."""
+"""Small hand-built cases for semantics that are easy to get wrong.  All rows are made up for the tests."""
 
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions import cents_to_dollars, surrogate_key
@@ -27,57 +28,63 @@ def staged_orders(spark, data):
     return st.stage_orders(raw)
 
 
-def test_locations_truncate_opening_time(spark):
+def test_opening_time_is_cut_to_its_day(spark):
     raw = spark.createDataFrame(
         [
-            ("1", "Vice City", D("0.2"), dt.datetime(2016, 9, 1)),
-            ("2", "San Andreas", D("0.1"), dt.datetime(2079, 10, 27, 23, 59, 59, 999900)),
+            (7, "Harbour Row", D("0.055"), dt.datetime(2021, 3, 14, 0, 0, 1)),
+            (8, "Mill Lane", None, dt.datetime(2031, 12, 31, 23, 59, 59, 999999)),
+            (9, "Not open yet", D("0"), None),
         ],
-        "id string, name string, tax_rate decimal(6,4), opened_at timestamp_ntz",
+        "id int, name string, tax_rate decimal(6,4), opened_at timestamp_ntz",
     )
-    assert rows(st.stage_locations(raw)) == [
-        ("1", "Vice City", D("0.2000"), dt.date(2016, 9, 1)),
-        ("2", "San Andreas", D("0.1000"), dt.date(2079, 10, 27)),
-    ]
+    assert {r.location_id: r.opened_date for r in st.stage_locations(raw).collect()} == {
+        7: dt.date(2021, 3, 14),
+        8: dt.date(2031, 12, 31),
+        9: None,
+    }
 
 
-def test_supply_costs_are_summed_and_duplicate_items_survive(spark):
-    supplies = spark.createDataFrame(
-        [("1", D("4.50")), ("2", D("3.50")), ("2", D("5.00"))], "product_id string, supply_cost decimal(16,2)"
-    )
-    products = st.stage_products(
-        spark.createDataFrame([("1",), ("2",)], "sku string").select(
-            "sku", F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("type"),
-            F.lit(None).cast("bigint").alias("price"), F.lit(None).cast("string").alias("description"),
+@pytest.mark.parametrize("key", ["int", "string"])
+def test_item_costs_add_up_supplies_whatever_the_key_type(spark, key):
+    def keyed(data, schema):
+        return spark.createDataFrame(data, schema.replace("key", "int")).select(
+            [F.col(c).cast(key).alias(c) if c.endswith("_id") else F.col(c) for c in [p.split()[0] for p in schema.split(", ")]]
         )
+
+    supplies = keyed([(31, D("0.40")), (31, D("1.15")), (31, D("2.00")), (32, D("0.75"))], "product_id key, supply_cost decimal(16,2)")
+    products = keyed([(31, None), (32, None), (33, None)], "product_id key, product_name string").withColumns(
+        {
+            "product_type": F.lit("merch"),
+            "product_price": F.lit(None).cast("decimal(16,2)"),
+            "is_food_item": F.lit(False),
+            "is_drink_item": F.lit(False),
+        }
     )
-    items = spark.createDataFrame(
-        [("a", "1", "1"), ("b", "2", "2"), ("c", "2", "2")], "order_item_id string, order_id string, product_id string"
+    items = keyed(
+        [(501, 90, 31), (502, 90, 31), (503, 91, 32), (504, None, 33), (505, 92, None)], "order_item_id key, order_id key, product_id key"
     )
-    orders = spark.createDataFrame([("1", None), ("2", None)], "order_id string, order_date date")
+    orders = keyed([(90, None), (91, None)], "order_id key, order_date date")
     out = mt.order_items(items, orders, products, supplies)
-    assert rows(out, "order_id", "product_id", "supply_cost") == [
-        ("1", "1", D("4.50")),
-        ("2", "2", D("8.50")),
-        ("2", "2", D("8.50")),
-    ]
+    assert {int(r.order_item_id): r.supply_cost for r in out.collect()} == {
+        501: D("3.55"), 502: D("3.55"), 503: D("0.75"), 504: None, 505: None,
+    }
 
 
-def test_food_and_drink_counts_and_flags(spark):
+@pytest.mark.parametrize("key", ["int", "string"])
+def test_orders_count_food_and_drink_whatever_the_key_type(spark, key):
     items = spark.createDataFrame(
-        [("1", "1", False, True), ("1", "2", True, False), ("2", "3", False, True)],
-        "order_id string, order_item_id string, is_drink_item boolean, is_food_item boolean",
+        [(70, 1, True, False), (70, 2, True, False), (70, 3, False, False), (71, 4, False, True), (None, 5, True, False)],
+        "order_id int, order_item_id int, is_food_item boolean, is_drink_item boolean",
     ).select(
-        "order_item_id", "order_id", "is_food_item", "is_drink_item",
+        F.col("order_item_id").cast(key), F.col("order_id").cast(key), "is_food_item", "is_drink_item",
         F.lit(None).cast("decimal(26,2)").alias("supply_cost"),
         F.lit(None).cast("decimal(16,2)").alias("product_price"),
     )
-    orders = staged_orders(spark, [("1", "c", None, None, None, None, None), ("2", "c", None, None, None, None, None)])
-    out = mt.orders(orders, items)
-    assert rows(out, "order_id", "count_food_items", "count_drink_items", "is_drink_order", "is_food_order") == [
-        ("1", 1, 1, True, True),
-        ("2", 1, 0, False, True),
-    ]
+    staged = staged_orders(spark, [(i, "c", None, None, None, None, None) for i in ("70", "71", None)])
+    out = mt.orders(staged.withColumn("order_id", F.col("order_id").cast(key)), items)
+    found = {r.order_id and int(r.order_id): tuple(r)[1:] for r in out.select(
+        "order_id", "count_food_items", "count_drink_items", "is_food_order", "is_drink_order").collect()}
+    assert found == {70: (2, 0, True, False), 71: (0, 1, False, True), None: (None,) * 4}
 
 
 def test_newest_order_is_number_one_and_ties_break_by_id(spark):
