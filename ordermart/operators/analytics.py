@@ -383,7 +383,7 @@ def late_order_monitor(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.groupBy(to_day("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("rows_loaded"),
         F.count_if(lag_us > 86_400_000_000).alias("late_rows"),
-        F.max(F.floor(lag_us / F.lit(1_000_000))).cast("long").alias("max_lag_seconds"),
+        F.max(F.timestamp_diff("SECOND", F.col("ordered_at"), F.col("loaded_at"))).alias("max_lag_seconds"),
     )
 
 

@@ -330,7 +330,7 @@ FROM per
 LOAD_LATENESS_SQL = """
 SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS rows_loaded,
        count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(ordered_at) > 86400000000) AS late_rows,
-       CAST(max(floor((epoch_us(loaded_at) - epoch_us(ordered_at)) / 1000000)) AS BIGINT) AS max_lag_seconds
+       CAST(max(trunc((epoch_us(loaded_at) - epoch_us(ordered_at)) / 1000000)) AS BIGINT) AS max_lag_seconds
 FROM raw_orders GROUP BY ALL
 """
 

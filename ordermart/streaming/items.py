@@ -3,27 +3,23 @@
 Items and orders arrive as two file streams, read as one tagged stream so a
 single micro-batch sees both.  Per micro-batch:
 
-* orders update the current version of each order (latest ``loaded_at``),
-  kept bucketed by order id so only the buckets of new orders are rewritten
-  and only the buckets of waiting items' orders are read;
+* every version of an order is kept, bucketed by order id, so only the buckets
+  of new orders are rewritten and only those of open items are read;
 * new items are de-duplicated by id against every id seen before.  Copies of an
   item share their ``loaded_at``, so ids are kept by load day and only the
   days of the new items are read, however late a copy is delivered;
-* an item whose order's current version was loaded within 40 days of it is
-  enriched with the order date and appended to the output;
-* an item still without an order waits in the pending state, bucketed by
-  order id.  Only the buckets of new orders and of newly waiting items are
-  re-examined.  An item whose load is more than 40 days behind the
-  watermark (the newest load of the slower of the two feeds) is appended
-  with a NULL order date the next time its bucket is examined; a later
-  examination cannot change its outcome, as a match needs the two loads
-  within 40 days.  The final result lists the items still waiting with a
-  NULL order date.
-
-State for unmatched items is therefore kept to 40 days of loads wherever
-orders keep arriving.  Outputs are written per batch id and the state
-through the commit log, so a replayed micro-batch changes nothing (its output lands in a fresh folder that no
-commit record names).
+* an item takes the order date of the latest version loaded at most 40 days
+  before or after it.  It stays open, with the date known so far, until its
+  load is more than 40 days behind the watermark (the newest load of the slower
+  of the two feeds): no version that counts can then be missing, and it is
+  appended to the output for good.  Corrections therefore reach every open item;
+* open items are bucketed by order id, and only the buckets of new orders and
+  of new items are examined.  Items without an order id are appended at once.
+
+The result is the output and the open items.  The state for items is kept to
+40 days of loads wherever orders keep arriving.  Outputs are written per
+batch id and the state through the commit log, so a replayed micro-batch changes
+nothing (its output lands in a fresh folder that no commit record names).
 """
 
 from __future__ import annotations
@@ -35,7 +31,6 @@ from ordermart.functions import to_day
 from ordermart.operators import marts as mt
 from ordermart.operators import staging as st
 from ordermart.operators.joins import left_join
-from ordermart.operators.versions import latest_by_key
 from ordermart.sources import read_raw
 from ordermart.streaming.common import StreamStore, raw_stream, run_available
 from ordermart.streaming.state import BucketedTable
@@ -50,6 +45,7 @@ ENRICHED_SCHEMA = (
 
 _ORDERS = "id string, ordered_at timestamp_ntz, loaded_at timestamp_ntz"
 _ITEMS = "id string, order_id string, sku string, loaded_at timestamp_ntz"
+_OPEN = f"{_ITEMS}, order_date date"
 _CLOCK = "kind string, max_loaded_at timestamp_ntz"
 
 
@@ -76,7 +72,7 @@ def _enrich(items: DataFrame, products: DataFrame, costs: DataFrame) -> DataFram
 
 
 def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Enrich streamed items with order date and catalogue, waiting up to 40 days for late orders."""
+    """Enrich streamed items with order date and catalogue, taking late orders and corrections for 40 days."""
     store = StreamStore(spark, raw_dir, "items_enrich")
     s_products = st.stage_products(read_raw(spark, raw_dir, "raw_products"))
     products = s_products.select(
@@ -86,20 +82,18 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
     window = F.expr(f"INTERVAL {WAIT_DAYS} DAYS")
     orders_t = BucketedTable(store, "orders", _ORDERS, "id")
     seen_t = BucketedTable(store, "seen", "id string, loaded_day date", "loaded_day")
-    pending_t = BucketedTable(store, "pending", _ITEMS, "order_id")
+    open_t = BucketedTable(store, "open", _OPEN, "order_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done, versions = store.last()
         if batch_id <= done:
             return
         batch = batch.persist()
-        new_orders = latest_by_key(
-            batch.where(F.col("kind") == "order").select("id", "ordered_at", "loaded_at"), "id", "loaded_at"
-        )
+        new_orders = batch.where(F.col("kind") == "order").select("id", "ordered_at", "loaded_at").distinct()
         changed = orders_t.touched(new_orders, "id")
         updates = {}
         if changed:
-            merged = latest_by_key(orders_t.read(versions, changed).unionByName(new_orders), "id", "loaded_at")
+            merged = orders_t.read(versions, changed).unionByName(new_orders).distinct()
             updates = orders_t.write(merged, changed)
         owners = {**versions, **updates}
         clock = (
@@ -122,55 +116,57 @@ def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
         updates.update(seen_t.write(seen.unionByName(arrived_new.select("id", "loaded_day")), seen_buckets))
         arrived_new = arrived_new.drop("loaded_day")
 
-        # Waiting items that a new order could match, or that new items join.
-        pend_buckets = sorted(
-            set(pending_t.touched(new_orders, "id")) | set(pending_t.touched(arrived_new, "order_id"))
-        )
-        candidates = pending_t.read(versions, pend_buckets).unionByName(arrived_new).persist()
-        lookup = orders_t.read(owners, orders_t.touched(candidates.where(F.col("order_id").isNotNull()), "order_id"))
+        # Open items that a new order could change, or that new items join.
+        ordered = arrived_new.where(F.col("order_id").isNotNull())
+        open_buckets = sorted(set(open_t.touched(new_orders, "id")) | set(open_t.touched(ordered, "order_id")))
+        candidates = open_t.read(versions, open_buckets).drop("order_date").unionByName(ordered).persist()
+        lookup = orders_t.read(owners, orders_t.touched(candidates, "order_id"))
         o = lookup.select(F.col("id").alias("__oid"), "ordered_at", F.col("loaded_at").alias("__oloaded"))
-        joined = candidates.join(
-            o,
-            (candidates["order_id"] == o["__oid"])
-            & (o["__oloaded"] >= candidates["loaded_at"] - window)
-            & (o["__oloaded"] <= candidates["loaded_at"] + window),
-            "left",
-        )
-        matched = F.col("__oid").isNotNull()
-        expired = F.coalesce(F.col("loaded_at") < cutoff, F.lit(False))
-        ready = joined.where(matched | expired).select(
-            "id", "order_id", "sku", "loaded_at", F.when(matched, to_day("ordered_at")).alias("order_date")
+        latest = F.max(F.struct("__oloaded", "ordered_at"))["ordered_at"]
+        dated = (
+            candidates.join(
+                o,
+                (candidates["order_id"] == o["__oid"])
+                & (o["__oloaded"] >= candidates["loaded_at"] - window)
+                & (o["__oloaded"] <= candidates["loaded_at"] + window),
+                "left",
+            )
+            .groupBy("id", "order_id", "sku", "loaded_at")
+            .agg(to_day(latest).alias("order_date"))
+            .persist()
         )
-        waiting = joined.where(~matched & ~expired).select("id", "order_id", "sku", "loaded_at")
-        updates.update(pending_t.write(waiting, pend_buckets))
+        final = F.coalesce(F.col("loaded_at") < cutoff, F.lit(False))
+        updates.update(open_t.write(dated.where(~final), open_buckets))
+        without_order = arrived_new.where(F.col("order_id").isNull()).withColumn("order_date", F.lit(None).cast("date"))
+        ready = dated.where(final).unionByName(without_order)
         attempt = store.write_output(_enrich(ready, products, costs), "enriched", batch_id)
         store.commit(batch_id, {**versions, **updates, "clock": store.write(clock, "clock")}, {"enriched": attempt})
         arrived.unpersist()
         clock.unpersist()
         candidates.unpersist()
+        dated.unpersist()
         batch.unpersist()
 
     run_available(_tagged(spark, raw_dir), store, handle, store.job)
     _, versions = store.last()
     emitted = store.read_output("enriched", ENRICHED_SCHEMA)
-    waiting = _enrich(
-        pending_t.read(versions).withColumn("order_date", F.lit(None).cast("date")), products, costs
-    )
-    return emitted.unionByName(waiting)
+    return emitted.unionByName(_enrich(open_t.read(versions), products, costs))
 
 
 # ---------------------------------------------------------------------------
 # The end state of the stream in plain SQL over the raw tables.
 
 STREAMED_ITEMS_SQL = """
-WITH current_orders AS (
-    SELECT id, ordered_at, loaded_at FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn FROM raw_orders) WHERE rn = 1
-),
-items AS (
+WITH items AS (
     SELECT id, order_id, sku, loaded_at FROM (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn FROM raw_items) WHERE rn = 1
 ),
+dates AS (
+    SELECT i.id, arg_max_null(CAST(o.ordered_at AS DATE), o.loaded_at) AS order_date
+    FROM items i JOIN raw_orders o ON i.order_id = o.id
+        AND abs(epoch_us(o.loaded_at) - epoch_us(i.loaded_at)) <= 40 * 86400000000
+    GROUP BY i.id
+),
 products AS (
     SELECT sku AS product_id, name AS product_name,
            CAST(CAST(price AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS product_price,
@@ -184,11 +180,10 @@ costs AS (
     FROM raw_supplies GROUP BY sku
 )
 SELECT i.id AS order_item_id, i.order_id, i.sku AS product_id,
-       CASE WHEN o.id IS NOT NULL AND abs(epoch_us(o.loaded_at) - epoch_us(i.loaded_at)) <= 40 * 86400000000
-            THEN CAST(o.ordered_at AS DATE) END AS order_date,
+       d.order_date,
        p.product_name, p.product_price, p.is_food_item, p.is_drink_item, p.product_type, c.supply_cost
 FROM items i
-LEFT JOIN current_orders o ON i.order_id = o.id
+LEFT JOIN dates d ON i.id = d.id
 LEFT JOIN products p ON i.sku = p.product_id
 LEFT JOIN costs c ON i.sku = c.product_id
 """
