@@ -246,17 +246,19 @@ def document_near_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, raw_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
+    """One document of each near-duplicate group: the one with the smallest id; a NULL id comes last."""
     columns = [F.col(name).alias(f"c{i}") for i, name in enumerate(docs.columns)]
-    key, text = (f"c{docs.columns.index(name)}" for name in ("doc_id", "text"))
-    renamed = docs.select(*columns)
-    # Rows that repeat an id are told apart by a number given once, in the stored table.
-    coded = renamed.select(key, fingerprints(F.col(text)).alias("code"), F.xxhash64(text).alias("text_hash"))
-    coded = materialize(coded, "simhash")
-    grouped = group_near_duplicates(coded, key, "code", "component")
-    kept = grouped.where(F.col(key).eqNullSafe(F.col("component"))).groupBy("component").agg(F.min("text_hash").alias("h"))
-    kept = materialize(kept, "representatives")
-    chosen = renamed.join(
-        kept, renamed[key].eqNullSafe(kept["component"]) & (F.xxhash64(text) == kept["h"]), "left_semi"
+    key, text = (F.col(f"c{docs.columns.index(name)}") for name in ("doc_id", "text"))
+    # Ids can be missing or repeated, so rows go by a number that is given once, in the stored table.
+    rows = docs.select(*columns).withColumns({"code": fingerprints(text), "row": F.monotonically_increasing_id()})
+    rows = materialize(rows, "simhash")
+    first = F.min(F.struct(key.isNull(), key, F.xxhash64(text), "row"))
+    merged = materialize(rows.groupBy("code").agg(first.alias("first")), "fingerprints")
+    classes = near_duplicate_classes(merged.select("code"))
+    members = merged.join(classes, merged["code"] == classes["node"], "left")
+    kept = members.groupBy(F.coalesce("component", "code")).agg(F.min("first")["row"].alias("row"))
+    # The rows to drop are the fewer, often few enough to be sent to every task.
+    dropped = materialize(rows.select("row").join(kept, "row", "left_anti"), "near_duplicates")
+    return rows.join(dropped, "row", "left_anti").select(
+        *[F.col(f"c{i}").alias(name) for i, name in enumerate(docs.columns)]
     )
-    return chosen.dropDuplicates([key]).select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(docs.columns)])

@@ -120,6 +120,14 @@ def test_linked_fingerprints_match_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in simhash.near_duplicate_classes(frame).collect()} == expected
 
 
+def test_unrelated_documents_without_an_id_or_with_one_id_all_stay(spark):
+    # Made-up texts: four unrelated ones, and copies of two of them.
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    docs = spark.createDataFrame([(None, a), (None, b), (7, c), (7, d), (8, c), (None, d), (None, b), (7, c)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(a, None), (b, None), (c, 7), (d, 7)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select("id", (F.col("id") + 1).alias("next"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 61)}
