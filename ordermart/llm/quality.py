@@ -14,6 +14,10 @@ that changes language halfway is not taken for noise:
    plus a multiple of their spread, wider for short texts.  Text above the band does not read like the
    language; text below it repeats itself or is set in one pattern.
 
+A text is scored as if the models had not read it: n-grams that no other text has
+count as unseen.  The band of a language with few documents leans towards that of
+all documents, the more the fewer it has.
+
 When the models of all languages together pass ``MODEL_ENTRIES``, languages are
 scored in groups whose models stay below it, one group after another.
 """
@@ -41,8 +45,8 @@ PASSAGE = 64
 #: A text's log perplexity moves towards its language's median as if it had this many more
 #: characters of median text, so a short text is not rejected for a few odd words.
 PRIOR_CHARACTERS = 300
-#: Languages with fewer documents have no band; perplexity rejects none of their documents.
-MIN_DOCUMENTS = 30
+#: A language's own band counts as much as that of all documents when it has this many.
+PRIOR_DOCUMENTS = 30
 
 _BITS = 6
 _STEP = 1 << 20
@@ -130,6 +134,8 @@ class KneserNey:
     def __init__(self, codes: np.ndarray, counts: np.ndarray):
         order = np.argsort(codes)
         grams, counts = codes[order].astype(np.uint32), counts[order].astype(np.float64)
+        #: How often each n-gram, and each context, occurs in all texts.
+        self.seen = [found[1::2] for found in occurrences(grams, counts)]
         tables = {ORDER: (grams, counts)}
         for n in range(ORDER - 1, 0, -1):
             # Lower orders count the distinct characters that stand before the n-gram.
@@ -170,15 +176,54 @@ class KneserNey:
             out[missing] = weight + self.log_probability(rest & np.uint32((1 << _BITS * (n - 1)) - 1), n - 1)
         return out
 
+    def log_probability_without(self, grams: np.ndarray, own: list[tuple[np.ndarray, ...]], n: int = ORDER) -> np.ndarray:
+        """Log probabilities of a text's n-grams, where those that no other text has count as unseen.
+
+        ``own`` has what ``occurrences`` finds in the text, for every order.
+        """
+        if n == 0:
+            return np.full(len(grams), -_BITS * np.log(2))
+        known, logs, contexts, backoff = self.levels[n - 1]
+        seen, context_seen = self.seen[n - 1]
+        codes, counts, own_contexts, context_counts = own[n - 1]
+        at = np.searchsorted(known, grams)
+        out = logs[at].astype(np.float64)
+        missing = np.flatnonzero(seen[at] <= (counts if grams is codes else counts[np.searchsorted(codes, grams)]))
+        if len(missing):
+            rest = grams[missing]
+            context = rest >> np.uint32(_BITS)
+            at = np.searchsorted(contexts, context)
+            others = context_seen[at] > context_counts[np.searchsorted(own_contexts, context)]
+            rest = rest & np.uint32((1 << _BITS * (n - 1)) - 1)
+            out[missing] = np.where(others, backoff[at], 0.0) + self.log_probability_without(rest, own, n - 1)
+        return out
+
+
+def occurrences(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For every order from 1: the sorted n-grams, their counts, their contexts and the counts of those."""
+    found = []
+    for n in range(ORDER, 0, -1):
+        if n < ORDER:
+            grams, counts = _merge([(grams & np.uint32((1 << _BITS * n) - 1), counts)])
+        contexts = grams >> np.uint32(_BITS)
+        starts = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
+        found.append((grams, counts, contexts[starts], np.add.reduceat(counts, starts)))
+    return found[::-1]
+
 
 def log_perplexity(text: bytes, models: list[KneserNey]) -> float:
-    """Mean negative log probability of a character; each passage counts under the model that suits it best."""
+    """Mean negative log probability of a character; each passage counts under the model that suits it best.
+
+    The models must have been made from texts that include this one.
+    """
+    own = occurrences(*_merge([np.unique(codes, return_counts=True) for codes in _ngrams(text)]))
+    grams = own[-1][0]
+    known = [model.log_probability_without(grams, own) for model in models]
     total = 0.0
     for codes in _ngrams(text):
-        grams, at = np.unique(codes, return_inverse=True)
+        at = np.searchsorted(grams, codes)
         passages = np.arange(0, len(codes), PASSAGE)
-        logs = [np.add.reduceat(model.log_probability(grams)[at], passages) for model in models]
-        total -= np.maximum.reduce(logs).sum()
+        total -= np.maximum.reduce([np.add.reduceat(logs[at], passages) for logs in known]).sum()
     return float(total) / max(len(text), 1)
 
 
@@ -270,20 +315,22 @@ def score_documents(docs: DataFrame, text: str = "text", lang: str = "lang", out
 
 
 def perplexity_bands(scored: DataFrame, lang: str = "lang", measures: str = "measures") -> dict[str, tuple[float, float]]:
-    """Median log perplexity and half the band's width for each language with at least ``MIN_DOCUMENTS`` documents."""
+    """Median log perplexity and half the band's width for each language."""
     value = F.col(measures)["log_ppl"]
     quartiles = (
         scored.where(value.isNotNull())
-        .groupBy(_label(F.col(lang)).alias("label"))
+        .rollup(_label(F.col(lang)).alias("label"))
         .agg(F.percentile_approx(value, [0.25, 0.5, 0.75], 10_000).alias("q"), F.count("*").alias("n"))
-        .where(F.col("n") >= MIN_DOCUMENTS)
         .collect()
     )
+    found = {row["label"]: (row["q"][1], row["q"][2] - row["q"][0], row["n"]) for row in quartiles if row["n"]}
+    all_middle, all_spread, _ = found.pop(None, (0.0, 0.0, 0))
     bands = {}
-    for row in quartiles:
-        low, middle, high = row["q"]
+    for label, (middle, spread, n) in found.items():
+        share = n / (n + PRIOR_DOCUMENTS)
+        middle, spread = share * middle + (1 - share) * all_middle, share * spread + (1 - share) * all_spread
         # Quartiles lie 1.349 standard deviations apart in a normal distribution.
-        bands[row["label"]] = (middle, BAND_WIDTH * max(high - low, 0.01) / 1.349)
+        bands[label] = (middle, BAND_WIDTH * max(spread, 0.01) / 1.349)
     return bands
 
 
@@ -295,11 +342,13 @@ def with_verdict(scored: DataFrame, lang: str = "lang", measures: str = "measure
     them and its perplexity is inside its language's band.
     """
     m = F.col(measures)
-    inside = F.lit(True)
-    for label, (middle, reach) in sorted(perplexity_bands(scored, lang, measures).items()):
-        reach = reach * (1 + PRIOR_CHARACTERS / m["word_chars"])
-        within = m["log_ppl"].between(middle - reach, middle + reach)
-        inside = F.when(_label(F.col(lang)) == label, within).otherwise(inside)
+    inside = F.lit(False)
+    if bands := perplexity_bands(scored, lang, measures):
+        middle, reach = (
+            F.map_from_arrays(F.lit(list(bands)), F.lit([band[i] for band in bands.values()]))[_label(F.col(lang))] for i in (0, 1)
+        )
+        reach = reach * (1 + PRIOR_CHARACTERS / F.greatest(m["word_chars"], F.lit(1)))
+        inside = m["log_ppl"].between(middle - reach, middle + reach)
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(inside, F.lit(False)))
 
