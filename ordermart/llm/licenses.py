@@ -1,14 +1,14 @@
-"""License scan: every text block that holds a license notice, by an exact set-similarity join.
+"""License scan: every passage that holds a license notice, by an exact set-similarity join.
 
-A block (a line) matches a notice when it has at least ``THRESHOLD`` of the
-notice's distinct words.  Comparing every line with every notice is avoided:
+A passage matches a notice when it has at least ``THRESHOLD`` of the notice's
+distinct words within a window little longer than the notice.  Line breaks do not
+matter.  Comparing every window with every notice is avoided:
 
 * words are ordered by how many documents have them, rarest first;
 * of a notice with ``n`` words of which ``k`` must be present, any match has one
-  of the ``n - k + 1`` rarest; only those prefixes are joined with the lines;
-* pairs drop out when too few words are left from the shared one on, in the
-  notice or in the line (which also bounds the line's length);
-* the words of what remains are counted exactly.
+  of the ``n - k + 1`` rarest; only the surroundings of those are joined with the notices;
+* pairs drop out when the surroundings have too few of the notice's words;
+* the words of every window around what remains are counted exactly.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from ordermart.workspace import materialize
 
 THRESHOLD = 0.8
+#: Words of a text that are searched together.
+BLOCK = 1024
 
 #: Words that name a license wherever they stand one after another.
 PHRASES = {
@@ -67,32 +69,71 @@ def words_by_rarity(texts: DataFrame, vocabulary: set[str]) -> list[str]:
 def find_notices(
     docs: DataFrame, keys: list[str], text: str = "text", notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Every line that holds a notice: ``keys``, ``line`` (from 0), ``label``, ``containment``."""
+    """Every passage that holds a notice: ``keys``, ``block``, ``label``, ``first`` and ``last`` word, ``containment``, ``closeness``.
+
+    ``closeness`` is the share of common words among those of the notice and the
+    passage together.  Blocks overlap, so that each has all passages which touch
+    one that begins in it; a passage near an edge is found in both blocks.
+    """
     vocabulary = {word for _, notice in notices for word in notice.split()}
     order = words_by_rarity(docs.select(words(F.col(text)).alias("words")), vocabulary)
     prefixes = []
     for label, notice in notices:
         own = sorted(set(notice.split()), key=order.index)
-        needed = ceil(threshold * len(own))
-        prefixes += [(word, place, label, own, needed) for place, word in enumerate(own[: len(own) - needed + 1])]
-    names = ("prefix", "place", "label", "notice", "needed")
+        needed, width = ceil(threshold * len(own)), ceil(len(notice.split()) / threshold)
+        prefixes += [(word, label, own, needed, width) for word in own[: len(own) - needed + 1]]
+    names = ("prefix", "label", "notice", "needed", "width")
     entries = [F.struct(*[F.lit(value).alias(name) for name, value in zip(names, entry)]) for entry in prefixes]
     # A few dozen rows that depend on the notices alone.
     index = docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
-    rarest = F.lit(sorted({prefix[0] for prefix in prefixes}))
-    lines = docs.where(F.arrays_overlap(words(F.col(text)), rarest)).select(
-        *keys, F.posexplode(F.split(text, "\n")).alias("line", "block")
+    rarest = sorted({prefix[0] for prefix in prefixes})
+    reach = max(prefix[-1] for prefix in prefixes)
+    held = docs.select(*keys, words(F.col(text)).alias("words")).where(F.arrays_overlap("words", F.lit(rarest)))
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(BLOCK))
+    blocks = F.transform(
+        starts,
+        lambda start: F.struct(
+            F.greatest(start - 3 * reach, F.lit(0)).alias("from"),
+            F.slice("words", F.greatest(start - 3 * reach, F.lit(0)) + 1, BLOCK + 6 * reach).alias("words"),
+        ),
+    )
+    held = held.select(*keys, F.posexplode(blocks).alias("block", "part")).where(F.arrays_overlap("part.words", F.lit(rarest)))
+
+    def surroundings(word: Column, at: Column) -> Column:
+        begin = F.greatest(at - reach, F.lit(0))
+        near = F.slice("part.words", begin + 1, 2 * reach + 1)
+        return F.when(word.isin(rarest), F.struct(word.alias("word"), (at - begin).alias("at"), begin.alias("begin"), near.alias("near")))
+
+    found = F.filter(F.transform("part.words", surroundings), lambda hit: hit.isNotNull())
+    found = held.select(*keys, "block", F.col("part.from").alias("from"), F.inline(found))
+    pairs = found.join(F.broadcast(index), F.col("word") == F.col("prefix"))
+    pairs = pairs.where(F.size(F.array_intersect("notice", "near")) >= F.col("needed"))
+
+    def common(start: Column, length: Column) -> Column:
+        return F.size(F.array_intersect("notice", F.slice("near", start + 1, length)))
+
+    windows = F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(0)), F.col("at"))
+    most = F.array_max(F.transform(windows, lambda start: common(start, F.col("width"))))
+    pairs = pairs.withColumn("most", most).where(F.col("most") >= F.col("needed"))
+    # The passage is the shortest stretch with as many of the notice's words as any window has.
+    full = F.filter(windows, lambda start: common(start, F.col("width")) == F.col("most"))
+
+    def shortest(start: Column) -> Column:
+        lengths = F.filter(F.sequence(F.lit(1), F.col("width")), lambda length: common(start, length) == F.col("most"))
+        return F.struct(F.array_min(lengths).alias("length"), start.alias("start"))
+
+    pairs = pairs.withColumn("passage", F.array_min(F.transform(full, shortest)))
+    first, length = F.col("from") + F.col("begin") + F.col("passage.start"), F.col("passage.length")
+    return pairs.select(
+        *keys,
+        "block",
+        "label",
+        first.alias("first"),
+        (first + length - 1).alias("last"),
+        (F.col("most") / F.size("notice")).alias("containment"),
+        (F.col("most") / (F.size("notice") + length - F.col("most"))).alias("closeness"),
     )
-    # The words that any notice has, in the common order.
-    held = lines.select(*keys, "line", F.array_intersect(F.lit(order), words(F.col("block"))).alias("held"))
-    shared = held.select(*keys, "line", "held", F.posexplode("held").alias("at", "word"))
-    pairs = shared.join(F.broadcast(index), F.col("word") == F.col("prefix"))
-    # If this is the first shared word, all others stand after it in both orders.
-    left = F.least(F.size("notice") - F.col("place"), F.size("held") - F.col("at"))
-    overlap = F.size(F.array_intersect("notice", "held"))
-    matched = pairs.where(left >= F.col("needed")).where(overlap >= F.col("needed"))
-    return matched.select(*keys, "line", "label", (overlap / F.size("notice")).alias("containment")).distinct()
 
 
 def _places(text: Column, found: Column, phrase: str) -> Column:
@@ -114,11 +155,9 @@ def document_licenses(spark: SparkSession, raw_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{raw_dir}/documents.parquet").select("doc_id", "text")
     # Rows that repeat an id are told apart by their text.
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
-    notices = find_notices(docs, ["doc_id", "text_hash"])
-    # Notices share words, so a line counts for the one it holds most of.
-    best = F.max(F.struct("containment", "label"))["label"]
-    lines = notices.groupBy("doc_id", "text_hash", "line").agg(best.alias("label"), F.max("containment").alias("containment"))
-    notices = lines.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).agg(
+    keys = ["doc_id", "text_hash"]
+    notices = find_notices(docs, keys)
+    notices = notices.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).agg(
         F.collect_set("label").alias("noticed"), F.max("containment").alias("containment")
     )
     notices = materialize(notices, "notices")

@@ -78,6 +78,17 @@ def test_kneser_ney_probabilities_sum_to_one():
     assert np.exp(model.log_probability(context + np.arange(64, dtype=np.uint32))).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_languages_have_a_band_too(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text", "lang")
+    clean = docs.where("lang = 'en' and length(text) > 600").orderBy("doc_id").limit(3).withColumn("lang", F.lit("rare"))
+    # Made-up noise: random letters, in words of seven.
+    letters = np.random.default_rng(5).integers(97, 123, (200, 7), np.uint8)
+    noise = spark.createDataFrame([(-1, " ".join(bytes(word).decode() for word in letters), "rarer")], docs.schema)
+    scored = quality.materialize(quality.score_documents(docs.unionByName(clean).unionByName(noise)), "scored")
+    rare = quality.with_verdict(scored).where("lang like 'rare%'").collect()
+    assert sorted((r.lang, r.base_failed, r.kept) for r in rare) == [("rare", False, True)] * 3 + [("rarer", False, False)]
+
+
 def test_repeated_windows_are_counted_with_their_first_copy():
     assert quality.surface_measures(b"a b c d e x a b c d e")[4] == 10
     assert quality.surface_measures("é# b\n\nx\nx".encode()) == (4, 5, 1, 1, 0)
@@ -169,18 +180,33 @@ def test_chat_marks_in_texts_survive_a_round_trip(spark):
     assert back.said == "<|next|>\\" and back.formatted.count(chat.ROLE) == 4
 
 
-def test_notices_match_brute_force(spark):
+def test_notices_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "BLOCK", 16)
     lines = ["Licensed under CC BY-NC 4.0.", "licensed under cc by", "This work is licensed under the GNU General Public License, v3", "all rights"]
-    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)] + [(9, "\n".join(lines))], "doc_id long, text string")
+    texts = [*lines, "\n".join(lines), " filler".join(lines * 3), "x " * 45 + lines[2]]
     expected = set()
-    for key, text in [*enumerate(lines), (9, "\n".join(lines))]:
-        for number, line in enumerate(text.split("\n")):
-            held = set("".join(c if c.isalnum() else " " for c in line.lower()).split())
-            for label, notice in licenses.NOTICES:
-                own = set(notice.split())
-                if len(own & held) >= 0.8 * len(own):
-                    expected.add((key, number, label, len(own & held) / len(own)))
-    assert {tuple(r) for r in licenses.find_notices(rows, ["doc_id"]).collect()} == expected and expected
+    for key, text in enumerate(texts):
+        held = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        for label, notice in licenses.NOTICES:
+            own, width = set(notice.split()), -(-len(notice.split()) * 5 // 4)
+            most = max(len(own & set(held[i : i + width])) for i in range(len(held)))
+            if most >= 0.8 * len(own):
+                expected.add((key, label, most / len(own)))
+    found = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"])
+    best = found.groupBy("doc_id", "label").agg(F.max("containment"))
+    assert {tuple(r) for r in best.collect()} == expected and expected
+
+
+def labels_of(spark, folder, texts):
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    return [r.labels for r in licenses.document_licenses(spark, str(folder)).orderBy("doc_id").collect()]
+
+
+def test_wrapped_notices_are_found_and_scattered_words_are_not(spark, tmp_path):
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+    scattered = "all " + "other words " * 700 + "rights " + "and more " * 700 + "reserved"
+    assert labels_of(spark, tmp_path, [bsd, isc, scattered, "word " * 1022 + bsd]) == ["bsd", "isc", "", "bsd"]
 
 
 def test_flow_moves_shared_documents_to_the_source_that_lacks_them():
