@@ -9,6 +9,8 @@ matter.  Comparing every window with every notice is avoided:
   of the ``n - k + 1`` rarest; only the surroundings of those are joined with the notices;
 * pairs drop out when the surroundings have too few of the notice's words;
 * the words of every window around what remains are counted exactly.
+
+Notices share words, so one passage can match several; it counts for the closest.
 """
 
 from __future__ import annotations
@@ -136,6 +138,21 @@ def find_notices(
     )
 
 
+def closest_notices(notices: DataFrame, keys: list[str]) -> DataFrame:
+    """What ``find_notices`` found, once each, without passages that lie mostly in one with a closer notice."""
+
+    def closer(own: Column, other: Column) -> Column:
+        both = F.least(own["last"], other["last"]) - F.greatest(own["first"], other["first"]) + 1
+        return (other["closeness"] > own["closeness"]) & (2 * both > own["last"] - own["first"] + 1)
+
+    found = notices.groupBy(*keys, "block").agg(
+        F.collect_set(F.struct("label", "first", "last", "containment", "closeness")).alias("found")
+    )
+    kept = F.filter("found", lambda own: ~F.exists("found", lambda other: closer(own, other)))
+    kept = found.select(*keys, "block", F.inline(kept))
+    return kept.where(F.floor(F.col("first") / BLOCK) == F.col("block")).drop("block")
+
+
 def _places(text: Column, found: Column, phrase: str) -> Column:
     """Positions in ``found`` (the words of ``text``) where the phrase begins."""
     parts = phrase.split()
@@ -156,7 +173,7 @@ def document_licenses(spark: SparkSession, raw_dir: str) -> DataFrame:
     # Rows that repeat an id are told apart by their text.
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     keys = ["doc_id", "text_hash"]
-    notices = find_notices(docs, keys)
+    notices = closest_notices(find_notices(docs, keys), keys)
     notices = notices.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).agg(
         F.collect_set("label").alias("noticed"), F.max("containment").alias("containment")
     )

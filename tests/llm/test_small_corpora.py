@@ -209,6 +209,15 @@ def test_wrapped_notices_are_found_and_scattered_words_are_not(spark, tmp_path):
     assert labels_of(spark, tmp_path, [bsd, isc, scattered, "word " * 1022 + bsd]) == ["bsd", "isc", "", "bsd"]
 
 
+def test_every_notice_of_a_line_is_kept_but_one_passage_has_one_label(spark, tmp_path):
+    both = "All rights reserved. Licensed under the Apache License, Version 2.0."
+    agpl = "This work is licensed under the GNU Affero General Public License, version 3"
+    texts = [both, agpl, agpl.replace("Affero ", ""), "Licensed under CC BY-SA 4.0", f"{agpl}. {both}"]
+    assert labels_of(spark, tmp_path, texts) == [
+        "all-rights-reserved,apache-2", "agpl-3", "gpl-3", "cc-by-sa", "agpl-3,all-rights-reserved,apache-2"
+    ]
+
+
 def test_flow_moves_shared_documents_to_the_source_that_lacks_them():
     flow = mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 15, "b": 8})
     assert sum(flow[("a",)].values()) + flow[("a", "b")]["a"] == 15 and flow[("a", "b")]["b"] == 8
