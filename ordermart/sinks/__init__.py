@@ -1,5 +1,6 @@
-"""Publishing: named views that store no rows, and atomically replaced tables."""
+"""Publishing: views over plans, atomically replaced tables, and stored tables with versions."""
 
 from ordermart.sinks.publish import ensure_database, publish_file_view, publish_table, publish_view
+from ordermart.sinks.stored import StoredTable
 
-__all__ = ["publish_view", "publish_file_view", "publish_table", "ensure_database"]
+__all__ = ["publish_view", "publish_file_view", "publish_table", "ensure_database", "StoredTable"]

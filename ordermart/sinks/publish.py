@@ -2,9 +2,10 @@
 
 A view is a name for a plan: it stores no rows, and later changes of its
 input show through.  A table is stored: the new contents are written
-completely into a fresh folder first, and only then is the catalog name
-pointed at that folder.  Readers see the old complete table or the new
-complete table; a failure during the write leaves the old table untouched.
+completely into a fresh folder first, and only then does the name lead to
+that folder.  Readers see the old complete table or the new complete table,
+even if the columns change; a failure during the write leaves the old table
+untouched.
 """
 
 from __future__ import annotations
@@ -48,39 +49,37 @@ def ensure_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def _table_exists(spark: SparkSession, qualified: str) -> bool:
-    try:
-        return spark.catalog.tableExists(qualified)
-    except Exception:
-        return False
-
-
 def publish_table(
     df: DataFrame,
     name: str,
     database: str = MART_SCHEMA,
 ) -> DataFrame:
-    """Store ``df`` as ``database.name``, fully replacing its previous contents.
+    """Store ``df`` as ``database.name``, fully replacing its previous contents and columns.
 
-    Returns the stored table read back by name.  A table keeps its columns: to
-    change them, publish under a new name, as the catalog cannot switch the
-    columns and the contents of a name in one step.
+    Every publication is a stored table of its own in a schema beside the given
+    one; the name is a view of the newest.  Switching the view is one catalogue
+    step, so readers find the old columns with the old rows or the new with the
+    new.  Returns the table read back by name.
     """
     spark = df.sparkSession
+    versions = f"{database}_versions"
     ensure_database(spark, database)
-    qualified = f"`{database}`.`{name}`"
-    version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, versions)
+    version = f"{name}_v{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:8]}"
     location = workspace(spark, "tables", database, name, version)
 
     df.write.mode("errorifexists").format("parquet").save(location)
+    spark.catalog.createTable(f"{versions}.{version}", path=location, source="parquet", schema=df.schema)
 
-    stored = spark.read.parquet(location)
-    if _table_exists(spark, f"{database}.{name}"):
-        current = spark.table(qualified)
-        if current.schema == stored.schema:
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(f"{database}.{name}")
-            return spark.table(qualified)
-        raise ValueError(f"{database}.{name} has other columns; publish the new layout under a new name")
-    spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
+    qualified = f"`{database}`.`{name}`"
+    verb = "CREATE"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        if spark.catalog.getTable(f"{database}.{name}").tableType != "VIEW":
+            raise ValueError(f"{database}.{name} was not published by this library; rename it first")
+        verb = "ALTER"
+    spark.sql(f"{verb} VIEW {qualified} AS SELECT * FROM `{versions}`.`{version}`")
+    # A reader may just have looked up the version before this one, so its name stays until the next publication.
+    earlier = sorted(t.name for t in spark.catalog.listTables(versions, f"{name}_v*") if len(t.name) == len(version))
+    for old in earlier[:-2]:
+        spark.sql(f"DROP TABLE IF EXISTS `{versions}`.`{old}`")
     return spark.table(qualified)

@@ -34,6 +34,25 @@ def test_table_is_replaced_whole_and_kept_on_failure(spark):
     )
     with pytest.raises(Exception):
         publish_table(failing, "replace_probe", "probe_db")
-    with pytest.raises(ValueError, match="other columns"):
-        publish_table(spark.range(2).select(F.lit("x").alias("other")), "replace_probe", "probe_db")
     assert sorted(r.n for r in spark.table("probe_db.replace_probe").collect()) == [0, 1, 2, 3]
+
+
+def test_table_changes_its_columns_with_its_rows(spark):
+    old = publish_table(spark.range(3).select(F.col("id").alias("n"), F.lit(1).alias("gone")), "columns_probe", "probe_db")
+    broken = spark.range(2).select(F.raise_error(F.lit("broken load")).cast("string").alias("name"))
+    with pytest.raises(Exception):
+        publish_table(broken, "columns_probe", "probe_db")
+    assert spark.table("probe_db.columns_probe").columns == ["n", "gone"]
+    for i in range(3):
+        new = publish_table(spark.range(2).select(F.lit(f"x{i}").alias("name"), F.col("id").alias("n")), "columns_probe", "probe_db")
+        assert new.columns == ["name", "n"] and {tuple(r) for r in new.collect()} == {(f"x{i}", 0), (f"x{i}", 1)}
+    # Who began to read the old table goes on reading it whole.
+    assert old.count() == 3
+    assert len(spark.catalog.listTables("probe_db_versions", "columns_probe_v*")) == 2
+
+
+def test_tables_of_others_are_not_replaced(spark):
+    publish_table(spark.range(1), "mine", "probe_db")
+    spark.sql("CREATE TABLE probe_db.theirs USING parquet AS SELECT 1 AS n")
+    with pytest.raises(ValueError, match="rename it"):
+        publish_table(spark.range(1), "theirs", "probe_db")
