@@ -39,8 +39,8 @@ def unseen_loads(raw: DataFrame, seen: dict[str, int]) -> tuple[DataFrame | None
     return rows, counts
 
 
-def merge_orders(table: StoredTable, load: DataFrame, label: str = "", progress: dict | None = None) -> None:
-    """Merge raw order rows into a stored table of current orders; the newest load of an order wins."""
+def merge_latest(table: StoredTable, load: DataFrame, label: str = "", progress: dict | None = None) -> None:
+    """Merge raw rows into a stored table with one row for each id; the newest load of an id wins."""
     newest = latest_by_key(load, "id", "loaded_at")
     if table.versions:
         known = table.read().join(newest.select(F.col("id").alias("__id")), F.col("id").eqNullSafe(F.col("__id")), "left_semi")
@@ -90,7 +90,7 @@ def stored_orders_cleanup(spark: SparkSession, raw_dir: str, keep: int = 2) -> D
     for month in months:
         start = F.lit(month).cast("timestamp_ntz")
         inside = F.col("loaded_at").isNull() if month is None else (F.col("loaded_at") >= start) & (F.col("loaded_at") < F.add_months(start, 1))
-        merge_orders(table, raw.where(inside), str(month))
+        merge_latest(table, raw.where(inside), str(month))
     table.clean_up(keep)
     totals = [
         table.read(i).agg(

@@ -1,193 +1,99 @@
 """Incremental maintenance: merge new raw loads instead of rebuilding.
 
-Raw rows are applied in batches by the calendar day of ``loaded_at``, oldest
-first.  A run takes every batch from the last merged day on (rows of that day may
-have arrived since; merging a row twice changes nothing), folds them into
-the stored table (per key, the row with the latest ``loaded_at`` wins, so
-applying several batches at once equals applying them one by one), writes
-the result as a new version folder, and then records the last merged day of
-each feed and that version in a progress log.  The raw table itself is the
-append-only journal: the table as it stood after any batch day is the merge
-of the raw rows loaded up to that day.
-
-A restart resumes after the last recorded batch.  A crash before the record
-leaves only an unrecorded folder, and the batches are merged again, which
-changes nothing.  Daily runs merge one batch each; a backlog of hundreds of
-days costs one merge, not hundreds of Spark jobs.
+A run takes every load day whose number of rows has changed since the last run, so
+late files count like new ones, and merges their rows into stored tables (per key,
+the row with the latest ``loaded_at`` wins; merging a row twice changes nothing).
+What the tables hold is recorded with their newest version, so a run that fails
+is simply repeated.  A backlog of hundreds of days costs one merge, not hundreds.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.frames import empty, literal_rows
-from ordermart.functions import to_day
+from ordermart.frames import empty
 from ordermart.operators import marts as mt
 from ordermart.operators import staging as st
 from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
-from ordermart.operators.versions import latest_by_key
+from ordermart.plans.history import merge_latest, unseen_loads
 from ordermart.plans.marts import MART_CTES_SQL
-from ordermart.sources import raw_schema, read_raw
-from ordermart.workspace import path_exists, source_tag, workspace
-
-_LOG_SCHEMA = "run long, version string, days map<string,date>, counts map<string,long>"
-
-
-class MergeLog:
-    """Progress of an incremental job: its current version, and for each feed the last merged day.
-
-    Feeds advance on their own, so a slow one loses nothing to a fast one.  The
-    number of rows merged of the last day tells whether more have arrived.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.path = f"{root}/_progress"
-        self.run, self.version, self.days, self.counts = 0, None, {}, {}
-        if path_exists(spark, self.path):
-            log = spark.read.schema(_LOG_SCHEMA).parquet(self.path)
-            row = log.orderBy(F.col("run").desc()).first()
-            if row:
-                self.run, self.version, self.days, self.counts = row.run, row.version, dict(row.days), dict(row.counts)
-
-    def pending(self, feed: str, raw: DataFrame) -> DataFrame | None:
-        """Rows of the feed's last merged day and later; None if no row is new."""
-        day = self.days.get(feed)
-        rows = raw if day is None else raw.where(to_day("loaded_at") >= F.lit(day))
-        newest = rows.groupBy(to_day("loaded_at").alias("day")).count().orderBy(F.col("day").desc()).limit(2).collect()
-        if not newest or (len(newest) == 1 and newest[0]["day"] == day and newest[0]["count"] == self.counts[feed]):
-            return None
-        self.days[feed], self.counts[feed] = newest[0]["day"], newest[0]["count"]
-        return rows
-
-    def new_version(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-
-    def record(self, version: str) -> None:
-        """Make ``version`` the current one, with the days that ``pending`` returned merged."""
-        row = (self.run + 1, version, self.days, self.counts)
-        literal_rows(self.spark, _LOG_SCHEMA, [row]).coalesce(1).write.mode("append").parquet(self.path)
-
-
-def merge_latest(target: DataFrame | None, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Upsert ``batch`` into ``target``: per key the row with the latest ``loaded_at`` wins."""
-    rows = batch if target is None else target.unionByName(batch)
-    return latest_by_key(rows, key, "loaded_at")
-
-
-def _read(spark: SparkSession, path: str | None, table: str) -> DataFrame | None:
-    return spark.read.schema(raw_schema(table)).parquet(path) if path else None
+from ordermart.sinks import StoredTable
+from ordermart.sources import read_raw
+from ordermart.workspace import materialize, source_tag, workspace
 
 
 def orders_upsert_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Merge raw order loads by load day into a stored orders table, newest load winning."""
+    """Merge raw order loads into a stored orders table, newest load winning."""
     raw = read_raw(spark, raw_dir, "raw_orders")
-    root = workspace(spark, "incremental", source_tag(raw_dir), "orders_upsert")
-    log = MergeLog(spark, root)
-    base = log.version
-    pending = log.pending("orders", raw)
-    if pending is not None:
-        version = log.new_version("base")
-        merge_latest(_read(spark, base, "raw_orders"), pending).write.mode("errorifexists").parquet(version)
-        log.record(version)
-        base = version
-    if base is None:
-        return empty(spark, raw.schema)
-    return spark.read.schema(raw.schema).parquet(base)
+    table = StoredTable(spark, workspace(spark, "incremental", source_tag(raw_dir), "orders"))
+    load, counts = unseen_loads(raw, table.progress)
+    if load is not None:
+        merge_latest(table, load, progress=counts)
+    return table.read() if table.versions else empty(spark, raw.schema)
 
 
-def _keyed(df: DataFrame, cols: list[str]) -> DataFrame:
-    return F.broadcast(df) if fits_rows(df, BROADCAST_MAX_ROWS) else df
+def catalogue_signatures(products: DataFrame, supplies: DataFrame) -> DataFrame:
+    """``sku`` and a ``signature`` that changes with any product or supply row of it."""
+    rows = [df.select("sku", F.xxhash64(*df.columns).cast("decimal(38,0)").alias("hash")) for df in (products, supplies)]
+    return rows[0].unionByName(rows[1]).groupBy("sku").agg(F.sum("hash").alias("signature"))
 
 
 def incremental_order_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Keep the orders mart current by merging new order and item loads.
 
     The mart is computed over current orders and distinct items, one row per
-    order id.  A run finds the orders touched by new loads, and the
-    customers of those orders (before and after the change); only those
-    customers' orders are recomputed (their recency numbers may shift), and
-    they replace the customers' previous rows in the stored mart.
+    order id.  A run finds the orders touched by new loads or by changes of the
+    catalogue, and the customers of those orders (before and after the change);
+    only those customers' orders are recomputed (their recency numbers may
+    shift) and stored.
     """
-    raw_orders = read_raw(spark, raw_dir, "raw_orders")
-    raw_items = read_raw(spark, raw_dir, "raw_items")
+    raw = {table: read_raw(spark, raw_dir, table) for table in ("raw_orders", "raw_items", "raw_products", "raw_supplies")}
     root = workspace(spark, "incremental", source_tag(raw_dir), "order_marts")
-    log = MergeLog(spark, root)
-    current = log.version
-    mart_path = f"{current}/mart" if current else None
-
-    new_orders, new_items = log.pending("orders", raw_orders), log.pending("items", raw_items)
-    if new_orders is not None or new_items is not None:
-        new_orders = empty(spark, raw_orders.schema) if new_orders is None else new_orders
-        new_items = empty(spark, raw_items.schema) if new_items is None else new_items
-        state_o = log.new_version("orders_base")
-        state_i = log.new_version("items_base")
-        prev_o, prev_i = _state_dirs(spark, current)
-        merge_latest(_read(spark, prev_o, "raw_orders"), new_orders).write.parquet(state_o)
-        merge_latest(_read(spark, prev_i, "raw_items"), new_items).write.parquet(state_i)
-        orders_now = spark.read.schema(raw_schema("raw_orders")).parquet(state_o)
-        items_now = spark.read.schema(raw_schema("raw_items")).parquet(state_i)
-
-        products = st.stage_products(read_raw(spark, raw_dir, "raw_products"))
-        supplies = st.stage_supplies(read_raw(spark, raw_dir, "raw_supplies"))
-
-        def mart_of(orders_rows: DataFrame, items_rows: DataFrame) -> DataFrame:
-            staged_orders = st.stage_orders(orders_rows)
-            enriched = mt.order_items(st.stage_order_items(items_rows), staged_orders, products, supplies)
-            return mt.orders(staged_orders, enriched)
-
-        old_mart = spark.read.parquet(mart_path) if mart_path else None
-        if old_mart is None:
-            # Nothing stored yet: every customer is touched.
-            fresh = mart_of(orders_now, items_now)
-        else:
-            touched = (
-                new_orders.select(F.col("id").alias("__oid"))
-                .unionByName(new_items.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("__oid")))
-                .distinct()
-            )
-            now_c = orders_now.join(touched, orders_now["id"] == touched["__oid"]).select(
-                F.col("customer").alias("__cust")
-            )
-            was_c = old_mart.join(touched, old_mart["order_id"] == touched["__oid"]).select(
-                F.col("customer_id").alias("__cust")
-            )
-            affected = _keyed(now_c.unionByName(was_c).distinct(), ["__cust"])
-            redo_orders = orders_now.join(affected, orders_now["customer"].eqNullSafe(affected["__cust"])).drop(
-                "__cust"
-            )
-            redo_ids = redo_orders.select(F.col("id").alias("__rid"))
-            redo_items = items_now.join(redo_ids, items_now["order_id"] == redo_ids["__rid"], "left_semi")
-            keep = old_mart.join(affected, old_mart["customer_id"].eqNullSafe(affected["__cust"]), "left_anti")
-            keep = keep.join(touched, keep["order_id"] == touched["__oid"], "left_anti")
-            fresh = keep.unionByName(mart_of(redo_orders, redo_items))
-        version = log.new_version("mart")
-        fresh.write.parquet(version + "/mart")
-        _link_state(spark, version, state_o, state_i)
-        log.record(version)
-        mart_path = version + "/mart"
-    if mart_path is None:
-        return empty(spark, mt.ORDER_SCHEMA)
-    return spark.read.parquet(mart_path).select(*mt.ORDER_COLUMNS)
-
-
-def _link_state(spark: SparkSession, version: str, orders_dir: str, items_dir: str) -> None:
-    """Record beside a mart version which state folders it was computed from."""
-    literal_rows(spark, "orders string, items string", [(orders_dir, items_dir)]).coalesce(1).write.parquet(
-        version + "/state"
-    )
-
-
-def _state_dirs(spark: SparkSession, version: str | None):
-    """The order and item state folders a mart version was computed from."""
-    if version is None:
-        return None, None
-    row = spark.read.parquet(version + "/state").collect()[0]
-    return row.orders, row.items
+    orders, items, catalogue, mart = (StoredTable(spark, f"{root}/{name}") for name in ("orders", "items", "catalogue", "mart"))
+
+    new_orders, order_counts = unseen_loads(raw["raw_orders"], mart.progress.get("orders", {}))
+    new_items, item_counts = unseen_loads(raw["raw_items"], mart.progress.get("items", {}))
+    signatures = materialize(catalogue_signatures(raw["raw_products"], raw["raw_supplies"]), "catalogue")
+    changed = signatures.exceptAll(catalogue.read()).select("sku") if catalogue.versions else signatures.select("sku")
+    if catalogue.versions:
+        changed = changed.unionByName(catalogue.read().exceptAll(signatures).select("sku")).distinct()
+    if new_orders is None and new_items is None and (not mart.versions or changed.isEmpty()):
+        return mart.read().select(*mt.ORDER_COLUMNS) if mart.versions else empty(spark, mt.ORDER_SCHEMA)
+
+    for table, load, name in ((orders, new_orders, "raw_orders"), (items, new_items, "raw_items")):
+        if load is not None or not table.versions:
+            merge_latest(table, empty(spark, raw[name].schema) if load is None else load)
+    orders_now, items_now = orders.read(), items.read()
+    products, supplies = st.stage_products(raw["raw_products"]), st.stage_supplies(raw["raw_supplies"])
+
+    def mart_of(orders_rows: DataFrame, items_rows: DataFrame) -> DataFrame:
+        staged_orders = st.stage_orders(orders_rows)
+        enriched = mt.order_items(st.stage_order_items(items_rows), staged_orders, products, supplies)
+        return mt.orders(staged_orders, enriched)
+
+    progress = {"orders": order_counts, "items": item_counts}
+    if not mart.versions:
+        # Nothing stored yet: every customer is touched.
+        mart.replace(mart_of(orders_now, items_now), progress=progress)
+    else:
+        ids = items_now.join(changed, "sku", "left_semi").select(F.col("order_id").alias("__oid"))
+        if new_items is not None:
+            ids = ids.unionByName(new_items.select(F.col("order_id").alias("__oid")))
+        ids = ids.where(F.col("__oid").isNotNull())
+        if new_orders is not None:
+            ids = ids.unionByName(new_orders.select(F.col("id").alias("__oid")))
+        touched = materialize(ids.distinct(), "touched")
+        now = orders_now.join(touched, F.col("id") == F.col("__oid")).select(F.col("customer").alias("__cust"))
+        before = mart.read().join(touched, F.col("order_id") == F.col("__oid")).select(F.col("customer_id").alias("__cust"))
+        affected = materialize(now.unionByName(before).distinct(), "affected")
+        affected = F.broadcast(affected) if fits_rows(affected, BROADCAST_MAX_ROWS) else affected
+        redo = orders_now.join(affected, F.col("customer").eqNullSafe(F.col("__cust")), "left_semi")
+        redo_items = items_now.join(redo.select(F.col("id").alias("__rid")), F.col("order_id") == F.col("__rid"), "left_semi")
+        mart.upsert(mart_of(redo, redo_items), "order_id", progress=progress)
+    # Last, so that a run which fails before finds the same changes of the catalogue again.
+    catalogue.replace(signatures)
+    return mart.read().select(*mt.ORDER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

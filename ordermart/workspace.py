@@ -19,7 +19,7 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 #: Version of the layout of stored state.  Stored tables, merge logs and
 #: stream state of another layout live in another folder and are never read.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

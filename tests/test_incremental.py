@@ -70,3 +70,25 @@ def test_rest_of_a_day_and_a_slower_feed_are_merged(spark, sf_small, tmp_path):
     _write_feeds(spark, sf_small, staged, [one, two, later], [item, ("i2", "o1", "DRK-0003", "2025-03-04 10:00")])
     counts = {r.order_id: r.count_order_items for r in inc.incremental_order_marts(spark, staged).collect()}
     assert counts["o1"] == 2
+
+
+def test_files_for_earlier_days_and_a_new_price_are_merged(spark, sf_small, tmp_path):
+    # Made-up rows: files arrive out of load order, and a product gets another price afterwards.
+    staged = str(tmp_path / "raw")
+    late = ("o1", "c1", "2025-03-01 09:00", "s1", 100, 6, 106, "2025-03-01 10:00")
+    first = ("o2", "c1", "2025-03-08 15:00", "s1", 200, 12, 212, "2025-03-08 16:00")
+    old = ("o2", "c1", "2025-03-01 15:00", "s1", 200, 12, 999, "2025-03-02 16:00")
+    items = [("i1", "o1", "DRK-0003", "2025-03-01 10:00"), ("i2", "o2", "DRK-0003", "2025-03-08 10:00")]
+    _write_feeds(spark, sf_small, staged, [first], items[1:])
+    assert inc.orders_upsert_merge(spark, staged).count() == inc.incremental_order_marts(spark, staged).count() == 1
+
+    _write_feeds(spark, sf_small, staged, [first, late, old], items)
+    assert {(r.id, r.order_total) for r in inc.orders_upsert_merge(spark, staged).collect()} == {("o1", 106), ("o2", 212)}
+    mart = {r.order_id: r for r in inc.incremental_order_marts(spark, staged).collect()}
+    assert [mart[o].customer_order_number for o in ("o2", "o1")] == [1, 2] and mart["o1"].count_order_items == 1
+
+    products = spark.read.parquet(f"{sf_small}/raw_products.parquet").withColumn("price", F.col("price") + 100)
+    products.write.mode("overwrite").parquet(f"{staged}/raw_products.parquet")
+    spark.catalog.clearCache()
+    dearer = {r.order_id: r for r in inc.incremental_order_marts(spark, staged).collect()}
+    assert {o: dearer[o].order_items_subtotal - mart[o].order_items_subtotal for o in mart} == {"o1": 1, "o2": 1}
