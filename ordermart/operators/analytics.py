@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import cents_to_dollars, month_start, to_day, week_start
 from ordermart.operators import marts as mt
 from ordermart.operators import staging as st
-from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows
+from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows, left_join
 from ordermart.operators.ranking import global_positions, ntile_from_position
 from ordermart.workspace import materialize
 
@@ -475,3 +475,57 @@ def customer_churn_flags(current: DataFrame, as_of: str = "2026-01-01", factor:
     return per.withColumn("days_since_last", since).withColumn(
         "at_risk", F.col("days_since_last") > F.col("typical_gap_days") * factor
     )
+
+
+def monthly_revenue_restatement(raw_orders: DataFrame) -> DataFrame:
+    """Revenue of each month as known at its close, now, and what late orders and corrections changed.
+
+    A version of an order only matters at the close of its own month, so one pass
+    over the versions finds all closes: the version was the valid one if it had come
+    by then and its successor had not.
+    """
+    versions = raw_orders.groupBy("id", "loaded_at").agg(F.max(F.struct("ordered_at", "order_total")).alias("row"))
+    by_load = Window.partitionBy("id").orderBy("loaded_at")
+    versions = versions.select(
+        month_start("row.ordered_at").alias("month"),
+        F.coalesce(cents_to_dollars("row.order_total"), F.lit(0)).alias("total"),
+        "loaded_at",
+        F.lead("loaded_at").over(by_load).alias("replaced_at"),
+        F.first("loaded_at").over(by_load).alias("first_loaded_at"),
+    )
+    close = F.add_months("month", 1).cast("timestamp_ntz")
+    current = F.col("replaced_at").isNull()
+    marked = versions.where(F.col("month").isNotNull()).select(
+        "month",
+        "total",
+        ((F.col("loaded_at") < close) & (current | (F.col("replaced_at") >= close))).alias("reported"),
+        current.alias("current"),
+        (current & (F.col("first_loaded_at") >= close)).alias("late"),
+    )
+
+    def total(flag: str, digits: int = 26) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(flag), F.col("total"))), F.lit(0)).cast(f"decimal({digits},2)")
+
+    sums = marked.where("reported OR current").groupBy("month").agg(
+        total("reported").alias("reported_total"),
+        F.count_if("late").alias("late_orders"),
+        total("late").alias("late_total"),
+        total("current").alias("current_total"),
+    )
+    correction = (F.col("current_total") - F.col("reported_total") - F.col("late_total")).cast("decimal(28,2)")
+    return sums.select("month", "reported_total", "late_orders", "late_total", correction.alias("correction_total"), "current_total")
+
+
+def store_supply_usage(items: DataFrame, current: DataFrame, raw_supplies: DataFrame) -> DataFrame:
+    """Units of each supply that every store used each month.
+
+    Items are first counted for each store, month and product, as every product
+    then takes several supplies.
+    """
+    orders = current.select(F.col("id").alias("__order"), "store_id", month_start("ordered_at").alias("month"))
+    sold = left_join(items.select("order_id", "sku"), orders, "order_id", "__order", broadcast_max_rows=None)
+    sold = sold.groupBy("store_id", "month", "sku").agg(F.count(F.lit(1)).alias("units"))
+    uses = raw_supplies.select(F.col("sku").alias("__sku"), F.col("id").alias("supply_id")).distinct()
+    uses = F.broadcast(uses) if fits_rows(uses, BROADCAST_MAX_ROWS) else uses
+    used = sold.join(uses, F.col("sku") == F.col("__sku"))
+    return used.groupBy("store_id", "month", "supply_id").agg(F.sum("units").alias("units_used"))

@@ -202,6 +202,23 @@ def customers(stg_customers: DataFrame, orders_df: DataFrame) -> DataFrame:
     )
 
 
+def with_order_times(customers_df: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Customer lifetime value with the times of the first and last order, in place of their dates."""
+    times = raw_orders.groupBy("customer").agg(F.min("ordered_at").alias("first_ordered_at"), F.max("ordered_at").alias("last_ordered_at"))
+    joined = left_join(customers_df, times, "customer_id", "customer", broadcast_max_rows=None)
+    return joined.select(
+        "customer_id",
+        "customer_name",
+        "count_lifetime_orders",
+        "first_ordered_at",
+        "last_ordered_at",
+        "lifetime_spend_pretax",
+        "lifetime_tax_paid",
+        "lifetime_spend",
+        "customer_type",
+    )
+
+
 def daily_product_rollup(order_items_df: DataFrame) -> DataFrame:
     """Revenue and units per order date, product id and product name."""
     return order_items_df.groupBy(

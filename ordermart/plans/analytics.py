@@ -160,6 +160,17 @@ def customer_churn_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
     return an.customer_churn_flags(_current(spark, raw_dir))
 
 
+def monthly_revenue_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How the revenue of each closed month changed afterwards, by late orders and by corrections."""
+    return an.monthly_revenue_restatement(read_raw(spark, raw_dir, "raw_orders"))
+
+
+def store_supply_usage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units of each supply that every store used each month, for reordering."""
+    items = dedupe_items(read_raw(spark, raw_dir, "raw_items"))
+    return an.store_supply_usage(items, _current(spark, raw_dir), read_raw(spark, raw_dir, "raw_supplies"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables.
 
@@ -475,3 +486,41 @@ SELECT *, CAST(DATE '2026-01-01' - last_order_date AS INTEGER) AS days_since_las
        CAST(DATE '2026-01-01' - last_order_date AS INTEGER) > typical_gap_days * 3.0 AS at_risk
 FROM per
 """
+
+REVENUE_RESTATEMENT_SQL = """
+WITH months AS (
+    SELECT DISTINCT CAST(date_trunc('month', ordered_at) AS DATE) AS month, date_trunc('month', ordered_at) + INTERVAL 1 MONTH AS close
+    FROM raw_orders WHERE ordered_at IS NOT NULL
+),
+known AS (
+    SELECT month, id, ordered_at, order_total, row_number() OVER (PARTITION BY month, id ORDER BY loaded_at DESC) AS rn
+    FROM months JOIN raw_orders ON loaded_at < close
+),
+reported AS (
+    SELECT month, sum(CAST(coalesce(order_total, 0) AS DECIMAL(24,0))) AS cents FROM known
+    WHERE rn = 1 AND date_trunc('month', ordered_at) = month GROUP BY month
+),
+now AS (
+    SELECT id, CAST(date_trunc('month', ordered_at) AS DATE) AS month, CAST(coalesce(order_total, 0) AS DECIMAL(24,0)) AS cents
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn FROM raw_orders) WHERE rn = 1
+),
+current_months AS (
+    SELECT month, sum(cents) AS cents, count(*) FILTER (WHERE k.id IS NULL) AS late_orders,
+           coalesce(sum(cents) FILTER (WHERE k.id IS NULL), 0) AS late_cents
+    FROM now LEFT JOIN (SELECT month, id FROM known WHERE rn = 1) k USING (month, id) WHERE month IS NOT NULL GROUP BY month
+)
+SELECT month, CAST(coalesce(r.cents, 0) / 100 AS DECIMAL(26,2)) AS reported_total, coalesce(late_orders, 0) AS late_orders,
+       CAST(coalesce(late_cents, 0) / 100 AS DECIMAL(26,2)) AS late_total,
+       CAST((coalesce(c.cents, 0) - coalesce(r.cents, 0) - coalesce(late_cents, 0)) / 100 AS DECIMAL(28,2)) AS correction_total,
+       CAST(coalesce(c.cents, 0) / 100 AS DECIMAL(26,2)) AS current_total
+FROM reported r FULL JOIN current_months c USING (month)
+"""
+
+STORE_SUPPLY_USAGE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE_SQL}
+SELECT store_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month, supply_id, count(*) AS units_used
+FROM (SELECT DISTINCT id, order_id, sku FROM raw_items) i
+JOIN (SELECT DISTINCT sku, id AS supply_id FROM raw_supplies) USING (sku)
+LEFT JOIN current_orders o ON i.order_id = o.id
+GROUP BY ALL
+"""

@@ -19,9 +19,12 @@ from ordermart.frames import literal_rows
 from ordermart.operators import marts as mt
 from ordermart.operators import quality as dq
 from ordermart.operators import staging as st
+from ordermart.operators.cleaning import clean_tables, screen_items, screen_orders
+from ordermart.plans.marts import MART_CTES_SQL
 from ordermart.sinks import publish_table, publish_view
 from ordermart.sinks.publish import MART_SCHEMA
-from ordermart.sources import read_raw
+from ordermart.sources import read_raw_tables
+from ordermart.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -89,9 +92,12 @@ def build(
     checks=dq.DEFAULT_CHECKS,
     database: str = MART_SCHEMA,
     models=MODELS,
+    raw_tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Build the selected models (all by default); one result row per model.
 
+    ``raw_tables`` takes the place of the exports in ``raw_dir``.
+
     ``status`` is success, fail (built, a check failed) or skipped;
     ``rows_written`` and ``checks_failed`` are NULL when skipped.  A check
     that needs a model built later (items against orders) is run once that
@@ -100,10 +106,7 @@ def build(
     """
     selected = [m for m in models if select is None or m.name in select]
     names = {m.name for m in selected}
-    tables: dict[str, DataFrame] = {
-        t: read_raw(spark, raw_dir, t)
-        for t in ("raw_customers", "raw_stores", "raw_items", "raw_orders", "raw_products", "raw_supplies")
-    }
+    tables = dict(raw_tables or read_raw_tables(spark, raw_dir))
     checks = [c for c in checks if c.model in names and all(n in names for n in c.needs)]
     blocked: set[str] = set()
     result: dict[str, list] = {}
@@ -148,3 +151,59 @@ def build_all(spark: SparkSession, raw_dir: str) -> DataFrame:
 def build_model_with_upstream(spark: SparkSession, raw_dir: str, model: str = "customers") -> DataFrame:
     """Build ``model`` and every model it depends on, and nothing else."""
     return build(spark, raw_dir, select=upstream(model))
+
+
+def clean_and_build_all(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean the raw exports, set bad orders and their items aside, and build all models from the rest.
+
+    The rows set aside are stored with their reasons as the tables
+    ``set_aside_orders`` and ``set_aside_items``, before the build begins.
+    """
+    tables = clean_tables(read_raw_tables(spark, raw_dir))
+    tables["raw_items"] = materialize(tables["raw_items"], "clean_items")
+    orders = materialize(screen_orders(tables), "screened_orders")
+    tables["raw_orders"] = orders.where(F.size("reasons") == 0).drop("reasons")
+    items = materialize(screen_items(tables["raw_items"], tables["raw_orders"]), "screened_items")
+    tables["raw_items"] = items.where(F.size("reasons") == 0).drop("reasons")
+    publish_table(orders.where(F.size("reasons") > 0), "set_aside_orders")
+    publish_table(items.where(F.size("reasons") > 0), "set_aside_items")
+    return build(spark, raw_dir, raw_tables=tables)
+
+
+# ---------------------------------------------------------------------------
+# Rows of every model after cleaning, in plain SQL over the raw tables.
+
+_CLEANED_SQL = """
+clean_customers AS (SELECT id, max(name) AS name FROM raw_customers GROUP BY id),
+clean_products AS (SELECT * EXCLUDE rn FROM (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY price NULLS LAST) AS rn FROM raw_products) WHERE rn = 1),
+clean_supplies AS (SELECT * EXCLUDE rn FROM (SELECT *, row_number() OVER (PARTITION BY id, sku ORDER BY cost DESC NULLS LAST) AS rn FROM raw_supplies) WHERE rn = 1),
+latest_orders AS (SELECT * EXCLUDE rn FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn FROM raw_orders) WHERE rn = 1),
+distinct_items AS (SELECT DISTINCT * FROM raw_items),
+priced AS (SELECT order_id, sum(price) AS cents FROM distinct_items JOIN clean_products USING (sku) WHERE price IS NOT NULL GROUP BY order_id),
+accepted_orders AS (
+    SELECT * FROM latest_orders o WHERE order_total - tax_paid = subtotal
+    AND (customer IS NULL OR customer IN (SELECT id FROM clean_customers))
+    AND NOT EXISTS (SELECT 1 FROM priced p WHERE p.order_id = o.id AND p.cents <> o.subtotal)
+),
+accepted_items AS (SELECT * FROM distinct_items WHERE order_id IN (SELECT id FROM accepted_orders))
+"""
+
+_MODEL_TABLES_SQL = {
+    "stg_customers": "stg_customers", "stg_locations": "stg_locations", "stg_order_items": "stg_order_items", "stg_orders": "stg_orders",
+    "stg_products": "stg_products", "stg_supplies": "stg_supplies", "order_items": "mart_order_items", "orders": "mart_orders",
+    "customers": "mart_customers", "daily_sales": "mart_daily_sales", "locations": "stg_locations", "products": "stg_products",
+    "supplies": "stg_supplies",
+}
+
+CLEAN_BUILD_SQL = (
+    f"WITH {_CLEANED_SQL}, "
+    + MART_CTES_SQL.replace("FROM raw_orders", "FROM accepted_orders").replace("FROM raw_items", "FROM accepted_items")
+    .replace("FROM raw_customers", "FROM clean_customers").replace("FROM raw_products", "FROM clean_products")
+    .replace("FROM raw_supplies", "FROM clean_supplies")
+    + " "
+    + " UNION ALL ".join(
+        f"SELECT '{m.name}' AS model, '{m.materialization}' AS materialization, 'success' AS status, "
+        f"(SELECT count(*) FROM {_MODEL_TABLES_SQL[m.name]}) AS rows_written, 0 AS checks_failed"
+        for m in MODELS
+    )
+)

@@ -10,11 +10,12 @@ from ordermart.operators import marts as mt
 from ordermart.operators import quality as dq
 from ordermart.operators import staging as st
 from ordermart.operators.joins import BROADCAST_MAX_ROWS, fits_rows, left_join
+from ordermart.operators.profile import profile
 from ordermart.operators.versions import current_orders
 from ordermart.plans.marts import MART_CTES_SQL, mart_inputs
 from ordermart.plans.staging import STAGED_CTES_SQL, staged
 from ordermart.sinks import publish_table
-from ordermart.sources import read_raw
+from ordermart.sources import RAW_SCHEMAS, read_raw, read_raw_tables
 from ordermart.workspace import materialize
 
 RAW_ORDER_COLUMNS = ["id", "customer", "ordered_at", "store_id", "subtotal", "tax_paid", "order_total", "loaded_at"]
@@ -168,6 +169,11 @@ def tax_rate_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def raw_table_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, missing values, distinct values and range of every column of the six raw tables."""
+    return profile(read_raw_tables(spark, raw_dir))
+
+
 def orders_without_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Current orders for which no item row exists at all."""
     orders = current_orders(read_raw(spark, raw_dir, "raw_orders"))
@@ -396,3 +402,12 @@ SELECT * FROM (SELECT i.*, list_filter([
              THEN 'unknown_product' END], lambda x: x IS NOT NULL) AS reasons
 FROM raw_items i) WHERE len(reasons) > 0
 """
+
+
+RAW_TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, count(*) - count({f.name}) AS n_null, "
+    f"count(DISTINCT {f.name}) AS n_distinct, CAST(min({f.name}) AS VARCHAR) AS min_value, CAST(max({f.name}) AS VARCHAR) AS max_value "
+    f"FROM {table}"
+    for table, schema in RAW_SCHEMAS.items()
+    for f in schema.fields
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.operators import marts as mt
 from ordermart.plans.staging import STAGED_CTES_SQL, staged
 from ordermart.sinks import publish_table
+from ordermart.sources import read_raw
 
 
 def mart_inputs(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -48,6 +49,12 @@ def mart_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return publish_table(mt.customers(s["stg_customers"], s["stg_orders"]), "customers")
 
 
+def customers_with_order_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the table ``customers`` with order times where it had dates, and without its test column."""
+    stored = mart_customers(spark, raw_dir)
+    return publish_table(mt.with_order_times(stored, read_raw(spark, raw_dir, "raw_orders")), "customers")
+
+
 def mart_daily_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the daily product leaderboard as ``daily_sales``; read back sorted."""
     stored = publish_table(mt.daily_sales(enriched_items(spark, raw_dir)), "daily_sales")
@@ -195,6 +202,13 @@ ORDER_ECONOMICS_SQL = (
     f"WITH {MART_CTES_SQL} SELECT " + ", ".join(mt.ORDER_COLUMNS) + " FROM mart_orders"
 )
 CUSTOMER_LIFETIME_VALUE_SQL = f"WITH {MART_CTES_SQL} SELECT * FROM mart_customers"
+CUSTOMERS_WITH_ORDER_TIMES_SQL = f"""
+WITH {MART_CTES_SQL},
+times AS (SELECT customer, min(ordered_at) AS first_ordered_at, max(ordered_at) AS last_ordered_at FROM raw_orders GROUP BY customer)
+SELECT customer_id, customer_name, count_lifetime_orders, first_ordered_at, last_ordered_at,
+       lifetime_spend_pretax, lifetime_tax_paid, lifetime_spend, customer_type
+FROM mart_customers LEFT JOIN times ON customer_id = customer
+"""
 DAILY_LEADERBOARD_SQL = (
     f"WITH {MART_CTES_SQL} SELECT * FROM mart_daily_sales ORDER BY order_date NULLS LAST, daily_rank"
 )

@@ -3,6 +3,7 @@
 import pytest
 
 from ordermart.plans import analytics as an
+from ordermart.plans import build
 from ordermart.plans import checks as ck
 from ordermart.plans import incremental as inc
 from ordermart.plans import io
@@ -52,6 +53,10 @@ CASES = [
     (io.publish_table_job, mt.CUSTOMER_LIFETIME_VALUE_SQL),
     (io.orders_latest_version, io.LATEST_ORDER_VERSIONS_SQL),
     (io.items_dedupe, io.DISTINCT_ITEMS_SQL),
+    (mt.customers_with_order_times, mt.CUSTOMERS_WITH_ORDER_TIMES_SQL),
+    (an.monthly_revenue_restatement, an.REVENUE_RESTATEMENT_SQL),
+    (an.store_supply_usage, an.STORE_SUPPLY_USAGE_SQL),
+    (build.clean_and_build_all, build.CLEAN_BUILD_SQL),
     (an.location_daily_sales, an.STORE_DAILY_SALES_SQL),
     (an.location_running_revenue, an.STORE_RUNNING_REVENUE_SQL),
     (an.repeat_purchase_gaps, an.PURCHASE_GAPS_SQL),
