@@ -1,10 +1,11 @@
 """Stored tables that change a little at a time and keep their versions.
 
 A table is a log of versions and a set of immutable folders.  Each version lists
-its folders, oldest first, and what every folder replaces of those before it: all
-rows, the rows with the same keys, or the rows of a range of days.  A small change
-so writes its own rows only, and data outside it is never rewritten.  Once a version
-has ``MOST_PARTS`` folders, the next change by key stores the whole table anew.
+its folders, oldest first, and what every folder replaces of those before it:
+nothing, the rows with the same keys, or the rows of a range of days.  A small change
+so writes its own rows only, and data outside it is never rewritten.  As soon as
+``FANOUT`` changes of about the same size follow each other, they are merged into one,
+so a version has few folders, and a changed row is rewritten a few times only.
 
 A version counts from the moment it is in the log.  A write that fails before leaves
 a folder that no version names.  One writer at a time may change a table.
@@ -22,7 +23,9 @@ from pyspark.sql.types import StructType
 from ordermart.frames import literal_rows
 from ordermart.workspace import path_exists
 
-MOST_PARTS = 8
+FANOUT = 4
+#: Merges after which a change counts as large as the whole table was at first.
+WHOLE = 9
 
 #: Folders that this process wrote; no other folder is ever removed.
 _WRITTEN: set[str] = set()
@@ -44,38 +47,25 @@ class StoredTable:
 
     def read(self, version: int = -1) -> DataFrame:
         """The rows of one of ``versions``, the newest by default."""
-        rows = None
-        for part in self.versions[version]["parts"]:
-            new = self.spark.read.schema(StructType.fromJson(part["schema"])).parquet(f"{self.root}/data/{part['folder']}")
-            if rows is None:
-                rows = new
-            elif "key" in part:
-                keys = new.select(F.col(part["key"]).alias("__key"))
-                rows = rows.join(keys, F.col(part["key"]).eqNullSafe(F.col("__key")), "left_anti").unionByName(new)
-            else:
-                day = F.col(part["days"])
-                rows = rows.where(day.isNull() | ~day.between(part["first"], part["last"])).unionByName(new)
-        return rows
+        return self._rows(self.versions[version]["parts"])
 
     def replace(self, rows: DataFrame, label: str = "", progress: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit([self._write(rows)], label, progress)
+        self._commit([self._write(rows, level=WHOLE)], label, progress)
+
+    def append(self, rows: DataFrame, label: str = "", progress: dict | None = None) -> None:
+        """Add ``rows`` to the table."""
+        self._change(rows, {}, label, progress)
 
     def upsert(self, rows: DataFrame, key: str, label: str = "", progress: dict | None = None) -> None:
         """Put ``rows`` in the place of all rows that share a ``key`` with them."""
-        parts = [*self._parts(), {**self._write(rows), "key": key}]
-        if len(parts) > MOST_PARTS:
-            self.versions.append({"label": label, "parts": parts})
-            whole = self.read()
-            self.versions.pop()
-            parts = [self._write(whole)]
-        self._commit(parts, label, progress)
+        self._change(rows, {"key": key}, label, progress)
 
     def replace_days(self, rows: DataFrame, column: str, first: str, last: str, label: str = "", progress: dict | None = None) -> None:
         """Put ``rows`` in the place of all rows with a ``column`` from day ``first`` to ``last``; other days stay as stored."""
         inside = F.coalesce(F.col(column).between(first, last), F.lit(False))
         checked = rows.withColumn(column, F.when(inside, F.col(column)).otherwise(F.raise_error(F.lit("a row is outside the days to replace"))))
-        self._commit([*self._parts(), {**self._write(checked), "days": column, "first": first, "last": last}], label, progress)
+        self._commit([*self._parts(), {**self._write(checked, level=0), "days": column, "first": first, "last": last}], label, progress)
 
     def clean_up(self, keep: int = 2) -> tuple[list[str], list[str]]:
         """Forget all but the last ``keep`` versions, and remove the folders that none of them needs.
@@ -104,11 +94,32 @@ class StoredTable:
     def _parts(self) -> list[dict]:
         return self.versions[-1]["parts"] if self.versions else []
 
-    def _write(self, rows: DataFrame) -> dict:
+    def _rows(self, parts: list[dict]) -> DataFrame:
+        rows = None
+        for part in parts:
+            new = self.spark.read.schema(StructType.fromJson(part["schema"])).parquet(f"{self.root}/data/{part['folder']}")
+            if rows is not None and "key" in part:
+                keys = new.select(F.col(part["key"]).alias("__key"))
+                rows = rows.join(keys, F.col(part["key"]).eqNullSafe(F.col("__key")), "left_anti")
+            elif rows is not None and "days" in part:
+                day = F.col(part["days"])
+                rows = rows.where(day.isNull() | ~day.between(part["first"], part["last"]))
+            rows = new if rows is None else rows.unionByName(new)
+        return rows
+
+    def _change(self, rows: DataFrame, how: dict, label: str, progress: dict | None) -> None:
+        parts = [*self._parts(), {**self._write(rows, level=0 if self._parts() else WHOLE), **how}]
+        level = 0
+        while len(parts) > FANOUT and all(p["level"] == level and p.get("key") == how.get("key") and "days" not in p for p in parts[-FANOUT:]):
+            level += 1
+            parts = [*parts[:-FANOUT], {**self._write(self._rows(parts[-FANOUT:]), level=level), **how}]
+        self._commit(parts, label, progress)
+
+    def _write(self, rows: DataFrame, level: int) -> dict:
         folder = uuid.uuid4().hex
         _WRITTEN.add(f"{self.root}/data/{folder}")
         rows.write.parquet(f"{self.root}/data/{folder}")
-        return {"folder": folder, "schema": rows.schema.jsonValue()}
+        return {"folder": folder, "schema": rows.schema.jsonValue(), "level": level}
 
     def _commit(self, parts: list[dict], label: str, progress: dict | None) -> None:
         self.versions.append({"label": label, "parts": parts})

@@ -1,39 +1,35 @@
 """Streaming enrichment of order items with their order and the catalogue.
 
 Items and orders arrive as two file streams, read as one tagged stream so a
-single micro-batch sees both.  Per micro-batch:
-
-* every version of an order is kept, bucketed by order id, so only the buckets
-  of new orders are rewritten and only those of open items are read;
-* new items are de-duplicated by id against every id seen before.  Copies of an
-  item share their ``loaded_at``, so ids are kept by load day and only the
-  days of the new items are read, however late a copy is delivered;
-* an item takes the order date of the latest version loaded at most 40 days
-  before or after it.  It stays open, with the date known so far, until its
-  load is more than 40 days behind the watermark (the newest load of the slower
-  of the two feeds): no version that counts can then be missing, and it is
-  appended to the output for good.  Corrections therefore reach every open item;
-* open items are bucketed by order id, and only the buckets of new orders and
-  of new items are examined.  Items without an order id are appended at once.
-
-The result is the output and the open items.  The state for items is kept to
-40 days of loads wherever orders keep arriving.  Outputs are written per
-batch id and the state through the commit log, so a replayed micro-batch changes
-nothing (its output lands in a fresh folder that no commit record names).
+single micro-batch sees both.  An item takes the order date of the latest version
+of its order that was loaded at most 40 days before or after the item.
+
+* Versions of orders are added to a stored table.
+* New items are enriched and written to a stored table at once, with what is known.
+* A new version of an order enriches the written items of that order again, however
+  late it is delivered and whatever came before.  Only items loaded within 40 days of
+  it can change, so only those are looked at; no item is kept waiting elsewhere.
+
+An item that is delivered again replaces its copy, so no list of seen ids is needed.
+Each table records the micro-batch it holds: a replayed one changes nothing.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.frames import empty
 from ordermart.functions import to_day
 from ordermart.operators import marts as mt
 from ordermart.operators import staging as st
 from ordermart.operators.joins import left_join
+from ordermart.sinks import StoredTable
 from ordermart.sources import read_raw
 from ordermart.streaming.common import StreamStore, raw_stream, run_available
-from ordermart.streaming.state import BucketedTable
+from ordermart.workspace import materialize
 
 WAIT_DAYS = 40
 
@@ -43,10 +39,7 @@ ENRICHED_SCHEMA = (
     "supply_cost decimal(26,2)"
 )
 
-_ORDERS = "id string, ordered_at timestamp_ntz, loaded_at timestamp_ntz"
-_ITEMS = "id string, order_id string, sku string, loaded_at timestamp_ntz"
-_OPEN = f"{_ITEMS}, order_date date"
-_CLOCK = "kind string, max_loaded_at timestamp_ntz"
+_ITEM = ["order_item_id", "order_id", "product_id", "loaded_at"]
 
 
 def _tagged(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -62,95 +55,55 @@ def _tagged(spark: SparkSession, raw_dir: str) -> DataFrame:
     return items.unionByName(orders)
 
 
-def _enrich(items: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
-    staged = items.select(
-        F.col("id").alias("order_item_id"), "order_id", F.col("sku").alias("product_id"), "order_date"
-    )
-    enriched = left_join(staged, products, "product_id")
-    enriched = left_join(enriched, costs, "product_id")
-    return enriched.select(*mt.ORDER_ITEM_COLUMNS)
+def _near(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``rows`` loaded within 40 days of the loads of ``others``, as a plain range that scans can use."""
+    first, last = others.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is None:
+        return rows.limit(0)
+    wait = timedelta(days=WAIT_DAYS)
+    return rows.where(F.col("loaded_at").between(F.lit(first - wait), F.lit(last + wait)))
+
+
+def _order_dates(items: DataFrame, versions: DataFrame) -> DataFrame:
+    """``items`` with ``order_date``; those without an order id have none."""
+    window = F.expr(f"INTERVAL {WAIT_DAYS} DAYS")
+    orders = versions.select(F.col("id").alias("__order"), "ordered_at", F.col("loaded_at").alias("__loaded"))
+    within = F.col("__loaded").between(F.col("loaded_at") - window, F.col("loaded_at") + window)
+    latest = F.max(F.struct("__loaded", "ordered_at"))["ordered_at"]
+    ordered = items.where(F.col("order_id").isNotNull()).join(orders, (F.col("order_id") == F.col("__order")) & within, "left")
+    dated = ordered.groupBy(*_ITEM).agg(to_day(latest).alias("order_date"))
+    return dated.unionByName(items.where(F.col("order_id").isNull()).withColumn("order_date", F.lit(None).cast("date")))
 
 
 def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Enrich streamed items with order date and catalogue, taking late orders and corrections for 40 days."""
+    """Enrich streamed items with order date and catalogue, taking orders and corrections loaded within 40 days."""
     store = StreamStore(spark, raw_dir, "items_enrich")
-    s_products = st.stage_products(read_raw(spark, raw_dir, "raw_products"))
-    products = s_products.select(
-        "product_id", "product_name", "product_price", "is_food_item", "is_drink_item", "product_type"
-    )
+    orders, enriched = (StoredTable(spark, f"{store.root}/{name}") for name in ("orders", "enriched"))
+    products = st.stage_products(read_raw(spark, raw_dir, "raw_products")).drop("product_description")
     costs = mt.supply_cost_by_product(st.stage_supplies(read_raw(spark, raw_dir, "raw_supplies")))
-    window = F.expr(f"INTERVAL {WAIT_DAYS} DAYS")
-    orders_t = BucketedTable(store, "orders", _ORDERS, "id")
-    seen_t = BucketedTable(store, "seen", "id string, loaded_day date", "loaded_day")
-    open_t = BucketedTable(store, "open", _OPEN, "order_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done, versions = store.last()
-        if batch_id <= done:
+        if batch_id <= enriched.progress.get("batch", -1):
             return
         batch = batch.persist()
-        new_orders = batch.where(F.col("kind") == "order").select("id", "ordered_at", "loaded_at").distinct()
-        changed = orders_t.touched(new_orders, "id")
-        updates = {}
-        if changed:
-            merged = orders_t.read(versions, changed).unionByName(new_orders).distinct()
-            updates = orders_t.write(merged, changed)
-        owners = {**versions, **updates}
-        clock = (
-            store.read(versions, "clock", _CLOCK)
-            .unionByName(batch.groupBy("kind").agg(F.max("loaded_at").alias("max_loaded_at")))
-            .groupBy("kind").agg(F.max("max_loaded_at").alias("max_loaded_at"))
-            .persist()
-        )
-        # The slower feed holds the watermark back, as in a stream-stream join.
-        newest = dict(clock.collect())
-        slowest = min(newest.values()) if len(newest) == 2 else None
-        cutoff = F.lit(slowest).cast("timestamp_ntz") - window if slowest else F.lit(None).cast("timestamp_ntz")
-
-        arrived = batch.where(F.col("kind") == "item").select("id", "order_id", "sku", "loaded_at")
-        arrived = arrived.dropDuplicates(["id"]).persist()
-        arrived = arrived.withColumn("loaded_day", to_day("loaded_at"))
-        seen_buckets = seen_t.touched(arrived, "loaded_day")
-        seen = seen_t.read(versions, seen_buckets)
-        arrived_new = arrived.join(seen.select("id"), "id", "left_anti")
-        updates.update(seen_t.write(seen.unionByName(arrived_new.select("id", "loaded_day")), seen_buckets))
-        arrived_new = arrived_new.drop("loaded_day")
-
-        # Open items that a new order could change, or that new items join.
-        ordered = arrived_new.where(F.col("order_id").isNotNull())
-        open_buckets = sorted(set(open_t.touched(new_orders, "id")) | set(open_t.touched(ordered, "order_id")))
-        candidates = open_t.read(versions, open_buckets).drop("order_date").unionByName(ordered).persist()
-        lookup = orders_t.read(owners, orders_t.touched(candidates, "order_id"))
-        o = lookup.select(F.col("id").alias("__oid"), "ordered_at", F.col("loaded_at").alias("__oloaded"))
-        latest = F.max(F.struct("__oloaded", "ordered_at"))["ordered_at"]
-        dated = (
-            candidates.join(
-                o,
-                (candidates["order_id"] == o["__oid"])
-                & (o["__oloaded"] >= candidates["loaded_at"] - window)
-                & (o["__oloaded"] <= candidates["loaded_at"] + window),
-                "left",
-            )
-            .groupBy("id", "order_id", "sku", "loaded_at")
-            .agg(to_day(latest).alias("order_date"))
-            .persist()
-        )
-        final = F.coalesce(F.col("loaded_at") < cutoff, F.lit(False))
-        updates.update(open_t.write(dated.where(~final), open_buckets))
-        without_order = arrived_new.where(F.col("order_id").isNull()).withColumn("order_date", F.lit(None).cast("date"))
-        ready = dated.where(final).unionByName(without_order)
-        attempt = store.write_output(_enrich(ready, products, costs), "enriched", batch_id)
-        store.commit(batch_id, {**versions, **updates, "clock": store.write(clock, "clock")}, {"enriched": attempt})
-        arrived.unpersist()
-        clock.unpersist()
-        candidates.unpersist()
-        dated.unpersist()
+        versions = batch.where(F.col("kind") == "order").select("id", "ordered_at", "loaded_at").distinct()
+        if batch_id > orders.progress.get("batch", -1):
+            orders.append(versions, progress={"batch": batch_id})
+
+        items = batch.where(F.col("kind") == "item")
+        items = items.select(F.col("id").alias("order_item_id"), "order_id", F.col("sku").alias("product_id"), "loaded_at")
+        if enriched.versions:
+            known = _near(enriched.read(), versions).join(versions.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+            items = items.unionByName(known.select(*_ITEM))
+        items = materialize(items.dropDuplicates(["order_item_id"]), "items")
+
+        dated = _order_dates(items, _near(orders.read(), items))
+        full = left_join(left_join(dated, products, "product_id"), costs, "product_id")
+        enriched.upsert(full.select(*mt.ORDER_ITEM_COLUMNS, "loaded_at"), "order_item_id", progress={"batch": batch_id})
         batch.unpersist()
 
     run_available(_tagged(spark, raw_dir), store, handle, store.job)
-    _, versions = store.last()
-    emitted = store.read_output("enriched", ENRICHED_SCHEMA)
-    return emitted.unionByName(_enrich(open_t.read(versions), products, costs))
+    return enriched.read().select(*mt.ORDER_ITEM_COLUMNS) if enriched.versions else empty(spark, ENRICHED_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

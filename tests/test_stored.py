@@ -31,13 +31,21 @@ def test_changes_by_key_write_their_own_rows_only(spark, tmp_path):
         expected |= change
         assert {r.id: r.n for r in table.read().collect()} == expected
         added = [f for f in os.listdir(tmp_path / "t/data") if f not in before]
-        # Only now and then is the whole table stored anew.
-        assert len(added) == (2 if step == 7 else 1) and len(table.versions[-1]["parts"]) <= stored.MOST_PARTS
+        # Every fourth change merges the last ones; the thousand first rows stay where they are.
+        assert len(added) == (2 if step % 4 == 3 else 1) and len(table.versions[-1]["parts"]) <= 6
+        assert table.versions[-1]["parts"][0] == table.versions[0]["parts"][0]
     again = StoredTable(spark, str(tmp_path / "t"))
     assert {r.id: r.n for r in again.read().collect()} == expected and again.progress == {"loads": 1}
     assert again.read(0).count() == 1000
 
 
+def test_appended_rows_add_up(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "t"))
+    for n in range(22):
+        table.append(frame(spark, ("a", None, n)))
+    assert plain(table) == [("a", "None", n) for n in range(22)] and [p["level"] for p in table.versions[-1]["parts"]] == [9, 2, 1, 0]
+
+
 def test_days_outside_the_range_stay_as_stored(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "t"))
     table.replace(frame(spark, ("a", "2024-12-31", 1), ("a", "2025-01-01", 1), ("b", "2025-01-31", 1), ("a", "2025-02-01", 1), ("a", None, 1)))

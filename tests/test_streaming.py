@@ -68,7 +68,15 @@ def test_stream_survives_restart_and_matches_batch(spark, feed, sf_odd, job, sql
     assert_same_bag(again, sf_odd, sql)
 
 
-def test_item_stream_with_lagging_orders_matches_batch(spark, sf_odd, tmp_path):
+#: Files of each delivery.  First the orders lag one delivery behind their items; then the newest files come first.
+LAGGING = [[("raw_items", 0)], [("raw_orders", 0), ("raw_items", 1)], [("raw_orders", 1), ("raw_items", 2)],
+           [("raw_orders", 2), ("raw_items", 3)], [("raw_orders", 3)]]
+BACKWARDS = [[("raw_orders", 3), ("raw_items", 2)], [("raw_items", 3), ("raw_items", 0)], [("raw_orders", 1)],
+             [("raw_orders", 2), ("raw_items", 1)], [("raw_orders", 0)]]
+
+
+@pytest.mark.parametrize("schedule", [LAGGING, BACKWARDS], ids=["lagging", "backwards"])
+def test_item_stream_does_not_depend_on_the_order_of_files(spark, sf_odd, tmp_path, schedule):
     root = str(tmp_path / "raw4")
     for t in STATIC:
         spark.read.parquet(os.path.join(sf_odd, f"{t}.parquet")).write.parquet(os.path.join(root, f"{t}.parquet"))
@@ -76,10 +84,6 @@ def test_item_stream_with_lagging_orders_matches_batch(spark, sf_odd, tmp_path):
         t: list(_chunks(spark.read.parquet(os.path.join(sf_odd, f"{t}.parquet"))))
         for t in ("raw_orders", "raw_items")
     }
-    # Each feed arrives in load order, the orders one delivery behind the items,
-    # so many items must wait for their orders.
-    schedule = [[("raw_items", 0)], [("raw_orders", 0), ("raw_items", 1)], [("raw_orders", 1), ("raw_items", 2)],
-                [("raw_orders", 2), ("raw_items", 3)], [("raw_orders", 3)]]
     for run in schedule:
         for t, i in run:
             parts[t][i].coalesce(1).write.mode("append").parquet(os.path.join(root, f"{t}.parquet"))
