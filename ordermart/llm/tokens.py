@@ -10,7 +10,7 @@ Store layout (Parquet tables below one folder, so any file system that Spark
 writes to will do):
 
 * ``dictionary``: hash and bytes of the shared dictionary;
-* ``blocks``: frames and their index, in ascending order of document id;
+* ``blocks``: frames and their index, with the first and last document id, in ascending order of id;
 * ``starts``: for each part of the order, the number of tokens before it.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -52,6 +53,13 @@ def _tokenizer(tokenizer_json: str) -> Tokenizer:
     return Tokenizer.from_str(tokenizer_json)
 
 
+@lru_cache(maxsize=1)
+def _marked_letters() -> str:
+    """Letters such as İ whose normal form in lower case ends in a mark, which is encoded with what follows it."""
+    letters = filter(str.isalpha, map(chr, range(0x10000)))
+    return "".join(c for c in letters if not unicodedata.normalize("NFC", c).lower()[-1].isalpha())
+
+
 class Encoder:
     """Token ids of whole texts, each followed by the end id.
 
@@ -82,8 +90,8 @@ class Encoder:
             for found in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False):
                 yield np.array([*found.ids, self.end_id], np.uint32)
             return
-        # A full stop or comma is always encoded apart from the word before it.
-        spaced = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"(\pL)([.,]) ", r"\1 \2 ")
+        # A full stop or comma is encoded apart from a letter before it.
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), rf"([^\PL{_marked_letters()}])([.,]) ", r"\1 \2 ")
         words = pc.split_pattern(spaced, " ")
         coded = words.flatten().dictionary_encode()
         table, begins, sizes = self._encode_words(coded.dictionary)
@@ -96,7 +104,8 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of some words back to back, with the place of each word's first id and their number."""
-        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        marked = pc.match_substring_regex(words, f"[{_marked_letters()}]")
+        plain = pc.and_not(pc.utf8_is_alpha(words), marked).to_numpy(zero_copy_only=False)
         # Words of letters are encoded as one text and cut where a token ends a word.
         joined = " ".join(words.filter(pa.array(plain)).to_pylist())
         ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
@@ -147,8 +156,8 @@ def write_tokens(
         f"{path}/dictionary"
     )
     shared = spark.sparkContext.broadcast((tokenizer_json, dictionary))
-    fields = ["part", "dictionary", "keys", "offsets", "starts", "frames"]
-    types = [pa.int32(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
+    fields = ["part", "dictionary", "first", "last", "keys", "offsets", "starts", "frames"]
+    types = [pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -159,7 +168,8 @@ def write_tokens(
         keys, offsets, starts, frames = [], [0], [0], []
 
         def block() -> pa.RecordBatch:
-            row = [part, name, keys, offsets, starts, b"".join(frames)]
+            known = [key for key in keys if key is not None] or [None]
+            row = [part, name, known[0], known[-1], keys, offsets, starts, b"".join(frames)]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=fields)
 
         for batch in batches:
@@ -177,7 +187,7 @@ def write_tokens(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("key"), F.xxhash64("text")]
     ordered = docs.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    schema = "part int, dictionary string, keys array<long>, offsets array<int>, starts array<long>, frames binary"
+    schema = "part int, dictionary string, first long, last long, keys array<long>, offsets array<int>, starts array<long>, frames binary"
     ordered.mapInArrow(pack, schema).write.parquet(f"{path}/blocks")
 
     sizes = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.max(F.element_at("starts", -1)).alias("n"))
@@ -189,11 +199,11 @@ def write_tokens(
 def read_frames(spark: SparkSession, path: str, key: int | None = None) -> DataFrame:
     """``key``, ``start`` (tokens before it in the store), ``n_tokens`` and the packed ``frame`` of each document.
 
-    With ``key``, only blocks that can hold it are opened, and only its frame is cut out.
+    With ``key``, the scan skips blocks whose first and last key cannot enclose it, and only its frame is cut out.
     """
     blocks = spark.read.parquet(f"{path}/blocks")
     if key is not None:
-        blocks = blocks.where(F.array_contains("keys", F.lit(key).cast("long")))
+        blocks = blocks.where((F.col("first") <= key) & (F.col("last") >= key))
     starts = spark.read.parquet(f"{path}/starts")
     rows = F.transform(
         "keys",

@@ -7,6 +7,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -154,6 +155,32 @@ def test_stored_ids_equal_the_tokenizers(spark, sf_small):
         start += len(ids)
 
 
+def test_words_encoded_once_give_the_tokenizers_ids():
+    # Made-up texts of random letters, marks, digits and punctuation of many scripts, with words of one letter.
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    rng = np.random.default_rng(11)
+    scripts = [(32, 127), (160, 0x250), (0x300, 0x370), (0x370, 0x530), (0x590, 0x700), (0x900, 0xE00), (0x1E00, 0x2070), (0x3040, 0x3100), (0xAC00, 0xAD00), (0xFB00, 0xFB50), (0x1F600, 0x1F650)]
+    texts = ["İSTANBULDAYİ. Aİ, \u0958. \u0958x,\n\u0958\u0307."]
+    for _ in range(4000):
+        low, high = scripts[rng.integers(len(scripts))]
+        pool = [*map(chr, rng.integers(low, high, 8)), *" .,\n İaI'"]
+        texts.append("".join(rng.choice(pool, rng.integers(1, 40))))
+    by_word, whole = (tokens.Encoder(definition, 1, kind).encode(pa.array(texts)) for kind in (True, False))
+    wrong = [text for text, a, b in zip(texts, by_word, whole, strict=True) if a.tolist() != b.tolist()]
+    assert not wrong
+
+
+def test_one_document_is_read_without_the_other_blocks(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", 2000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens.write_tokens(spark.read.parquet(f"{sf_small}/documents.parquet"), str(tmp_path / "t"), file.read(), by_word=True)
+    every = {r.key: bytes(r.frame) for r in tokens.read_frames(spark, str(tmp_path / "t")).collect()}
+    one = tokens.read_frames(spark, str(tmp_path / "t"), 17)
+    assert [(r.key, bytes(r.frame)) for r in one.collect()] == [(17, every[17])]
+    assert "LessThanOrEqual(first,17)" in one._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archive_gives_back_exact_records(spark, tmp_path):
     pages = [(3, "http://a", "same"), (1, "http://b\r\nX: y", "same"), (2, None, None), (4, "http://c", "é")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
