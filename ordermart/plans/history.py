@@ -66,7 +66,7 @@ def orders_change_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     Loads since the last run are taken into the stored history; others are not read again.
     """
     raw = read_raw(spark, raw_dir, "raw_orders")
-    table = StoredTable(spark, workspace(spark, "history", source_tag(raw_dir), "orders"))
+    table = StoredTable(spark, workspace(spark, "history", source_tag(raw_dir), "orders"), keep=2)
     load, counts = unseen_loads(raw, table.progress)
     if load is not None:
         record_changes(table, load, counts)

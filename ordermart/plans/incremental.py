@@ -26,7 +26,7 @@ from ordermart.workspace import materialize, source_tag, workspace
 def orders_upsert_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge raw order loads into a stored orders table, newest load winning."""
     raw = read_raw(spark, raw_dir, "raw_orders")
-    table = StoredTable(spark, workspace(spark, "incremental", source_tag(raw_dir), "orders"))
+    table = StoredTable(spark, workspace(spark, "incremental", source_tag(raw_dir), "orders"), keep=2)
     load, counts = unseen_loads(raw, table.progress)
     if load is not None:
         merge_latest(table, load, progress=counts)
@@ -50,7 +50,7 @@ def incremental_order_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     raw = {table: read_raw(spark, raw_dir, table) for table in ("raw_orders", "raw_items", "raw_products", "raw_supplies")}
     root = workspace(spark, "incremental", source_tag(raw_dir), "order_marts")
-    orders, items, catalogue, mart = (StoredTable(spark, f"{root}/{name}") for name in ("orders", "items", "catalogue", "mart"))
+    orders, items, catalogue, mart = (StoredTable(spark, f"{root}/{name}", keep=2) for name in ("orders", "items", "catalogue", "mart"))
 
     new_orders, order_counts = unseen_loads(raw["raw_orders"], mart.progress.get("orders", {}))
     new_items, item_counts = unseen_loads(raw["raw_items"], mart.progress.get("items", {}))

@@ -35,11 +35,11 @@ class StoredTable:
     """The table in the folder ``root``; ``versions`` are those that can be read, newest last.
 
     ``progress`` is what the writer wants to remember with the newest version, such as
-    the loads that it holds.
+    the loads that it holds.  With ``keep``, each change forgets all but that many versions.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        self.spark, self.root, self.keep = spark, root.rstrip("/"), keep
         self.step, self.versions, self.progress = 0, [], {}
         if path_exists(spark, f"{self.root}/_log"):
             last = spark.read.parquet(f"{self.root}/_log").orderBy(F.col("step").desc()).first()
@@ -57,9 +57,9 @@ class StoredTable:
         """Add ``rows`` to the table."""
         self._change(rows, {}, label, progress)
 
-    def upsert(self, rows: DataFrame, key: str, label: str = "", progress: dict | None = None) -> None:
-        """Put ``rows`` in the place of all rows that share a ``key`` with them."""
-        self._change(rows, {"key": key}, label, progress)
+    def upsert(self, rows: DataFrame, key: str | list[str], label: str = "", progress: dict | None = None) -> None:
+        """Put ``rows`` in the place of all rows that share a ``key`` (one or more columns) with them."""
+        self._change(rows, {"key": [key] if isinstance(key, str) else key}, label, progress)
 
     def replace_days(self, rows: DataFrame, column: str, first: str, last: str, label: str = "", progress: dict | None = None) -> None:
         """Put ``rows`` in the place of all rows with a ``column`` from day ``first`` to ``last``; other days stay as stored."""
@@ -99,8 +99,8 @@ class StoredTable:
         for part in parts:
             new = self.spark.read.schema(StructType.fromJson(part["schema"])).parquet(f"{self.root}/data/{part['folder']}")
             if rows is not None and "key" in part:
-                keys = new.select(F.col(part["key"]).alias("__key"))
-                rows = rows.join(keys, F.col(part["key"]).eqNullSafe(F.col("__key")), "left_anti")
+                keys = new.select(*[F.col(c).alias(f"__{c}") for c in part["key"]])
+                rows = rows.join(keys, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in part["key"]], "left_anti")
             elif rows is not None and "days" in part:
                 day = F.col(part["days"])
                 rows = rows.where(day.isNull() | ~day.between(part["first"], part["last"]))
@@ -122,7 +122,7 @@ class StoredTable:
         return {"folder": folder, "schema": rows.schema.jsonValue(), "level": level}
 
     def _commit(self, parts: list[dict], label: str, progress: dict | None) -> None:
-        self.versions.append({"label": label, "parts": parts})
+        self.versions = [*self.versions, {"label": label, "parts": parts}][-(self.keep or 0) :]
         self.progress = self.progress if progress is None else progress
         self._record()
 

@@ -68,17 +68,6 @@ class StreamStore:
         )
         return (row[0].batch_id, dict(row[0].versions)) if row else (-1, {})
 
-    def read(self, versions: dict, name: str, schema) -> DataFrame:
-        path = versions.get(name)
-        if path is None:
-            return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def write(self, df: DataFrame, name: str) -> str:
-        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
     def commit(self, batch_id: int, versions: dict, outputs: dict | None = None) -> None:
         """Record a finished batch: its state versions and the output attempts it wrote."""
         literal_rows(self.spark, _COMMIT_SCHEMA, [(batch_id, versions, outputs or {})]).coalesce(1).write.mode(

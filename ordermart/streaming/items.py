@@ -78,7 +78,7 @@ def _order_dates(items: DataFrame, versions: DataFrame) -> DataFrame:
 def stream_items_enrich(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Enrich streamed items with order date and catalogue, taking orders and corrections loaded within 40 days."""
     store = StreamStore(spark, raw_dir, "items_enrich")
-    orders, enriched = (StoredTable(spark, f"{store.root}/{name}") for name in ("orders", "enriched"))
+    orders, enriched = (StoredTable(spark, f"{store.root}/{name}", keep=2) for name in ("orders", "enriched"))
     products = st.stage_products(read_raw(spark, raw_dir, "raw_products")).drop("product_description")
     costs = mt.supply_cost_by_product(st.stage_supplies(read_raw(spark, raw_dir, "raw_supplies")))
 

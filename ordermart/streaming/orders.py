@@ -1,11 +1,9 @@
 """Streaming jobs over the raw order feed.
 
 Every job keeps the current version of each order (the row with the latest
-``loaded_at``) in stored state bucketed by order id.  A micro-batch reads and
-rewrites only the buckets of the orders it carries, and turns each change of
-version into two delta rows: the old version with sign -1 and the new one
-with sign +1 (an unchanged order cancels out).  Results are maintained from
-those deltas:
+``loaded_at``) in a stored table.  A micro-batch writes only the orders it carries.
+Each change of version becomes two delta rows, the old version with sign -1 and the
+new one with sign +1 (an unchanged order cancels out), and results are kept from those:
 
 * daily figures add the signed counts and sums per day, keeping counts of
   non-NULL amounts so that an all-NULL sum stays NULL;
@@ -13,8 +11,9 @@ those deltas:
   account holds at most one row per calendar day), from which order count,
   first and last day and spend are recomputed for the touched customers.
 
-Corrections and late rows thus update exactly the day or customer they
-belong to, at a cost that follows the batch, not the state.
+Corrections and late rows thus update exactly the day or customer they belong to.
+Every table records the micro-batch it holds.  If a run fails between two tables, the
+replayed batch finds the first one done and takes the deltas from its last two versions.
 """
 
 from __future__ import annotations
@@ -22,61 +21,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.frames import empty
 from ordermart.functions import cents_to_dollars, to_day
 from ordermart.operators import staging as st
-from ordermart.operators.versions import latest_by_key
 from ordermart.plans.checks import assess_orders
+from ordermart.plans.history import merge_latest
+from ordermart.sinks import StoredTable
 from ordermart.sources import raw_schema, read_raw
 from ordermart.streaming.common import StreamStore, raw_stream, run_available
-from ordermart.streaming.state import BucketedTable
 
 ORDERS = raw_schema("raw_orders")
-ORDERS_DDL = (
-    "id string, customer string, ordered_at timestamp_ntz, store_id string, subtotal bigint, "
-    "tax_paid bigint, order_total bigint, loaded_at timestamp_ntz"
-)
 
 
-def current_orders_table(store: StreamStore) -> BucketedTable:
-    return BucketedTable(store, "current_orders", ORDERS_DDL, "id")
+def _tables(store: StreamStore, *names: str) -> list[StoredTable]:
+    return [StoredTable(store.spark, f"{store.root}/{name}", keep=2) for name in names]
+
+
+def _holds(table: StoredTable, batch_id: int) -> bool:
+    return table.progress.get("batch", -1) >= batch_id
 
 
-def apply_versions(store: StreamStore, versions: dict, batch: DataFrame):
+def apply_versions(orders: StoredTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge a batch into the current versions.
 
-    Returns the commit updates for the rewritten buckets and the signed
-    deltas (``__sign`` -1 for a replaced version, +1 for its replacement).
+    Returns the signed deltas: ``__sign`` -1 for a replaced version, +1 for its replacement.
     """
-    table = current_orders_table(store)
-    latest = latest_by_key(batch.select(*ORDERS.fieldNames()), "id", "loaded_at")
-    touched = table.touched(latest, "id")
-    if not touched:
-        return {}, None
-    old = table.read(versions, touched)
-    updates = table.write(latest_by_key(old.unionByName(latest), "id", "loaded_at"), touched)
-    ids = latest.select(F.col("id").alias("__id"))
-    before = old.join(ids, old["id"] == ids["__id"], "left_semi")
-    new = table.read(updates, touched)
-    after = new.join(ids, new["id"] == ids["__id"], "left_semi")
-    deltas = before.withColumn("__sign", F.lit(-1)).unionByName(after.withColumn("__sign", F.lit(1)))
-    return updates, deltas
+    if not _holds(orders, batch_id):
+        merge_latest(orders, batch.select(*ORDERS.fieldNames()), progress={"batch": batch_id})
+    ids = batch.select(F.col("id").alias("__id"))
+    signs = {-1: -2, 1: -1} if len(orders.versions) > 1 else {1: -1}
+    parts = [
+        orders.read(version).join(ids, F.col("id").eqNullSafe(F.col("__id")), "left_semi").withColumn("__sign", F.lit(sign))
+        for sign, version in signs.items()
+    ]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _run(store: StreamStore, raw_dir: str, handle, tables: list[StoredTable]) -> None:
+    """Process all new rows, then remove what this run has stored in between."""
+    run_available(raw_stream(store.spark, raw_dir, "raw_orders"), store, handle, store.job)
+    for table in tables:
+        table.clean_up(keep=2)
+
+
+def _merged(table: StoredTable, change: DataFrame, keys: list[str]) -> DataFrame:
+    """``change`` added to the stored figures of the same keys."""
+    if table.versions:
+        touched = change.select(*[F.col(c).alias(f"__{c}") for c in keys])
+        change = change.unionByName(table.read().join(touched, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys], "left_semi"))
+    return change.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in change.schema.fields if f.name not in keys])
 
 
 def stream_orders_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Upsert the order stream into a staged table holding each order's current version."""
     store = StreamStore(spark, raw_dir, "orders_ingest")
+    (orders,) = _tables(store, "current_orders")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done, versions = store.last()
-        if batch_id <= done:
-            return
-        updates, _ = apply_versions(store, versions, batch)
-        store.commit(batch_id, {**versions, **updates})
+        if not _holds(orders, batch_id):
+            merge_latest(orders, batch, progress={"batch": batch_id})
 
-    run_available(raw_stream(spark, raw_dir, "raw_orders"), store, handle, store.job)
-    _, versions = store.last()
-    current = current_orders_table(store).read(versions)
-    return st.stage_orders(current).join(current.select(F.col("id").alias("order_id"), "loaded_at"), "order_id")
+    _run(store, raw_dir, handle, [orders])
+    current = orders.read() if orders.versions else empty(spark, ORDERS)
+    # Staged beside its load time, row by row.
+    staged = st.stage_orders(current.withColumn("id", F.struct("id", "loaded_at")))
+    return staged.withColumn("loaded_at", F.col("order_id.loaded_at")).withColumn("order_id", F.col("order_id.id"))
 
 
 _AMOUNTS = ("subtotal", "tax_paid", "order_total")
@@ -101,81 +110,53 @@ def _present(amount: str):
 def stream_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Maintain daily order counts and revenue; late rows and corrections update their day."""
     store = StreamStore(spark, raw_dir, "daily_revenue")
-    sums = [F.sum(c).alias(c) for c in ["order_count"] + [x for a in _AMOUNTS for x in (a, f"{a}_n")]]
+    orders, daily = _tables(store, "current_orders", "daily")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done, versions = store.last()
-        if batch_id <= done:
+        if _holds(daily, batch_id):
             return
-        updates, deltas = apply_versions(store, versions, batch)
-        if deltas is not None:
-            change = deltas.groupBy(to_day("ordered_at").alias("order_date")).agg(
-                F.sum("__sign").alias("order_count"), *[c for a in _AMOUNTS for c in _signed(a)]
-            )
-            daily = (
-                store.read(versions, "daily", DAILY_STATE).unionByName(change)
-                .groupBy("order_date").agg(*sums)
-                .where(F.col("order_count") != 0)
-            )
-            updates["daily"] = store.write(daily, "daily")
-        store.commit(batch_id, {**versions, **updates})
+        change = apply_versions(orders, batch, batch_id).groupBy(to_day("ordered_at").alias("order_date"))
+        change = change.agg(F.sum("__sign").alias("order_count"), *[c for a in _AMOUNTS for c in _signed(a)])
+        daily.upsert(_merged(daily, change, ["order_date"]), "order_date", progress={"batch": batch_id})
 
-    run_available(raw_stream(spark, raw_dir, "raw_orders"), store, handle, store.job)
-    _, versions = store.last()
-    daily = store.read(versions, "daily", DAILY_STATE)
-    return daily.select("order_date", "order_count", *[_present(a) for a in _AMOUNTS])
+    _run(store, raw_dir, handle, [orders, daily])
+    days = daily.read() if daily.versions else empty(spark, DAILY_STATE)
+    return days.where("order_count != 0").select("order_date", "order_count", *[_present(a) for a in _AMOUNTS])
 
 
-CUSTOMER_DAYS = "customer string, day date, n bigint, order_total decimal(38,2), order_total_n bigint"
 SPEND_SCHEMA = (
     "customer_id string, order_count bigint, first_order_date date, last_order_date date, "
     "lifetime_spend decimal(26,2)"
 )
 
 
+def customer_spend(days: DataFrame) -> DataFrame:
+    """Order count, first and last day and spend of each customer from its days."""
+    return days.groupBy(F.col("customer").alias("customer_id")).agg(
+        F.sum("n").alias("order_count"),
+        F.min(F.when(F.col("n") != 0, F.col("day"))).alias("first_order_date"),
+        F.max(F.when(F.col("n") != 0, F.col("day"))).alias("last_order_date"),
+        F.when(F.sum("order_total_n") > 0, F.sum("order_total")).cast("decimal(26,2)").alias("lifetime_spend"),
+    )
+
+
 def stream_customer_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Keep each customer's order count and spend current from the order stream."""
     store = StreamStore(spark, raw_dir, "customer_spend")
-    days_t = BucketedTable(store, "customer_days", CUSTOMER_DAYS, "customer")
-    spend_t = BucketedTable(store, "spend", SPEND_SCHEMA, "customer_id")
+    orders, days, spend = _tables(store, "current_orders", "customer_days", "spend")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done, versions = store.last()
-        if batch_id <= done:
+        if _holds(spend, batch_id):
             return
-        updates, deltas = apply_versions(store, versions, batch)
-        if deltas is not None:
-            change = (
-                deltas.where(F.col("customer").isNotNull())
-                .groupBy("customer", to_day("ordered_at").alias("day"))
-                .agg(F.sum("__sign").alias("n"), *_signed("order_total"))
-            )
-            touched = days_t.touched(change, "customer")
-            if touched:
-                days = (
-                    days_t.read(versions, touched).unionByName(change)
-                    .groupBy("customer", "day")
-                    .agg(F.sum("n").alias("n"), F.sum("order_total").alias("order_total"),
-                         F.sum("order_total_n").alias("order_total_n"))
-                    .where(F.col("n") != 0)
-                )
-                day_updates = days_t.write(days, touched)
-                fresh = days_t.read(day_updates, touched)
-                spend = fresh.groupBy(F.col("customer").alias("customer_id")).agg(
-                    F.sum("n").alias("order_count"),
-                    F.min("day").alias("first_order_date"),
-                    F.max("day").alias("last_order_date"),
-                    F.when(F.sum("order_total_n") > 0, F.sum("order_total")).cast("decimal(26,2)").alias(
-                        "lifetime_spend"
-                    ),
-                )
-                updates.update(day_updates)
-                updates.update(spend_t.write(spend, touched))
-        store.commit(batch_id, {**versions, **updates})
-
-    run_available(raw_stream(spark, raw_dir, "raw_orders"), store, handle, store.job)
-    _, versions = store.last()
-    return spend_t.read(versions)
+        deltas = apply_versions(orders, batch, batch_id).where(F.col("customer").isNotNull())
+        if not _holds(days, batch_id):
+            change = deltas.groupBy("customer", to_day("ordered_at").alias("day")).agg(F.sum("__sign").alias("n"), *_signed("order_total"))
+            days.upsert(_merged(days, change, ["customer", "day"]), ["customer", "day"], progress={"batch": batch_id})
+        touched = days.read().join(deltas.select("customer"), "customer", "left_semi")
+        spend.upsert(customer_spend(touched), "customer_id", progress={"batch": batch_id})
+
+    _run(store, raw_dir, handle, [orders, days, spend])
+    return spend.read().where("order_count != 0") if spend.versions else empty(spark, SPEND_SCHEMA)
 
 
 QUARANTINE_SCHEMA = (
