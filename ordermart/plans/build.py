@@ -10,6 +10,7 @@ stored tables of its inputs, as a warehouse build does.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,13 @@ from ordermart.operators import marts as mt
 from ordermart.operators import quality as dq
 from ordermart.operators import staging as st
 from ordermart.operators.cleaning import clean_tables, screen_items, screen_orders
+from ordermart.plans import marts
 from ordermart.plans.marts import MART_CTES_SQL
-from ordermart.sinks import publish_table, publish_view
+from ordermart.sinks import clean_workspace, publish_table, publish_view
 from ordermart.sinks.publish import MART_SCHEMA
 from ordermart.sources import read_raw_tables
-from ordermart.workspace import materialize
+from ordermart.streaming.orders import stream_orders_ingest
+from ordermart.workspace import materialize, written_folders
 
 
 @dataclass(frozen=True)
@@ -170,6 +173,29 @@ def clean_and_build_all(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build(spark, raw_dir, raw_tables=tables)
 
 
+def refresh_and_clean(spark: SparkSession, raw_dir: str) -> list[str]:
+    """Store the seven marts and the streamed orders anew, then remove what that leaves behind.
+
+    Marts are stored whatever their checks say.  The stream takes in only rows it
+    has not read.  Returns the folders removed.
+    """
+    since = len(written_folders())
+    for job in (
+        marts.mart_order_items, marts.mart_orders, marts.mart_customers, marts.mart_daily_sales,
+        marts.mart_locations, marts.mart_products, marts.mart_supplies,
+    ):
+        job(spark, raw_dir)
+    publish_table(stream_orders_ingest(spark, raw_dir), "streamed_orders")
+    return clean_workspace(spark, since=since)
+
+
+def stored_row_counts(spark: SparkSession, database: str = MART_SCHEMA) -> DataFrame:
+    """Rows of each mart and of the streamed orders, read by name."""
+    names = [m.name for m in MODELS if m.materialization == "table"] + ["streamed_orders"]
+    counts = [spark.table(f"{database}.{name}").agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # ---------------------------------------------------------------------------
 # Rows of every model after cleaning, in plain SQL over the raw tables.
 

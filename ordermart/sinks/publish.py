@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.workspace import workspace
+from ordermart.workspace import note_written, remove_folder, workspace, written_folders
 
 #: Default catalog schema of the marts.
 MART_SCHEMA = "shop_marts"
@@ -66,7 +66,7 @@ def publish_table(
     ensure_database(spark, database)
     ensure_database(spark, versions)
     version = f"{name}_v{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:8]}"
-    location = workspace(spark, "tables", database, name, version)
+    location = note_written(workspace(spark, "tables", database, name, version))
 
     df.write.mode("errorifexists").format("parquet").save(location)
     spark.catalog.createTable(f"{versions}.{version}", path=location, source="parquet", schema=df.schema)
@@ -79,7 +79,31 @@ def publish_table(
         verb = "ALTER"
     spark.sql(f"{verb} VIEW {qualified} AS SELECT * FROM `{versions}`.`{version}`")
     # A reader may just have looked up the version before this one, so its name stays until the next publication.
-    earlier = sorted(t.name for t in spark.catalog.listTables(versions, f"{name}_v*") if len(t.name) == len(version))
+    stored = spark.sql(f"SHOW TABLES IN `{versions}` LIKE '{name}_v*'").collect()
+    earlier = sorted(t["tableName"] for t in stored if len(t["tableName"]) == len(version))
     for old in earlier[:-2]:
         spark.sql(f"DROP TABLE IF EXISTS `{versions}`.`{old}`")
     return spark.table(qualified)
+
+
+def clean_workspace(spark: SparkSession, database: str = MART_SCHEMA, since: int = 0) -> list[str]:
+    """Remove what earlier jobs of this process left behind, and return the folders removed.
+
+    Scratch copies go, and every version of a table of ``database`` but the one that
+    its name leads to, failed writes included.  Run it between jobs: a DataFrame
+    returned before may still read a scratch copy.  ``since`` (a number of
+    ``written_folders``) spares what was written before.  Stored tables that keep
+    versions clean up after themselves.
+    """
+    scratch, tables = workspace(spark, "scratch"), workspace(spark, "tables", database)
+    needed, versions = set(), f"{database}_versions"
+    if spark.catalog.databaseExists(versions):
+        newest: dict[str, str] = {}
+        for stored in sorted(t["tableName"] for t in spark.sql(f"SHOW TABLES IN `{versions}`").collect()):
+            name = stored.rsplit("_v", 1)[0]
+            if name in newest and f"{tables}/{name}/{newest[name]}" in written_folders(since):
+                spark.sql(f"DROP TABLE `{versions}`.`{newest[name]}`")
+            newest[name] = stored
+        needed = {f"{tables}/{name}/{stored}" for name, stored in newest.items()}
+    old = [path for path in written_folders(since) if path.startswith((f"{scratch}/", f"{tables}/")) and path not in needed]
+    return [path for path in old if remove_folder(spark, path)]

@@ -21,15 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.frames import literal_rows
-from ordermart.workspace import path_exists
+from ordermart.workspace import note_written, path_exists, remove_folder
 
 FANOUT = 4
 #: Merges after which a change counts as large as the whole table was at first.
 WHOLE = 9
 
-#: Folders that this process wrote; no other folder is ever removed.
-_WRITTEN: set[str] = set()
-
 
 class StoredTable:
     """The table in the folder ``root``; ``versions`` are those that can be read, newest last.
@@ -85,10 +82,7 @@ class StoredTable:
             name = folder.getName()
             if name in needed:
                 continue
-            own = f"{self.root}/data/{name}" in _WRITTEN
-            if own:
-                files.delete(folder, True)
-            (removed if own else left).append(name)
+            (removed if remove_folder(self.spark, f"{self.root}/data/{name}") else left).append(name)
         return removed, left
 
     def _parts(self) -> list[dict]:
@@ -117,8 +111,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, level: int) -> dict:
         folder = uuid.uuid4().hex
-        _WRITTEN.add(f"{self.root}/data/{folder}")
-        rows.write.parquet(f"{self.root}/data/{folder}")
+        rows.write.parquet(note_written(f"{self.root}/data/{folder}"))
         return {"folder": folder, "schema": rows.schema.jsonValue(), "level": level}
 
     def _commit(self, parts: list[dict], label: str, progress: dict | None) -> None:

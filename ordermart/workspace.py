@@ -66,6 +66,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+#: Folders that this process wrote, in order.  Clean-ups remove no others.
+_WRITTEN: list[str] = []
+
+
+def note_written(path: str) -> str:
+    """Remember ``path`` as a folder that this process is about to write, and return it."""
+    _WRITTEN.append(path)
+    return path
+
+
+def written_folders(since: int = 0) -> list[str]:
+    """Folders noted so far and not removed, from number ``since`` on (``len`` of an earlier answer)."""
+    return _WRITTEN[since:]
+
+
+def remove_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process wrote it; False, and nothing done, for any other."""
+    if path not in _WRITTEN:
+        return False
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    # The place stays taken, so that numbers given out before still hold.
+    _WRITTEN[_WRITTEN.index(path)] = ""
+    return True
+
+
 def source_tag(raw_dir: str) -> str:
     """Short stable tag of an input folder, so state of different inputs never mixes."""
     return hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -77,9 +103,9 @@ def materialize(df, label: str = "step"):
     This cuts the lineage like a reliable checkpoint, but computes the plan
     only once, and the result carries real file sizes for the optimizer.
     The folder is scratch space of this run; it is never read again by
-    another run.
+    another run, and ``sinks.clean_workspace`` removes it.
     """
     spark = df.sparkSession
-    path = workspace(spark, "scratch", f"{label}-{uuid.uuid4().hex}")
+    path = note_written(workspace(spark, "scratch", f"{label}-{uuid.uuid4().hex}"))
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.sinks import StoredTable, stored
+from ordermart import workspace
+from ordermart.sinks import StoredTable, clean_workspace, publish_table
 
 
 def rows(df):
@@ -79,6 +80,24 @@ def test_folders_of_other_runs_are_reported_and_stay(spark, tmp_path, monkeypatc
     table = StoredTable(spark, str(tmp_path / "t"))
     for n in range(2):
         table.replace(frame(spark, ("a", None, n)))
-    monkeypatch.setattr(stored, "_WRITTEN", set())
+    monkeypatch.setattr(workspace, "_WRITTEN", [])
     removed, left = table.clean_up(keep=1)
     assert not removed and len(left) == 1 and len(os.listdir(tmp_path / "t/data")) == 2
+
+
+def test_workspace_keeps_published_tables_only(spark):
+    since = len(workspace.written_folders())
+    before = publish_table(spark.range(2), "kept_from_before", "clean_db")
+    mark = len(workspace.written_folders())
+    for n in range(3):
+        publish_table(spark.range(n), "cleaned", "clean_db")
+    scratch = workspace.materialize(spark.range(4), "probe")
+    with pytest.raises(Exception):
+        publish_table(spark.range(4).select(F.raise_error(F.lit("broken load")).cast("long").alias("id")), "cleaned", "clean_db")
+    removed = clean_workspace(spark, "clean_db", since=mark)
+    # Two old versions, one scratch copy and one broken write.
+    assert len(removed) == 4 and not any(map(os.path.exists, removed))
+    assert spark.table("clean_db.cleaned").count() == 2 and before.count() == 2
+    assert clean_workspace(spark, "clean_db", since=since) == []
+    with pytest.raises(Exception):
+        scratch.count()
