@@ -131,5 +131,7 @@ def document_shards(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def shard_corpus(spark: SparkSession, docs: DataFrame, raw_dir: str) -> DataFrame:
     """The documents with ``shard`` and ``slot``, in place of columns of these names."""
-    kept = [name for name in docs.columns if name not in ("shard", "slot", "hilbert")]
-    return shard(docs.select(*kept), DIMENSIONS, [F.col("doc_id")]).select(*kept, "shard", "slot")
+    kept = [name for name in docs.columns if name not in ("shard", "slot")]
+    own = "__own_hilbert"
+    placed = shard(docs.select(*kept).withColumnRenamed("hilbert", own), DIMENSIONS, [F.col("doc_id")])
+    return placed.select(*[F.col(own).alias(name) if name == "hilbert" else F.col(name) for name in kept], "shard", "slot")

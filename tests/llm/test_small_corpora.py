@@ -60,7 +60,7 @@ STAGES = [quality.drop_low_quality, simhash.drop_near_duplicates, decontaminatio
 
 @pytest.mark.parametrize("stage", STAGES, ids=lambda stage: stage.__name__)
 def test_stages_keep_columns_with_clashing_names(spark, odd_dir, odd_docs, stage):
-    extra = odd_docs.withColumns({name: F.lit(1) for name in ("code", "measures", "component", "kept", "size", "copies")})
+    extra = odd_docs.withColumns({name: F.lit(1) for name in ("code", "measures", "component", "kept", "size", "copies", "hilbert")})
     out = stage(spark, extra, odd_dir)
     assert out.columns[: len(extra.columns)] == extra.columns
     assert {r.doc_id for r in out.collect()} <= set(range(len(ODD_TEXTS)))
