@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROLE, TEXT, NEXT, END = "<|role|>", "<|text|>", "<|next|>", "<|end|>"
+_RUN = 128
 
 
 def escape(text: Column) -> Column:
@@ -31,19 +32,22 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def _blocks(turns: Column) -> Column:
-    """Merge adjacent turns of one role: an array of ``role`` and ``texts``."""
+def _running_totals(sizes: Column) -> Column:
+    """The sum of all ``sizes`` before each one, and at last the sum of all.
 
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.get(blocks, F.size(blocks) - 1)
-        longer = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        fresh = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        same = (F.size(blocks) > 0) & last["role"].eqNullSafe(turn["role"])
-        return F.when(same, F.concat(F.slice(blocks, 1, F.greatest(F.size(blocks) - 1, F.lit(0))), F.array(longer))).otherwise(
-            F.concat(blocks, F.array(fresh))
-        )
+    Each step of an aggregation copies the array that it has built, so long
+    arrays are summed in runs of ``_RUN`` numbers, and then the runs.
+    """
+
+    def totals(values: Column) -> Column:
+        first = F.array(F.lit(0).cast("long"))
+        return F.aggregate(values, first, lambda seen, size: F.concat(seen, F.array(F.element_at(seen, -1) + size)))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
+    runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(sizes) / _RUN).cast("int")), lambda i: totals(F.slice(sizes, i * _RUN + 1, _RUN)))
+    before = totals(F.transform(runs, lambda run: F.element_at(run, -1)))
+    # A run's last number is the next one's first.
+    inside = F.zip_with(runs, F.slice(before, 1, F.size(runs)), lambda run, base: F.transform(F.slice(run, 1, F.size(run) - 1), lambda n: n + base))
+    return F.concat(F.flatten(inside), F.array(F.element_at(before, -1)))
 
 
 def format_conversations(
@@ -52,8 +56,9 @@ def format_conversations(
     """One row for each ``key``: ``formatted`` and ``loss_spans`` (``start`` from 0, ``length``).
 
     A NULL text or role is empty.  Turns without a number come first, and turns
-    with the same number are in order of role and text.  All turns of a
-    conversation make one text, so they meet in one task.
+    with the same number are in order of role and text.  Turns without a key are
+    one conversation.  All turns of a conversation make one text, so they meet in
+    one task; its work grows with their number.
     """
     item = F.struct(
         F.col(turn).alias("turn"),
@@ -61,53 +66,36 @@ def format_conversations(
         escape(F.coalesce(F.col(text), F.lit(""))).alias("text"),
     )
     grouped = rows.groupBy(F.col(key).alias("__key")).agg(F.sort_array(F.collect_list(item)).alias("turns"))
-    # Pieces alternate between marks and texts; a piece is trained on or not.
-    pieces = F.flatten(
-        F.transform(
-            "blocks",
-            lambda block: F.concat(
-                F.array(_piece(F.concat(F.lit(ROLE), block["role"], F.lit(TEXT)), F.lit(False))),
-                F.flatten(
-                    F.transform(
-                        block["texts"],
-                        lambda t, i: F.array(
-                            _piece(F.when(i > 0, F.lit(NEXT)).otherwise(F.lit("")), F.lit(False)), _piece(t, block["role"] == trained)
-                        ),
-                    )
-                ),
-                F.array(_piece(F.lit(END), F.lit(False))),
-            ),
-        )
-    )
-    spans = F.aggregate(
+
+    def marked(turn: Column, i: Column) -> Column:
+        """A turn behind its mark; it joins the block before it if that has the same role."""
+        before = F.get(F.col("turns"), i - 1)["role"]
+        opening = F.concat(F.lit(ROLE), turn["role"], F.lit(TEXT))
+        mark = F.when(i == 0, opening).when(before == turn["role"], F.lit(NEXT)).otherwise(F.concat(F.lit(END), opening))
+        return F.struct(mark.alias("mark"), turn["text"].alias("text"), (turn["role"] == trained).alias("loss"))
+
+    sizes = F.transform("pieces", lambda piece: F.length(piece["mark"]) + F.length(piece["text"]))
+    spans = F.zip_with(
         "pieces",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
-        lambda seen, piece: F.struct(
-            (seen["at"] + F.length(piece["text"])).alias("at"),
-            F.when(
-                piece["loss"],
-                F.concat(seen["spans"], F.array(F.struct(seen["at"].alias("start"), F.length(piece["text"]).alias("length")))),
-            )
-            .otherwise(seen["spans"])
-            .alias("spans"),
+        F.slice("ends", 2, F.size("pieces")),
+        lambda piece, end: F.struct(
+            (end - F.length(piece["text"])).cast("int").alias("start"), F.length(piece["text"]).alias("length"), piece["loss"].alias("loss")
         ),
-        lambda seen: seen["spans"],
     )
     return (
-        grouped.select("__key", _blocks(F.col("turns")).alias("blocks"))
-        .select("__key", pieces.alias("pieces"))
+        grouped.select("__key", F.transform("turns", marked).alias("pieces"))
+        .select("__key", "pieces", sizes.alias("sizes"))
+        .select("__key", "pieces", _running_totals(F.col("sizes")).alias("ends"))
         .select(
             F.col("__key").alias(key),
-            F.array_join(F.transform("pieces", lambda piece: piece["text"]), "").alias("formatted"),
-            spans.alias("loss_spans"),
+            F.concat(F.array_join(F.transform("pieces", lambda piece: F.concat(piece["mark"], piece["text"])), ""), F.lit(END)).alias("formatted"),
+            F.transform(
+                F.filter(spans, lambda span: span["loss"]), lambda span: F.struct(span["start"].alias("start"), span["length"].alias("length"))
+            ).alias("loss_spans"),
         )
     )
 
 
-def _piece(text: Column, loss: Column) -> Column:
-    return F.struct(text.alias("text"), loss.alias("loss"))
-
-
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted text: an array of ``role`` and ``text``."""
     blocks = F.filter(F.split(formatted, r"<\|role\|>"), lambda block: block != "")
