@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 from decimal import Decimal
 
 import duckdb
 
 RAW = ("raw_customers", "raw_stores", "raw_products", "raw_supplies", "raw_orders", "raw_items")
+WHOLESALE = ("customer", "orders", "lineitem", "part")
 
 
 def norm(v):
@@ -29,7 +31,7 @@ def norm(v):
 
 def duck_rows(raw_dir: str, sql: str):
     con = duckdb.connect()
-    for t in RAW:
+    for t in [*RAW, *(t for t in WHOLESALE if os.path.exists(f"{raw_dir}/{t}.parquet"))]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{raw_dir}/{t}.parquet')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
