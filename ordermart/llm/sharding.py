@@ -114,8 +114,22 @@ def shard(rows: DataFrame, dimensions: tuple[str, ...], ties: list[Column], shar
     return placed.withColumn("shard", number).withColumn("slot", F.col("__gpos") - first).drop("__gpos")
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write rows that have ``shard`` and ``slot`` to new folders ``shard=0``, ``shard=1`` and so on.
+
+    Rows stay in curve order, so every file and row group holds narrow ranges of all
+    dimensions, and a reader's filters on any of them skip most of the data.  ``shard``
+    has placed neighbours on the curve in the same partition already; nothing is shuffled.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def document_shards(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Shard and slot of every document, by language, source and length."""
+    """Shard and slot of every document, by language, source and length.
+
+    A NULL text has size 1, and NULL metadata comes first.  Rows in the same cell are in
+    order of id, checksum and size; those that share all three can swap slots.
+    """
     docs = spark.read.parquet(f"{raw_dir}/documents.parquet")
     narrow = docs.select(
         "doc_id",

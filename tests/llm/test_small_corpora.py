@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -265,3 +266,24 @@ def test_hilbert_curve_visits_neighbours(spark, sides, bits):
     placed = cells.select(sharding.hilbert_index([F.col(c) for c in cells.columns], bits).alias("at"), *cells.columns).orderBy("at").collect()
     assert [r[0] for r in placed] == list(range(side**sides))
     assert all(sum(abs(x - y) for x, y in zip(a[1:], b[1:])) == 1 for a, b in zip(placed, placed[1:]))
+
+
+def test_written_shards_let_filters_skip_data(spark, tmp_path):
+    # Made up: every mix of four languages, eight sources and 64 lengths, in no order.
+    rows = spark.range(2048).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("l"), F.col("id") % 4).alias("lang"),
+        F.concat(F.lit("s"), F.floor(F.col("id") / 4) % 8).alias("source"),
+        F.floor(F.col("id") / 32).alias("n_chars"),
+    ).orderBy(F.rand(1))
+    stored = str(tmp_path / "rows")
+    rows.write.parquet(stored)
+    sharding.write_shards(sharding.shard_corpus(spark, spark.read.parquet(stored), ""), str(tmp_path / "shards"))
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert {tuple(r) for r in back.select(*rows.columns).collect()} == {tuple(r) for r in rows.collect()}
+    assert [r["count"] for r in back.groupBy("shard").count().collect()] == [256] * 8
+    files = [pq.ParquetFile(f).metadata.row_group(0) for f in (tmp_path / "shards").glob("shard=*/*.parquet")]
+    names = [files[0].column(i).path_in_schema for i in range(files[0].num_columns)]
+    for name, value in (("lang", "l1"), ("source", "s5"), ("n_chars", 40)):
+        ranges = [group.column(names.index(name)).statistics for group in files]
+        assert sum(found.min <= value <= found.max for found in ranges) <= len(files) * 0.6
