@@ -14,6 +14,10 @@ that changes language halfway is not taken for noise:
    plus a multiple of their spread, wider for short texts.  Text above the band does not read like the
    language; text below it repeats itself or is set in one pattern.
 
+A second model knows the order of words.  It has each language's frequent words, and
+classes for all others by their capital and their punctuation mark.  A text whose words
+do not foretell the next ones, as those of clean texts do, has them in no order.
+
 A text is scored as if the models had not read it: n-grams that no other text has
 count as unseen.  The band of a language with few documents leans towards that of
 all documents, the more the fewer it has.
@@ -24,7 +28,8 @@ scored in groups whose models stay below it, one group after another.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -48,7 +53,13 @@ PRIOR_CHARACTERS = 300
 #: A language's own band counts as much as that of all documents when it has this many.
 PRIOR_DOCUMENTS = 30
 
+#: Words with at least this share of a language's words are told apart by the model of their order.
+WORD_SHARE = 1 / 1000
+#: As ``PRIOR_CHARACTERS``, for the order of words.
+PRIOR_WORDS = 100
+
 _BITS = 6
+_WORD_BITS = 10
 _STEP = 1 << 20
 _SYMBOLS = b"#*$%&|<>"
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -93,13 +104,18 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 def count_ngrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Four-gram counts of each language over every text: ``lang``, ``code``, ``n``."""
+    # Texts meet at three spaces, so that none continues the one before.
+    return _count_codes(docs, text, lang, lambda label, texts: _ngrams(b"   ".join(texts)))
+
+
+def _count_codes(docs: DataFrame, text: str, lang: str, read: Callable[[str, list[bytes]], Iterable[np.ndarray]]) -> DataFrame:
+    """How often each language has every packed n-gram that ``read`` finds in some of its texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
         def add(label: str, texts: list[bytes]) -> None:
-            # Texts meet at three spaces, so that none continues the one before.
-            parts = [np.unique(codes, return_counts=True) for codes in _ngrams(b"   ".join(texts))]
+            parts = [np.unique(codes, return_counts=True) for codes in read(label, texts)]
             totals[label] = _merge([*parts, *([totals[label]] if label in totals else [])])
 
         waiting: dict[str, list[bytes]] = {}
@@ -124,6 +140,61 @@ def count_ngrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
     return rows.mapInArrow(count, "lang string, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
 
+class WordClasses(dict):
+    """Numbers of frequent words; other words get one of four numbers for their looks."""
+
+    def __init__(self, words: Iterable[bytes] = ()):
+        super().__init__((word, i) for i, word in enumerate(words, 4))
+
+    def __missing__(self, word: bytes) -> int:
+        capital = word[:1].isupper() if word[0] < 128 else word[:4].decode(errors="ignore")[:1].isupper()
+        return capital + 2 * (word[-1] in b".,;:!?")
+
+    def __reduce__(self):
+        return WordClasses, (list(self),)
+
+    def pairs(self, text: bytes) -> np.ndarray:
+        """Each word's number packed behind that of the word before it."""
+        words = text.split()
+        numbers = np.fromiter(map(self.__getitem__, words), np.uint32, len(words))
+        return (numbers[:-1] << np.uint32(_WORD_BITS)) | numbers[1:]
+
+
+def frequent_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, WordClasses]:
+    """The words with a share of ``WORD_SHARE`` or more among all words of each language: 1000 at most."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, Counter] = {}
+
+        def counted() -> pa.RecordBatch:
+            rows = [(label, word, n) for label, words in found.items() for word, n in words.items()]
+            found.clear()
+            return pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
+
+        names = ["lang", "word", "n"]
+        schema = pa.schema([("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())])
+        for batch in batches:
+            for value, label in zip(utf8_values(batch.column(0)), batch.column(1).to_pylist()):
+                words = (value or b"").split()
+                own = found.setdefault(label, Counter())
+                own.update(words)
+                # No word is empty, so the empty one stands for all.
+                own[b""] += len(words)
+            if sum(map(len, found.values())) > _STEP:
+                yield counted()
+        yield counted()
+
+    rows = docs.select(F.col(text).cast("string").alias("text"), _label(F.col(lang)).alias("lang"))
+    counts = rows.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = materialize(counts, "words")
+    totals = counts.where(F.octet_length("word") == 0).select("lang", F.col("n").alias("total"))
+    frequent = counts.where(F.octet_length("word") > 0).join(totals, "lang").where(F.col("n") >= F.col("total") * WORD_SHARE)
+    words: dict[str, list[bytes]] = {row["lang"]: [] for row in totals.collect()}
+    for row in frequent.select("lang", "word").collect():
+        words[row["lang"]].append(bytes(row["word"]))
+    return {label: WordClasses(sorted(own)) for label, own in words.items()}
+
+
 def _label(lang: Column) -> Column:
     return F.coalesce(lang.cast("string"), F.lit(""))
 
@@ -131,18 +202,19 @@ def _label(lang: Column) -> Column:
 class KneserNey:
     """Interpolated modified Kneser-Ney probabilities in sorted arrays of packed n-grams."""
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        order = np.argsort(codes)
-        grams, counts = codes[order].astype(np.uint32), counts[order].astype(np.float64)
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, order: int = ORDER, bits: int = _BITS):
+        self.order, self.bits = order, bits
+        by_code = np.argsort(codes)
+        grams, counts = codes[by_code].astype(np.uint32), counts[by_code].astype(np.float64)
         #: How often each n-gram, and each context, occurs in all texts.
-        self.seen = [found[1::2] for found in occurrences(grams, counts)]
-        tables = {ORDER: (grams, counts)}
-        for n in range(ORDER - 1, 0, -1):
+        self.seen = [found[1::2] for found in occurrences(grams, counts, order, bits)]
+        tables = {order: (grams, counts)}
+        for n in range(order - 1, 0, -1):
             # Lower orders count the distinct characters that stand before the n-gram.
-            grams, left = np.unique(grams & np.uint32((1 << _BITS * n) - 1), return_counts=True)
+            grams, left = np.unique(grams & np.uint32((1 << bits * n) - 1), return_counts=True)
             tables[n] = (grams, left.astype(np.float64))
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for n in range(1, ORDER + 1):
+        for n in range(1, order + 1):
             self.levels.append(self._level(n, *tables[n]))
 
     def _level(self, n: int, grams: np.ndarray, counts: np.ndarray):
@@ -151,38 +223,40 @@ class KneserNey:
         discounts = [k - (k + 1) * base * with_count[k] / with_count[k - 1] for k in (1, 2, 3)]
         discounts = np.array([0.0, *(min(max(d, 0.1), k - 0.1) for k, d in zip((1, 2, 3), discounts))])
         taken = discounts[np.minimum(counts, 3).astype(int)]
-        contexts = grams >> np.uint32(_BITS)
+        contexts = grams >> np.uint32(self.bits)
         starts = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
         totals = np.add.reduceat(counts, starts)
         backoff = np.add.reduceat(taken, starts) / totals
         spread = np.diff(np.r_[starts, len(grams)])
-        lower = np.exp(self.log_probability(grams & np.uint32((1 << _BITS * (n - 1)) - 1), n - 1))
+        lower = np.exp(self.log_probability(grams & np.uint32((1 << self.bits * (n - 1)) - 1), n - 1))
         found = (counts - taken) / np.repeat(totals, spread) + np.repeat(backoff, spread) * lower
         return grams, np.log(found).astype(np.float32), contexts[starts], np.log(backoff).astype(np.float32)
 
-    def log_probability(self, grams: np.ndarray, n: int = ORDER) -> np.ndarray:
+    def log_probability(self, grams: np.ndarray, n: int | None = None) -> np.ndarray:
         """Log probability of each n-gram's last character after the ones before it."""
+        n = self.order if n is None else n
         if n == 0:
-            return np.full(len(grams), -_BITS * np.log(2))
+            return np.full(len(grams), -self.bits * np.log(2))
         known, logs, contexts, backoff = self.levels[n - 1]
         at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
         out = logs[at].astype(np.float64)
         missing = np.flatnonzero(known[at] != grams)
         if len(missing):
             rest = grams[missing]
-            context = rest >> np.uint32(_BITS)
+            context = rest >> np.uint32(self.bits)
             at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
             weight = np.where(contexts[at] == context, backoff[at], 0.0)
-            out[missing] = weight + self.log_probability(rest & np.uint32((1 << _BITS * (n - 1)) - 1), n - 1)
+            out[missing] = weight + self.log_probability(rest & np.uint32((1 << self.bits * (n - 1)) - 1), n - 1)
         return out
 
-    def log_probability_without(self, grams: np.ndarray, own: list[tuple[np.ndarray, ...]], n: int = ORDER) -> np.ndarray:
+    def log_probability_without(self, grams: np.ndarray, own: list[tuple[np.ndarray, ...]], n: int | None = None) -> np.ndarray:
         """Log probabilities of a text's n-grams, where those that no other text has count as unseen.
 
         ``own`` has what ``occurrences`` finds in the text, for every order.
         """
+        n = self.order if n is None else n
         if n == 0:
-            return np.full(len(grams), -_BITS * np.log(2))
+            return np.full(len(grams), -self.bits * np.log(2))
         known, logs, contexts, backoff = self.levels[n - 1]
         seen, context_seen = self.seen[n - 1]
         codes, counts, own_contexts, context_counts = own[n - 1]
@@ -191,21 +265,21 @@ class KneserNey:
         missing = np.flatnonzero(seen[at] <= (counts if grams is codes else counts[np.searchsorted(codes, grams)]))
         if len(missing):
             rest = grams[missing]
-            context = rest >> np.uint32(_BITS)
+            context = rest >> np.uint32(self.bits)
             at = np.searchsorted(contexts, context)
             others = context_seen[at] > context_counts[np.searchsorted(own_contexts, context)]
-            rest = rest & np.uint32((1 << _BITS * (n - 1)) - 1)
+            rest = rest & np.uint32((1 << self.bits * (n - 1)) - 1)
             out[missing] = np.where(others, backoff[at], 0.0) + self.log_probability_without(rest, own, n - 1)
         return out
 
 
-def occurrences(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+def occurrences(grams: np.ndarray, counts: np.ndarray, order: int = ORDER, bits: int = _BITS) -> list[tuple[np.ndarray, ...]]:
     """For every order from 1: the sorted n-grams, their counts, their contexts and the counts of those."""
     found = []
-    for n in range(ORDER, 0, -1):
-        if n < ORDER:
-            grams, counts = _merge([(grams & np.uint32((1 << _BITS * n) - 1), counts)])
-        contexts = grams >> np.uint32(_BITS)
+    for n in range(order, 0, -1):
+        if n < order:
+            grams, counts = _merge([(grams & np.uint32((1 << bits * n) - 1), counts)])
+        contexts = grams >> np.uint32(bits)
         starts = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
         found.append((grams, counts, contexts[starts], np.add.reduceat(counts, starts)))
     return found[::-1]
@@ -227,6 +301,20 @@ def log_perplexity(text: bytes, models: list[KneserNey]) -> float:
     return float(total) / max(len(text), 1)
 
 
+def word_order(text: bytes, classes: WordClasses, model: KneserNey) -> float | None:
+    """How much better words are foretold by the one before them than alone, as a mean log ratio; NULL below two words.
+
+    Words in random order have a low one, whatever words they are.
+    """
+    grams, counts = np.unique(classes.pairs(text), return_counts=True)
+    if not len(grams):
+        return None
+    known = model.log_probability_without(grams, occurrences(grams, counts, 2, _WORD_BITS))
+    words, times = model.levels[0][0], model.seen[0][0]
+    alone = np.log(times[np.searchsorted(words, grams & np.uint32((1 << _WORD_BITS) - 1))] / times.sum())
+    return float(((known - alone) * counts).sum() / counts.sum())
+
+
 def surface_measures(text: bytes) -> tuple[int, int, int, int, int]:
     """Words, code points in words, markup symbols, repeated lines, words in repeated five-word windows."""
     words = text.split()
@@ -261,25 +349,30 @@ def _repeated_words(words: list[bytes], window: int = 5) -> int:
     return int(np.count_nonzero(covered))
 
 
-def measure(spark: SparkSession, models: dict[str | None, KneserNey], text: Column, lang: Column) -> Column:
-    """Struct column of the surface measures and ``log_ppl`` (NULL without a word or a model).
+def measure(
+    spark: SparkSession, models: dict[str | None, KneserNey], orders: dict[str, tuple[WordClasses, KneserNey]], text: Column, lang: Column
+) -> Column:
+    """Struct column of the surface measures, ``log_ppl`` and ``word_order`` (NULL without a word or a model).
 
-    ``models`` has each language's model, and at None the one of all languages.
+    ``models`` has each language's model, and at None the one of all languages;
+    ``orders`` has each language's frequent words and the model of their order.
     """
-    shared = spark.sparkContext.broadcast(models)
+    shared = spark.sparkContext.broadcast((models, orders))
 
-    @F.arrow_udf(f"{_MEASURES}, log_ppl double")
+    @F.arrow_udf(f"{_MEASURES}, log_ppl double, word_order double")
     def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        counts, scores = [], []
+        counts, scores, orders = [], [], []
+        models, known = shared.value
         for value, label in zip(utf8_values(texts), langs.to_pylist()):
             found = surface_measures(value or b"")
-            model = shared.value.get(label)
+            model = models.get(label)
             counts.append(found)
-            scores.append(log_perplexity(value, [model, shared.value[None]]) if model and found[0] else None)
+            scores.append(log_perplexity(value, [model, models[None]]) if model and found[0] else None)
+            orders.append(word_order(value, *known[label]) if label in known and found[0] else None)
         columns = np.array(counts, np.int64).reshape(-1, 5)
         return pa.StructArray.from_arrays(
-            [*(pa.array(columns[:, i]) for i in range(5)), pa.array(scores, pa.float64())],
-            names=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ppl"],
+            [*(pa.array(columns[:, i]) for i in range(5)), pa.array(scores, pa.float64()), pa.array(orders, pa.float64())],
+            names=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ppl", "word_order"],
         )
 
     return judge(text.cast("string"), _label(lang))
@@ -289,7 +382,12 @@ def score_documents(docs: DataFrame, text: str = "text", lang: str = "lang", out
     """``docs`` with struct column ``out``: surface measures and log perplexity under its language's model."""
     spark = docs.sparkSession
     counts = materialize(count_ngrams(docs, text, lang), "ngrams")
-    sizes = sorted((row["lang"], row["n"]) for row in counts.groupBy("lang").agg(F.count("*").alias("n")).collect())
+    words = spark.sparkContext.broadcast(frequent_words(docs, text, lang))
+    pairs = materialize(
+        _count_codes(docs, text, lang, lambda label, texts: [np.concatenate([words.value[label].pairs(own) for own in texts])]), "pairs"
+    )
+    entries = counts.select("lang").unionAll(pairs.select("lang"))
+    sizes = sorted((row["lang"], row["n"]) for row in entries.groupBy("lang").agg(F.count("*").alias("n")).collect())
     groups: list[list[str]] = [[]]
     room = MODEL_ENTRIES
     for label, size in sizes:
@@ -307,16 +405,19 @@ def score_documents(docs: DataFrame, text: str = "text", lang: str = "lang", out
             label: KneserNey(own["code"].to_numpy(), own["n"].to_numpy()) for label, own in table.groupby("lang")
         }
         models[None] = pooled
+        orders = {
+            label: (words.value[label], KneserNey(own["code"].to_numpy(), own["n"].to_numpy(), 2, _WORD_BITS))
+            for label, own in pairs.where(F.col("lang").isin(group)).toPandas().groupby("lang")
+        }
         # The first group also takes languages without any text.
         others = [label for later in groups[1:] for label in later]
         mine = F.lit(True) if len(groups) == 1 else _label(F.col(lang)).isin(group) if i else ~_label(F.col(lang)).isin(others)
-        scored.append(docs.where(mine).withColumn(out, measure(spark, models, F.col(text), F.col(lang))))
+        scored.append(docs.where(mine).withColumn(out, measure(spark, models, orders, F.col(text), F.col(lang))))
     return reduce(DataFrame.unionByName, scored)
 
 
-def perplexity_bands(scored: DataFrame, lang: str = "lang", measures: str = "measures") -> dict[str, tuple[float, float]]:
-    """Median log perplexity and half the band's width for each language."""
-    value = F.col(measures)["log_ppl"]
+def language_bands(scored: DataFrame, value: Column, lang: str = "lang") -> dict[str, tuple[float, float]]:
+    """Median of ``value`` and half the band's width for each language."""
     quartiles = (
         scored.where(value.isNotNull())
         .rollup(_label(F.col(lang)).alias("label"))
@@ -339,16 +440,19 @@ def with_verdict(scored: DataFrame, lang: str = "lang", measures: str = "measure
 
     A text fails the base rules with under ten words, or with over a fifth of
     its words in five-word windows that it repeats.  It is kept when it passes
-    them and its perplexity is inside its language's band.
+    them, its perplexity is inside its language's band, and its words are not in an
+    order that foretells less than that of the language's other texts.
     """
     m = F.col(measures)
-    inside = F.lit(False)
-    if bands := perplexity_bands(scored, lang, measures):
-        middle, reach = (
-            F.map_from_arrays(F.lit(list(bands)), F.lit([band[i] for band in bands.values()]))[_label(F.col(lang))] for i in (0, 1)
-        )
-        reach = reach * (1 + PRIOR_CHARACTERS / F.greatest(m["word_chars"], F.lit(1)))
-        inside = m["log_ppl"].between(middle - reach, middle + reach)
+
+    def band(value: Column, prior: int, size: Column) -> tuple[Column, Column]:
+        found = language_bands(scored, value, lang) or {"": (0.0, 0.0)}
+        middle, reach = (F.map_from_arrays(F.lit(list(found)), F.lit([b[i] for b in found.values()]))[_label(F.col(lang))] for i in (0, 1))
+        reach = reach * (1 + prior / F.greatest(size, F.lit(1)))
+        return middle - reach, middle + reach
+
+    lowest_order, _ = band(m["word_order"], PRIOR_WORDS, m["n_words"])
+    inside = m["log_ppl"].between(*band(m["log_ppl"], PRIOR_CHARACTERS, m["word_chars"])) & (m["word_order"] >= lowest_order)
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(inside, F.lit(False)))
 
