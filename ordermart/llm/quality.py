@@ -31,6 +31,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -140,23 +141,34 @@ def _count_codes(docs: DataFrame, text: str, lang: str, read: Callable[[str, lis
     return rows.mapInArrow(count, "lang string, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
 
+_IN_WORD = np.array([byte not in ASCII_SPACE for byte in range(256)])
+_ENDS_PART = np.array([byte in b".,;:!?" for byte in range(256)])
+
+
 class WordClasses(dict):
     """Numbers of frequent words; other words get one of four numbers for their looks."""
 
     def __init__(self, words: Iterable[bytes] = ()):
         super().__init__((word, i) for i, word in enumerate(words, 4))
 
-    def __missing__(self, word: bytes) -> int:
-        capital = word[:1].isupper() if word[0] < 128 else word[:4].decode(errors="ignore")[:1].isupper()
-        return capital + 2 * (word[-1] in b".,;:!?")
-
     def __reduce__(self):
         return WordClasses, (list(self),)
 
+    def numbers(self, text: bytes) -> np.ndarray:
+        """The number of each word of a text."""
+        words = text.split()
+        found = np.fromiter(map(self.get, words, repeat(0)), np.uint32, len(words))
+        letters = np.frombuffer(text, np.uint8)
+        edges = np.flatnonzero(np.diff(_IN_WORD[letters], prepend=False, append=False))
+        first, last = letters[edges[::2]], letters[edges[1::2] - 1]
+        capital = (first >= 65) & (first <= 90)
+        for i in np.flatnonzero((first >= 128) & (found == 0)):
+            capital[i] = words[i][:4].decode(errors="ignore")[:1].isupper()
+        return np.where(found > 0, found, capital + 2 * _ENDS_PART[last]).astype(np.uint32)
+
     def pairs(self, text: bytes) -> np.ndarray:
         """Each word's number packed behind that of the word before it."""
-        words = text.split()
-        numbers = np.fromiter(map(self.__getitem__, words), np.uint32, len(words))
+        numbers = self.numbers(text)
         return (numbers[:-1] << np.uint32(_WORD_BITS)) | numbers[1:]
 
 
@@ -167,12 +179,13 @@ def frequent_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> d
         found: dict[str, Counter] = {}
 
         def counted() -> pa.RecordBatch:
-            rows = [(label, word, n) for label, words in found.items() for word, n in words.items()]
+            labels = [label for label, words in found.items() for _ in range(len(words))]
+            words, times = (list(chain.from_iterable(part)) for part in (found.values(), map(Counter.values, found.values())))
             found.clear()
-            return pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(labels, pa.string()), pa.array(words, pa.binary()), pa.array(times, pa.int64())], names=["lang", "word", "n"]
+            )
 
-        names = ["lang", "word", "n"]
-        schema = pa.schema([("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())])
         for batch in batches:
             for value, label in zip(utf8_values(batch.column(0)), batch.column(1).to_pylist()):
                 words = (value or b"").split()

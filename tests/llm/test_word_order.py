@@ -31,7 +31,7 @@ def test_words_and_their_classes(spark):
     found = quality.frequent_words(docs)
     assert found["b"] == {} and found[""] == {} and found["a"][b"often"] >= 4
     classes = quality.WordClasses([b"the"])
-    assert [classes[w.encode()] for w in ("the", "rare", "Rare", "rare.", "Rare!", "Éa", "éa")] == [4, 0, 1, 2, 3, 1, 0]
+    assert classes.numbers("the rare Rare rare. Rare! Éa éa".encode()).tolist() == [4, 0, 1, 2, 3, 1, 0]
     assert classes.pairs(b" the  Rare\nthe").tolist() == [(4 << 10) + 1, (1 << 10) + 4]
     assert classes.pairs(b"one").tolist() == classes.pairs(b"").tolist() == []
 
