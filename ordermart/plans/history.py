@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.frames import empty
 from ordermart.functions import cents_to_dollars, month_start, to_day
-from ordermart.operators.versions import current_orders, first_by_key, latest_by_key, version_periods
+from ordermart.operators.versions import current_orders, first_by_key, version_periods
 from ordermart.sinks import StoredTable
 from ordermart.sources import raw_schema, read_raw
 from ordermart.workspace import source_tag, workspace
@@ -41,11 +41,7 @@ def unseen_loads(raw: DataFrame, seen: dict[str, int]) -> tuple[DataFrame | None
 
 def merge_latest(table: StoredTable, load: DataFrame, label: str = "", progress: dict | None = None) -> None:
     """Merge raw rows into a stored table with one row for each id; the newest load of an id wins."""
-    newest = latest_by_key(load, "id", "loaded_at")
-    if table.versions:
-        known = table.read().join(newest.select(F.col("id").alias("__id")), F.col("id").eqNullSafe(F.col("__id")), "left_semi")
-        newest = latest_by_key(newest.unionByName(known), "id", "loaded_at")
-    table.upsert(newest, "id", label, progress)
+    table.upsert(load, "id", label, progress, newest="loaded_at")
 
 
 def record_changes(table: StoredTable, load: DataFrame, progress: dict | None = None) -> None:

@@ -2,7 +2,7 @@
 
 A table is a log of versions and a set of immutable folders.  Each version lists
 its folders, oldest first, and what every folder replaces of those before it:
-nothing, the rows with the same keys, or the rows of a range of days.  A small change
+nothing, the rows with the same keys, older rows with the same key, or the rows of a range of days.  A small change
 so writes its own rows only, and data outside it is never rewritten.  As soon as
 ``FANOUT`` changes of about the same size follow each other, they are merged into one,
 so a version has few folders, and a changed row is rewritten a few times only.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.frames import literal_rows
+from ordermart.operators.versions import latest_by_key
 from ordermart.workspace import note_written, path_exists, remove_folder
 
 FANOUT = 4
@@ -54,9 +55,19 @@ class StoredTable:
         """Add ``rows`` to the table."""
         self._change(rows, {}, label, progress)
 
-    def upsert(self, rows: DataFrame, key: str | list[str], label: str = "", progress: dict | None = None) -> None:
-        """Put ``rows`` in the place of all rows that share a ``key`` (one or more columns) with them."""
-        self._change(rows, {"key": [key] if isinstance(key, str) else key}, label, progress)
+    def upsert(
+        self, rows: DataFrame, key: str | list[str], label: str = "", progress: dict | None = None, newest: str | None = None
+    ) -> None:
+        """Put ``rows`` in the place of all rows that share a ``key`` (one or more columns) with them.
+
+        With ``newest``, a column, the row with its greatest value stays for each key (a
+        single column), be it stored or in ``rows``.  Stored rows are not read for it, as
+        readers compare them: the cost is that of ``rows``, however large the table is.
+        """
+        if newest:
+            self._change(latest_by_key(rows, key, newest), {"key": [key], "newest": newest}, label, progress)
+        else:
+            self._change(rows, {"key": [key] if isinstance(key, str) else key}, label, progress)
 
     def replace_days(self, rows: DataFrame, column: str, first: str, last: str, label: str = "", progress: dict | None = None) -> None:
         """Put ``rows`` in the place of all rows with a ``column`` from day ``first`` to ``last``; other days stay as stored."""
@@ -89,22 +100,28 @@ class StoredTable:
         return self.versions[-1]["parts"] if self.versions else []
 
     def _rows(self, parts: list[dict]) -> DataFrame:
-        rows = None
+        rows, merged = None, None
         for part in parts:
             new = self.spark.read.schema(StructType.fromJson(part["schema"])).parquet(f"{self.root}/data/{part['folder']}")
-            if rows is not None and "key" in part:
+            law = (part["key"][0], part["newest"]) if "newest" in part else None
+            if merged and merged != law:
+                rows, merged = latest_by_key(rows, *merged), None
+            if rows is not None and law:
+                # Compared once, after the last folder of this kind.
+                merged = law
+            elif rows is not None and "key" in part:
                 keys = new.select(*[F.col(c).alias(f"__{c}") for c in part["key"]])
                 rows = rows.join(keys, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in part["key"]], "left_anti")
             elif rows is not None and "days" in part:
                 day = F.col(part["days"])
                 rows = rows.where(day.isNull() | ~day.between(part["first"], part["last"]))
             rows = new if rows is None else rows.unionByName(new)
-        return rows
+        return latest_by_key(rows, *merged) if merged else rows
 
     def _change(self, rows: DataFrame, how: dict, label: str, progress: dict | None) -> None:
         parts = [*self._parts(), {**self._write(rows, level=0 if self._parts() else WHOLE), **how}]
-        level = 0
-        while len(parts) > FANOUT and all(p["level"] == level and p.get("key") == how.get("key") and "days" not in p for p in parts[-FANOUT:]):
+        level, law = 0, (how.get("key"), how.get("newest"))
+        while len(parts) > FANOUT and all(p["level"] == level and (p.get("key"), p.get("newest")) == law and "days" not in p for p in parts[-FANOUT:]):
             level += 1
             parts = [*parts[:-FANOUT], {**self._write(self._rows(parts[-FANOUT:]), level=level), **how}]
         self._commit(parts, label, progress)

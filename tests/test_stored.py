@@ -101,3 +101,21 @@ def test_workspace_keeps_published_tables_only(spark):
     assert clean_workspace(spark, "clean_db", since=since) == []
     with pytest.raises(Exception):
         scratch.count()
+
+
+def test_newest_rows_win_without_reading_the_table(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path / "t"))
+    read = []
+    monkeypatch.setattr(table, "read", lambda version=-1: read.append(version) or StoredTable.read(table, version))
+    expected = {}
+    # Every step brings a new key, a newer row of the last one, and a row of "old" that comes too late.
+    for step in range(10):
+        change = [(f"k{step}", "2025-01-01", step), (f"k{step - 1}", "2025-01-02", -step), ("old", f"2024-12-{20 - step}", step), (None, f"2025-01-{10 + step}", step)]
+        table.upsert(frame(spark, *change, change[0]), "id", str(step), newest="day")
+        expected |= {f"k{step}": step, f"k{step - 1}": -step, "old": 0, None: step}
+        assert not read and len(table.versions[-1]["parts"]) <= 6
+        found = StoredTable.read(table).collect()
+        assert len(found) == len(expected) and {r.id: r.n for r in found} == expected
+    table.upsert(frame(spark, ("old", "2020-01-01", 5)), "id")
+    table.upsert(frame(spark, ("old", "2019-01-01", 6), ("k9", "2026-01-01", 7)), "id", newest="day")
+    assert {r.id: r.n for r in StoredTable.read(table).collect()} == expected | {"old": 5, "k9": 7}
