@@ -88,9 +88,10 @@ def order_items(
 ) -> DataFrame:
     """Each item with its order date, product attributes and product supply cost.
 
-    The product and cost sides are dimension-sized and broadcast when proven
-    small, so the hot product never meets a shuffle; the order side is as
-    large as the items and is joined last with a shuffle on ``order_id``.
+    The order side is as large as the items and is joined first with a shuffle on
+    ``order_id``, while the items are narrow.  The product and cost sides are
+    dimension-sized and broadcast when proven small, so the hot product never
+    meets a shuffle.
     A repeated order or product key yields one row per match.
     """
     products = stg_products.select(
@@ -98,10 +99,10 @@ def order_items(
     )
     costs = supply_cost_by_product(stg_supplies)
     orders = stg_orders.select("order_id", "order_date")
-    enriched = left_join(stg_order_items, products, "product_id")
+    enriched = left_join(stg_order_items.select("order_item_id", "order_id", "product_id"), orders, "order_id", broadcast_max_rows=None)
+    enriched = left_join(enriched, products, "product_id")
     # The per-product costs have at most as many rows as the supplies.
     enriched = left_join(enriched, costs, "product_id", size_bound=stg_supplies)
-    enriched = left_join(enriched, orders, "order_id", broadcast_max_rows=None)
     return enriched.select(*ORDER_ITEM_COLUMNS)
 
 

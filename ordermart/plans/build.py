@@ -21,7 +21,6 @@ from ordermart.operators import marts as mt
 from ordermart.operators import quality as dq
 from ordermart.operators import staging as st
 from ordermart.operators.cleaning import clean_tables, screen_items, screen_orders
-from ordermart.plans import marts
 from ordermart.plans.marts import MART_CTES_SQL
 from ordermart.sinks import clean_workspace, publish_table, publish_view
 from ordermart.sinks.publish import MART_SCHEMA
@@ -180,11 +179,11 @@ def refresh_and_clean(spark: SparkSession, raw_dir: str) -> list[str]:
     has not read.  Returns the folders removed.
     """
     since = len(written_folders())
-    for job in (
-        marts.mart_order_items, marts.mart_orders, marts.mart_customers, marts.mart_daily_sales,
-        marts.mart_locations, marts.mart_products, marts.mart_supplies,
-    ):
-        job(spark, raw_dir)
+    tables = dict(read_raw_tables(spark, raw_dir))
+    for m in MODELS:
+        # Each mart reads the stored tables of its inputs, so the items are enriched once.
+        made = m.make(tables)
+        tables[m.name] = publish_table(made, m.name) if m.materialization == "table" else made
     publish_table(stream_orders_ingest(spark, raw_dir), "streamed_orders")
     return clean_workspace(spark, since=since)
 

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.workspace import note_written, remove_folder, workspace, written_folders
+from ordermart.workspace import COMPRESSION, note_written, remove_folder, workspace, written_folders
 
 #: Default catalog schema of the marts.
 MART_SCHEMA = "shop_marts"
@@ -68,7 +68,7 @@ def publish_table(
     version = f"{name}_v{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:8]}"
     location = note_written(workspace(spark, "tables", database, name, version))
 
-    df.write.mode("errorifexists").format("parquet").save(location)
+    df.write.mode("errorifexists").parquet(location, compression=COMPRESSION)
     spark.catalog.createTable(f"{versions}.{version}", path=location, source="parquet", schema=df.schema)
 
     qualified = f"`{database}`.`{name}`"

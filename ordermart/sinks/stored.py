@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.frames import literal_rows
 from ordermart.operators.versions import latest_by_key
-from ordermart.workspace import note_written, path_exists, remove_folder
+from ordermart.workspace import COMPRESSION, note_written, path_exists, remove_folder
 
 FANOUT = 4
 #: Merges after which a change counts as large as the whole table was at first.
@@ -128,7 +128,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, level: int) -> dict:
         folder = uuid.uuid4().hex
-        rows.write.parquet(note_written(f"{self.root}/data/{folder}"))
+        rows.write.parquet(note_written(f"{self.root}/data/{folder}"), compression=COMPRESSION)
         return {"folder": folder, "schema": rows.schema.jsonValue(), "level": level}
 
     def _commit(self, parts: list[dict], label: str, progress: dict | None) -> None:

@@ -21,6 +21,9 @@ _LOCAL_ROOTS: dict[int, str] = {}
 #: stream state of another layout live in another folder and are never read.
 STATE_LAYOUT = "5"
 
+#: Compression of stored rows.  Ids are random hexadecimal text, which zstd halves and snappy does not.
+COMPRESSION = "zstd"
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.sparkContext.getConf().get(key, None)
@@ -107,5 +110,5 @@ def materialize(df, label: str = "step"):
     """
     spark = df.sparkSession
     path = note_written(workspace(spark, "scratch", f"{label}-{uuid.uuid4().hex}"))
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return spark.read.parquet(path)

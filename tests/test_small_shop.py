@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from ordermart.operators import marts as mart_operators
 from ordermart.plans import analytics, build, checks, marts, staging
 from ordermart.sources import RAW_SCHEMAS, register_sources
 from ordermart.sources.raw import read_source
@@ -145,3 +146,12 @@ def test_build_from_cleaned_tables(spark, shop):
         ("i6", ["missing_order_id"]), ("i7", ["no_accepted_order"]), ("i8", ["no_accepted_order"]),
     )
     assert {r.order_id for r in spark.table("shop_marts.orders").collect()} == {"o1", "o2", "o3", "o5"}
+
+
+def test_a_refresh_enriches_items_once(spark, shop, monkeypatch):
+    enrich, calls = mart_operators.order_items, []
+    monkeypatch.setattr(mart_operators, "order_items", lambda *tables: calls.append(tables) or enrich(*tables))
+    build.refresh_and_clean(spark, shop)
+    assert len(calls) == 1
+    matches = lambda table, key: max(1, sum(row[0] == key for row in SHOP[table]))
+    assert spark.table("shop_marts.order_items").count() == sum(matches("raw_orders", i[1]) * matches("raw_products", i[2]) for i in SHOP["raw_items"])
