@@ -57,7 +57,14 @@ def left_join(
     if broadcast_max_rows is not None and fits_rows(proof, broadcast_max_rows):
         joined = left.join(F.broadcast(r), F.col(key) == F.col(rk), "left")
     else:
-        lk = "__left_key"
-        l = left.withColumn(lk, spread_key(left, key))
-        joined = l.join(r, (F.col(lk) == F.col(rk).cast("string")) & F.col(key).isNotNull(), "left").drop(lk)
+        lk, filled = "__left_key", "__filled"
+        l = left.withColumns({lk: spread_key(left, key), filled: F.col(key).isNotNull()})
+        is_text = dict(left.dtypes)[key] == "string"
+        if is_text:
+            # The spread key holds the text already; a second copy would only make the shuffle larger.
+            l = l.drop(key)
+        joined = l.join(r, (F.col(lk) == F.col(rk).cast("string")) & F.col(filled), "left")
+        if is_text:
+            joined = joined.withColumn(key, F.when(F.col(filled), F.col(lk)))
+        joined = joined.select(*left.columns, *[c for c in r.columns if c != rk])
     return joined.drop(rk)

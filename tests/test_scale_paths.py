@@ -1,9 +1,12 @@
 """Skew paths give the same answers as the plain plans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart.operators import marts as ops
+from ordermart.operators.joins import left_join
 from ordermart.plans import marts as mt
 
 from tests.compare import assert_same_bag, bag, spark_rows
@@ -45,3 +48,14 @@ def test_leaderboard_is_sorted_by_day_then_rank(spark, sf_small):
     rows = mt.mart_daily_sales(spark, sf_small).collect()
     keys = [(r.order_date is None, r.order_date, r.daily_rank) for r in rows]
     assert keys == sorted(keys, key=lambda k: (k[0], k[1] or 0, k[2]))
+
+
+def test_left_join_shuffles_a_text_key_once(spark):
+    left = spark.createDataFrame([("a", 1), (None, 2), ("b", 3), ("\u0000null:7", 4)], "ref string, n long")
+    right = spark.createDataFrame([("a", 10), ("\u0000null:7", 40), (None, 50)], "code string, found long")
+    joined = left_join(left, right, "ref", "code", broadcast_max_rows=None)
+    assert joined.columns == ["ref", "n", "found"]
+    assert {tuple(r) for r in joined.collect()} == {("a", 1, 10), (None, 2, None), ("b", 3, None), ("\u0000null:7", 4, 40)}
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    (spread,) = [line for line in plan.splitlines() if "AS __left_key" in line]
+    assert not re.search(r"[\[ ]ref#\d+[,\]]", spread)
