@@ -28,21 +28,21 @@ def _ranges(name: str, df: DataFrame) -> DataFrame:
     return found.select(F.inline(F.array(*[column(i, label) for i, label in enumerate(df.columns)])))
 
 
-def _values(name: str, df: DataFrame) -> DataFrame:
-    """Every filled cell as a row of table, column and text."""
-    cells = [F.struct(F.lit(label).alias("column_name"), df[label].cast("string").alias("value")) for label in df.columns]
-    return df.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull()).select(F.lit(name).alias("table_name"), "column_name", "value")
+def _distinct(name: str, df: DataFrame, label: str) -> DataFrame:
+    """Number of distinct filled values of one column."""
+    values = df.select(df[label].alias("value")).where(F.col("value").isNotNull()).distinct()
+    return values.agg(F.lit(name).alias("table_name"), F.lit(label).alias("column_name"), F.count(F.lit(1)).alias("n_distinct"))
 
 
 def profile(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of ``tables``: rows, NULLs, exact number of distinct values, and range as text.
 
-    The cells of all columns are counted together: tasks first drop repeated values,
-    so a column with few values, or one very frequent value, hardly costs a shuffle.
+    Each column is counted on its own, so a task holds values of one column only,
+    without its name.  Tasks first drop repeated values, so a column with few values,
+    or one very frequent value, hardly costs a shuffle.
     """
     ranges = reduce(DataFrame.unionByName, [_ranges(name, df) for name, df in tables.items()])
-    values = reduce(DataFrame.unionByName, [_values(name, df) for name, df in tables.items()])
-    distinct = values.distinct().groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    distinct = reduce(DataFrame.unionByName, [_distinct(name, df, label) for name, df in tables.items() for label in df.columns])
     joined = ranges.join(distinct, ["table_name", "column_name"], "left")
     return joined.select(
         "table_name", "column_name", "n_rows", "n_null", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"), "min_value", "max_value"

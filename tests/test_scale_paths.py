@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import marts as ops
 from ordermart.operators.joins import left_join
+from ordermart.operators.profile import profile
 from ordermart.plans import marts as mt
 
 from tests.compare import assert_same_bag, bag, spark_rows
@@ -59,3 +60,14 @@ def test_left_join_shuffles_a_text_key_once(spark):
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     (spread,) = [line for line in plan.splitlines() if "AS __left_key" in line]
     assert not re.search(r"[\[ ]ref#\d+[,\]]", spread)
+
+
+def test_a_profile_counts_each_column_on_its_own(spark):
+    table = spark.createDataFrame([("a", 1), ("a", 2), (None, 2), ("B", 3)], "name string, n long")
+    found = profile({"t": table})
+    assert {(r.column_name, r.n_rows, r.n_null, r.n_distinct, r.min_value, r.max_value) for r in found.collect()} == {
+        ("name", 4, 1, 2, "B", "a"), ("n", 4, 0, 3, "1", "3"),
+    }
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if re.search(r"Aggregate \[[^\]]*value#", line)]
+    assert len(grouped) == 2 and not any("column_name#" in line for line in grouped)
